@@ -31,6 +31,9 @@ SWAP_RECORD = StructType(
 )
 SWAP_COLUMNS = SWAP_RECORD.fieldNames()
 
+# A swap record as stored in a flat table, with the file it came from.
+SWAP_STORED = StructType(SWAP_RECORD.fields + [StructField("source_file", StringType())])
+
 SWAP_LINE = StructType(
     [
         StructField("line_id", LongType()),

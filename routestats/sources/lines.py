@@ -32,7 +32,7 @@ def _hour(doc: Column) -> Column:
 
 def _date(doc: Column) -> Column:
     text = _field(doc, "date", "string")
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _is_string(doc: Column, name: str) -> Column:
