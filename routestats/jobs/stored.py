@@ -124,7 +124,7 @@ def top_dexes(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
 
 TOP_DEXES_SQL = """
 SELECT chain_id, CAST(rank AS INTEGER) AS rank, dex_name, usage_count, total_weight FROM (
-  SELECT *, ROW_NUMBER() OVER (PARTITION BY chain_id ORDER BY usage_count DESC, dex_name COLLATE binary ASC) AS rank
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY chain_id ORDER BY usage_count DESC, dex_name ASC) AS rank
   FROM dex_usage_total) WHERE rank <= 15
 """
 
@@ -148,7 +148,7 @@ WITH firsts AS (
   FROM firsts f JOIN dex_usage_daily x ON x.chain_id = f.chain_id AND x.dex_name = f.dex_name AND x.date = f.d
   GROUP BY ALL)
 SELECT chain_id, dex_name,
-       CAST(ROW_NUMBER() OVER (PARTITION BY chain_id ORDER BY d, u DESC, dex_name COLLATE binary) AS INTEGER) AS position
+       CAST(ROW_NUMBER() OVER (PARTITION BY chain_id ORDER BY d, u DESC, dex_name) AS INTEGER) AS position
 FROM first_rows
 """
 
@@ -169,7 +169,7 @@ def ordered_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORDERED_ROLLUPS_SQL = """
-SELECT ROW_NUMBER() OVER (ORDER BY chain_id COLLATE binary, date, usage_count DESC, dex_name COLLATE binary) AS ordinal,
+SELECT ROW_NUMBER() OVER (ORDER BY chain_id, date, usage_count DESC, dex_name) AS ordinal,
        chain_id, date, dex_name, usage_count, total_weight, unique_orders, percentage
 FROM dex_usage_daily
 """
@@ -180,10 +180,10 @@ def recent_daily(spark: SparkSession, root: str, chain: str = "bsc", n: int = 10
 
 
 RECENT_DAILY_SQL = """
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY date DESC, usage_count DESC, dex_name COLLATE binary) AS INTEGER) AS position,
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY date DESC, usage_count DESC, dex_name) AS INTEGER) AS position,
        chain_id, date, dex_name, usage_count, total_weight, unique_orders, percentage
 FROM dex_usage_daily WHERE chain_id = 'bsc'
-ORDER BY date DESC, usage_count DESC, dex_name COLLATE binary LIMIT 10
+ORDER BY date DESC, usage_count DESC, dex_name LIMIT 10
 """
 
 

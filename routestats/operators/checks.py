@@ -14,6 +14,7 @@ import pandas as pd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from routestats.functions import json_route as J
 from routestats.functions.timefmt import hour_start, parse_block_time, seconds_between
@@ -23,7 +24,7 @@ from routestats.operators.sizing import broadcast_if_bounded
 from routestats.schemas import STORED_TABLES
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """Unicode NFKC, lower case, surrounding white space trimmed (applied to distinct names only)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).lower().strip())

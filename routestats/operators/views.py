@@ -111,13 +111,15 @@ def time_labels(hourly: DataFrame) -> DataFrame:
     )
 
 
-ROLLUP_ORDER = [F.asc("chain_id"), F.asc("date"), F.desc("usage_count"), F.asc("dex_name")]
+def rollup_order() -> list:
+    """Presentation order: chain, date, most used first, then name."""
+    return [F.asc("chain_id"), F.asc("date"), F.desc("usage_count"), F.asc("dex_name")]
 
 
 def ordered_rollups(daily: DataFrame) -> DataFrame:
     """Daily rows numbered in presentation order: chain, date, most used first, then name."""
     cols = ["chain_id", "date", "dex_name", "usage_count", "total_weight", "unique_orders", "percentage"]
-    return with_ordinal(daily.select(*cols), ROLLUP_ORDER).select("ordinal", *cols)
+    return with_ordinal(daily.select(*cols), rollup_order()).select("ordinal", *cols)
 
 
 def recent_daily(daily: DataFrame, chain: str, n: int = 10) -> DataFrame:
