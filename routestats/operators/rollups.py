@@ -42,8 +42,8 @@ def rollup(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def with_share(df: DataFrame, group: Sequence[str], count_col: str = "usage_count", out: str = "percentage") -> DataFrame:
     """Add the group's exact two-decimal share of ``count_col``."""
-    total = F.sum(count_col).over(Window.partitionBy(*group))
-    return df.withColumn(out, round_percentage(F.col(count_col), total))
+    with_total = df.withColumn("_group_total", F.sum(count_col).over(Window.partitionBy(*group)))
+    return with_total.withColumn(out, round_percentage(F.col(count_col), F.col("_group_total"))).drop("_group_total")
 
 
 def usage_hourly(legs: DataFrame) -> DataFrame:
@@ -189,5 +189,5 @@ def daily_with_share_and_time(legs: DataFrame, created_at: Column) -> DataFrame:
 
 def share_columns(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Unrounded share of ``usage_count`` within ``group`` as ``share``."""
-    total = F.sum("usage_count").over(Window.partitionBy(*group))
-    return df.withColumn("share", unrounded_share(F.col("usage_count"), total))
+    with_total = df.withColumn("_group_total", F.sum("usage_count").over(Window.partitionBy(*group)))
+    return with_total.withColumn("share", unrounded_share(F.col("usage_count"), F.col("_group_total"))).drop("_group_total")

@@ -9,7 +9,7 @@ with higher-order functions on the parsed value, again without unnesting.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,20 +32,31 @@ def _key_names(extra: Sequence[str] = ()) -> list[str]:
     return [*SWAP_KEYS, *extra]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread records over every core before JSON parsing when the scan gives fewer splits.
+
+    Parsing dominates the cost of flattening. A large input already arrives in
+    many splits and is left as it is; a few big files with one row group each
+    would otherwise be parsed by one task apiece, so they are dealt round-robin.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parsed(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Kept records with the payload parsed: swap keys, ``extra`` columns and ``doc``."""
-    return kept.select(*_keys(extra), J.parse_document("request").alias("doc"))
+    return spread(kept).select(*_keys(extra), J.parse_document("request").alias("doc"))
 
 
-def leg_count(doc: Column) -> Column:
-    """Number of legs a parsed document yields (0 when none)."""
+def _count_entries(doc: Column, counts: Callable[[Column], Column]) -> Column:
+    """Number of DEX entries of a parsed document for which ``counts(entry)`` holds (0 when none)."""
 
     def per_router(router: Column) -> Column:
-        return F.aggregate(
-            J.dex_entries(router),
-            F.lit(0),
-            lambda acc, e: acc + F.when(J.raw_dex(e).isNotNull(), 1).otherwise(0),
-        )
+        return F.aggregate(J.dex_entries(router), F.lit(0), lambda acc, e: acc + F.when(counts(e), 1).otherwise(0))
 
     def per_plan(plan: Column) -> Column:
         return F.aggregate(J.sub_routers(plan), F.lit(0), lambda acc, r: acc + F.coalesce(per_router(r), F.lit(0)))
@@ -54,9 +65,19 @@ def leg_count(doc: Column) -> Column:
     return F.coalesce(total, F.lit(0)).cast("int")
 
 
+def leg_count(doc: Column) -> Column:
+    """Number of legs a parsed document yields (0 when none)."""
+    return _count_entries(doc, lambda e: J.raw_dex(e).isNotNull())
+
+
+def entry_count(doc: Column) -> Column:
+    """Number of object entries among the document's DEX entries, named or not."""
+    return _count_entries(doc, J.is_object)
+
+
 def explode_route_plans(kept: DataFrame) -> DataFrame:
     """One row per route plan, with its 0-based position and number of sub-routers."""
-    with_doc = kept.select(*_keys(), "request", J.parse_document("request").alias("doc"))
+    with_doc = spread(kept).select(*_keys(), "request", J.parse_document("request").alias("doc"))
     plans = with_doc.select(*_key_names(), F.inline(J.indexed_route_plans(F.col("doc"), F.col("request"))))
     return plans.select(
         *_key_names(),
@@ -67,7 +88,7 @@ def explode_route_plans(kept: DataFrame) -> DataFrame:
 
 def explode_sub_routers(kept: DataFrame) -> DataFrame:
     """One row per sub-router of each plan, with its position and number of DEX entries."""
-    with_doc = kept.select(*_keys(), "request", J.parse_document("request").alias("doc"))
+    with_doc = spread(kept).select(*_keys(), "request", J.parse_document("request").alias("doc"))
     plans = with_doc.select(*_key_names(), F.inline(J.indexed_route_plans(F.col("doc"), F.col("request"))))
     routers = plans.select(
         *_key_names(),
@@ -143,33 +164,7 @@ def named_leg_counts(kept: DataFrame) -> DataFrame:
     """Per chain and date: DEX entries, how many name a leg, and how many are dropped."""
     docs = parsed(kept)
     per_swap = docs.select(
-        "chain_id",
-        "date",
-        F.coalesce(
-            F.aggregate(
-                J.route_plans(F.col("doc")),
-                F.lit(0),
-                lambda acc, p: acc
-                + F.coalesce(
-                    F.aggregate(
-                        J.sub_routers(p),
-                        F.lit(0),
-                        lambda a2, r: a2
-                        + F.coalesce(
-                            F.aggregate(
-                                J.dex_entries(r),
-                                F.lit(0),
-                                lambda a3, e: a3 + F.when(J.is_object(e), 1).otherwise(0),
-                            ),
-                            F.lit(0),
-                        ),
-                    ),
-                    F.lit(0),
-                ),
-            ),
-            F.lit(0),
-        ).alias("entries"),
-        leg_count(F.col("doc")).alias("named_legs"),
+        "chain_id", "date", entry_count(F.col("doc")).alias("entries"), leg_count(F.col("doc")).alias("named_legs")
     )
     out = per_swap.groupBy("chain_id", "date").agg(
         F.sum("entries").cast("long").alias("entries"), F.sum("named_legs").cast("long").alias("named_legs")

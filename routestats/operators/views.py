@@ -67,9 +67,8 @@ def series_hourly(hourly: DataFrame) -> DataFrame:
 
 def series_daily_share(daily: DataFrame) -> DataFrame:
     """The daily series with each cell's unrounded share of its chain-day."""
-    dense = series_daily(daily)
-    total = F.sum("usage_count").over(Window.partitionBy("chain_id", "date"))
-    return dense.withColumn("share", unrounded_share(F.col("usage_count"), total))
+    dense = series_daily(daily).withColumn("_day_total", F.sum("usage_count").over(Window.partitionBy("chain_id", "date")))
+    return dense.withColumn("share", unrounded_share(F.col("usage_count"), F.col("_day_total"))).drop("_day_total")
 
 
 def densify_hourly(hourly: DataFrame) -> DataFrame:
@@ -79,8 +78,9 @@ def densify_hourly(hourly: DataFrame) -> DataFrame:
 
 def usage_distribution(total: DataFrame) -> DataFrame:
     """All-time usage and unrounded share of each DEX within its chain."""
-    share = unrounded_share(F.col("usage_count"), F.sum("usage_count").over(Window.partitionBy("chain_id")))
-    return total.select("chain_id", "dex_name", "usage_count", share.alias("share"))
+    with_total = total.withColumn("_chain_total", F.sum("usage_count").over(Window.partitionBy("chain_id")))
+    share = unrounded_share(F.col("usage_count"), F.col("_chain_total"))
+    return with_total.select("chain_id", "dex_name", "usage_count", share.alias("share"))
 
 
 def top_dexes(total: DataFrame, k: int = 15) -> DataFrame:

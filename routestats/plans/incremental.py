@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +33,10 @@ def touched_days(swap_files: DataFrame, since: dt.datetime | None) -> DataFrame:
     return newer.select(F.col("chain").alias("chain_id"), "date").distinct()
 
 
-def refresh_rollups(inputs: LoadInputs, touched: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Hourly and daily rollups of the touched days of enabled chains, and the touched keys kept."""
-    keys = filters.keep_chains(touched, list(inputs.chains), column="chain_id")
-    keys = broadcast_if_bounded(keys)
+def refresh_legs(inputs: LoadInputs, keys: DataFrame) -> DataFrame:
+    """Legs of every record of the given chain-days (a semi-join, so only those days are read)."""
     day_swaps = inputs.swaps.join(keys.withColumnRenamed("chain_id", "chain"), ["chain", "date"], "left_semi")
-    legs = routes.route_legs(filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens))
-    return rollups.usage_hourly(legs), rollups.usage_daily(legs), keys
+    return routes.route_legs(filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens))
 
 
 def read_checkpoint(spark: SparkSession, wh: Warehouse) -> dt.datetime | None:
@@ -65,9 +63,14 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse, inputs: LoadInputs,
     newer = swap_files if since is None else swap_files.where(F.col("modified_at") > F.lit(since))
     newest = newer.agg(F.max("modified_at")).first()[0]
     touched = touched_days(swap_files, since)
-    hourly, daily, keys = refresh_rollups(inputs, touched)
-    wh.replace_chain_days("dex_usage_hourly", conform(stamp(hourly, "created_at", clock), HOURLY), keys)
-    wh.replace_chain_days("dex_usage_daily", conform(stamp(daily, "created_at", clock), DAILY), keys)
+    keys = broadcast_if_bounded(filters.keep_chains(touched, list(inputs.chains), column="chain_id"))
+    legs = refresh_legs(inputs, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        hourly, daily = rollups.usage_hourly(legs), rollups.usage_daily(legs)
+        wh.replace_chain_days("dex_usage_hourly", conform(stamp(hourly, "created_at", clock), HOURLY), keys)
+        wh.replace_chain_days("dex_usage_daily", conform(stamp(daily, "created_at", clock), DAILY), keys)
+    finally:
+        legs.unpersist()
     wh.rebuild_totals(F.lit(clock).cast("timestamp") if clock else F.current_timestamp())
     if newest is not None:
         write_checkpoint(spark, wh, newest)
