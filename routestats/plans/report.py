@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.operators import views
@@ -51,12 +51,18 @@ def report_long_form(datasets: dict[str, DataFrame]) -> DataFrame:
 def write_report(datasets: dict[str, DataFrame], path: str) -> None:
     """Write each data set as JSON records under ``path/<name>/``."""
     for name, df in datasets.items():
-        df.write.mode("overwrite").option("ignoreNullFields", False).json(f"{path.rstrip('/')}/{name}")
+        _json_ready(df).write.mode("overwrite").option("ignoreNullFields", False).json(f"{path.rstrip('/')}/{name}")
 
 
 def _csv_text(df: DataFrame) -> DataFrame:
-    """Columns as text: ISO dates, decimals with their scale, timestamps with only the fraction they need."""
-    return df.select([F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
+    """Columns as text: ISO dates, decimals with their scale, timestamps with a fraction only when they have one."""
+    cols = []
+    for f in df.schema.fields:
+        if f.dataType.typeName() in ("timestamp", "timestamp_ntz"):
+            cols.append(iso_timestamp(F.col(f.name), sep=" ").alias(f.name))
+        else:
+            cols.append(F.col(f.name).cast("string").alias(f.name))
+    return df.select(cols)
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -90,16 +96,30 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return df.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 
 
+def iso_timestamp(ts: Column, sep: str = "T") -> Column:
+    """'YYYY-MM-DDTHH:MM:SS' (or with another separator), six fraction digits only when there is a fraction."""
+    day_time = f"yyyy-MM-dd'{sep}'HH:mm:ss"
+    whole = F.unix_micros(ts.cast("timestamp")) % 1_000_000 == 0
+    return F.when(whole, F.date_format(ts, day_time)).otherwise(F.date_format(ts, day_time + ".SSSSSS"))
+
+
+def _json_ready(df: DataFrame) -> DataFrame:
+    cols = []
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("timestamp", "timestamp_ntz"):
+            cols.append(iso_timestamp(F.col(f.name)).alias(f.name))
+        elif kind == "date":
+            cols.append(F.date_format(F.col(f.name), "yyyy-MM-dd").alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(cols)
+
+
 def export_json(tables: dict[str, DataFrame], path: str) -> None:
-    """One JSON document folder per table; NULL written as null, ISO dates and timestamps."""
+    """One JSON document folder per table; NULL written as null, ISO dates and timestamps, decimals as numbers."""
     for name, df in tables.items():
-        (
-            df.write.mode("overwrite")
-            .option("ignoreNullFields", False)
-            .option("dateFormat", "yyyy-MM-dd")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-            .json(f"{path.rstrip('/')}/{name}")
-        )
+        _json_ready(df).write.mode("overwrite").option("ignoreNullFields", False).json(f"{path.rstrip('/')}/{name}")
 
 
 def read_json_records(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
