@@ -45,7 +45,10 @@ def parse_document(text: Column | str) -> Column:
 
 def is_well_formed(text: Column | str) -> Column:
     """True when ``text`` is one valid JSON document without duplicate keys."""
-    return parse_document(text).isNotNull()
+    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{DOCUMENT_END_MARK}"]')))
+    return F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == F.lit(DOCUMENT_END_MARK), F.lit(False)) & F.try_variant_get(
+        wrapped, "$[2]", "variant"
+    ).isNull()
 
 
 def plans_array(doc: Column) -> Column:
@@ -83,7 +86,8 @@ def indexed_route_plans(doc: Column, text: Column | str) -> Column:
 
 def plan_count(doc: Column) -> Column:
     """Number of plans under ``routePlans`` (array elements or object members), NULL otherwise."""
-    return F.coalesce(F.size(plans_array(doc)), F.size(plans_object(doc))).cast("int")
+    as_array, as_object = plans_array(doc), plans_object(doc)
+    return F.coalesce(F.when(as_array.isNotNull(), F.size(as_array)), F.when(as_object.isNotNull(), F.size(as_object))).cast("int")
 
 
 def sub_routers(plan: Column) -> Column:

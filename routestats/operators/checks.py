@@ -18,8 +18,8 @@ from pyspark.sql.types import StringType
 
 from routestats.functions import json_route as J
 from routestats.functions.timefmt import hour_start, parse_block_time, seconds_between
-from routestats.operators.filters import TokenList, _token_values
-from routestats.operators.routes import leg_count, spread
+from routestats.operators.filters import TokenList, _token_values, keep_flagged
+from routestats.operators.routes import leg_count
 from routestats.operators.sizing import broadcast_if_bounded
 from routestats.schemas import STORED_TABLES
 
@@ -87,7 +87,7 @@ def validate_swaps(swaps: DataFrame, tokens: TokenList) -> DataFrame:
     Each row is put in the first class that fits. ``legs`` counts the legs the
     well-formed rows yield, computed per row without unnesting.
     """
-    classed = _classify(spread(swaps), tokens).select(
+    classed = _classify(swaps, tokens).select(
         "chain", "date", "request", "_excluded", J.parse_document("request").alias("doc")
     )
     null_request = F.col("request").isNull()
@@ -117,8 +117,8 @@ def malformed_payloads(swaps: DataFrame) -> DataFrame:
         .when(plain.isNull(), F.lit("not valid JSON (truncated, bad quoting or duplicate key)"))
         .otherwise(F.lit("text after the JSON document"))
     )
-    bad = spread(swaps).where(text.isNotNull() & ~J.is_well_formed(text))
-    return bad.withColumn("reason", reason)
+    flagged = swaps.withColumn("_bad", text.isNotNull() & ~J.is_well_formed(text)).withColumn("reason", reason)
+    return keep_flagged(flagged, "_bad")
 
 
 def duplicate_records(swaps: DataFrame) -> DataFrame:

@@ -27,6 +27,19 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_KEYS) ->
     return sorted(r[0] for r in rows)
 
 
+def keep_flagged(df: DataFrame, flag: str, drop_flag: bool = True) -> DataFrame:
+    """Keep rows whose boolean column ``flag`` is true, evaluating the columns it depends on once.
+
+    A plain ``where`` on a column derived from a parsed payload is pushed below
+    the projection by the optimizer, which then repeats the parse once per
+    reference inside the filter. Filtering inside a generator keeps the
+    projection (and its single parse) below the filter.
+    """
+    cols = [c for c in df.columns if not (drop_flag and c == flag)]
+    rows = F.filter(F.array(F.struct(*df.columns)), lambda r: F.coalesce(r[flag], F.lit(False)))
+    return df.select(F.inline(rows)).select(*cols)
+
+
 def has_request(swaps: DataFrame) -> DataFrame:
     """Keep records that carry a route payload (empty or malformed text still counts)."""
     return swaps.where(F.col("request").isNotNull())

@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.functions import json_route as J
+from routestats.operators.filters import keep_flagged
 from routestats.schemas import SWAP_COLUMNS
 
 _TEXT_FIELDS = ("orderId", "inputToken", "outputToken", "request", "BlockTime", "chain")
 
+# Columns of an accepted feed record, in the order the feed's consumers use.
+RECORD_COLUMNS = ["chain", "date", "hour", "orderId", "inputToken", "outputToken", "request", "BlockTime"]
+
 
 def _field(doc: Column, name: str, kind: str) -> Column:
     return F.try_variant_get(doc, f"{J.DOC}.{name}", kind)
@@ -73,7 +77,7 @@ def scan_ndjson_lines(lines: DataFrame) -> DataFrame:
     """Every line that is one JSON object, as a swap record; repeated deliveries kept."""
     parsed = parse_lines(lines)
     ok = F.col("reason").isNull() | ~F.col("reason").isin("not one valid JSON document", "not a JSON object")
-    return parsed.where(ok).select(*SWAP_COLUMNS)
+    return keep_flagged(parsed.select(*SWAP_COLUMNS, ok.alias("_ok")), "_ok")
 
 
 def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
@@ -89,12 +93,10 @@ def accepted_records(lines: DataFrame) -> DataFrame:
     arrives first; the shuffle is keyed by the text itself.
     """
     parsed = parse_lines(lines.select("line").distinct())
-    return parsed.where(F.col("accepted")).select(
-        "chain", "date", "hour", "orderId", "inputToken", "outputToken", "request", "BlockTime"
-    )
+    return keep_flagged(parsed.select(*RECORD_COLUMNS, "accepted"), "accepted")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not accepted, with their id and the reason."""
-    parsed = parse_lines(lines)
-    return parsed.where(~F.col("accepted")).select("line_id", "received_at", "line", "reason")
+    parsed = parse_lines(lines).withColumn("rejected", ~F.col("accepted"))
+    return keep_flagged(parsed.select("line_id", "received_at", "line", "reason", "rejected"), "rejected")

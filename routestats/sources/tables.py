@@ -31,13 +31,13 @@ class SourceTables:
         return self.spark.read.parquet(self.path(name))
 
     def swaps(self) -> DataFrame:
-        return read_swap_records(self.spark, self.path("swaps"))
+        return spread_scan(read_swap_records(self.spark, self.path("swaps")))
 
     def swap_files(self) -> DataFrame:
         return self.table("swap_files")
 
     def swap_lines(self) -> DataFrame:
-        return self.table("swap_lines")
+        return spread_scan(self.table("swap_lines"))
 
     def excluded_tokens(self) -> DataFrame:
         return self.table("excluded_tokens")
@@ -58,6 +58,21 @@ class SourceTables:
         return self.table("etl_run_log")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Deal a scan round-robin over every core when its files give fewer splits than cores.
+
+    Parsing JSON payloads dominates the work on swap records. A large input
+    arrives in far more splits than cores and is left alone; a few big files
+    with one row group each would otherwise be parsed by one task apiece.
+    Filters and column pruning are still pushed below the repartition into the
+    scan. Only call this on a plain scan: counting its splits runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_swap_records(spark: SparkSession, path: str, keep_source_file: bool = True) -> DataFrame:
     """Swap records from Parquet with their chain, date and hour.
 

@@ -21,7 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from routestats.operators import filters, routes
-from routestats.sources.lines import parse_lines
+from routestats.operators.filters import keep_flagged
+from routestats.sources.lines import RECORD_COLUMNS, parse_lines
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
@@ -75,22 +76,20 @@ def deduplicated_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_line_records(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines)
-    return parsed.where(F.col("accepted")).select(
-        "chain", "date", "hour", "orderId", "inputToken", "outputToken", "request", "BlockTime"
-    )
+    return keep_flagged(parse_lines(lines).select(*RECORD_COLUMNS, "accepted"), "accepted")
 
 
 def rejected_line_records(lines: DataFrame) -> DataFrame:
-    parsed = parse_lines(lines)
-    return parsed.where(~F.col("accepted")).select("line_id", "received_at", "line", "reason")
+    parsed = parse_lines(lines).withColumn("rejected", ~F.col("accepted"))
+    return keep_flagged(parsed.select("line_id", "received_at", "line", "reason", "rejected"), "rejected")
 
 
 def late_line_flags(lines: DataFrame, grace_hours: int = 25) -> DataFrame:
     """Each accepted delivery with whether it arrived more than ``grace_hours`` after its hour began."""
-    parsed = parse_lines(lines).where(F.col("accepted"))
+    parsed = parse_lines(lines)
     due = F.timestamp_seconds(F.unix_timestamp(F.col("date").cast("timestamp")) + (F.col("hour").cast("long") + grace_hours) * 3600)
-    return parsed.select("chain", "date", (F.col("received_at") > due).alias("late"))
+    flags = parsed.select("chain", "date", (F.col("received_at") > due).alias("late"), "accepted")
+    return keep_flagged(flags, "accepted")
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
