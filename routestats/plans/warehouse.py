@@ -82,8 +82,8 @@ class Warehouse:
 
     def import_table(self, name: str, rows: DataFrame) -> None:
         """Load rows exported elsewhere (any column order) as the whole content of ``name``."""
-        writer = conform(rows, self.schema(name)).write.mode("overwrite")
         parts = self.partitions(name)
+        writer = clustered(conform(rows, self.schema(name)), parts).write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name))
@@ -95,9 +95,9 @@ class Warehouse:
         cleared. ``touched`` is bounded by the load's chains and days.
         """
         schema = self.schema(name)
-        conform(rows, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "chain_id", "date"
-        ).parquet(self.path(name))
+        clustered(conform(rows, schema), ("chain_id", "date")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("chain_id", "date").parquet(self.path(name))
         present = rows.select("chain_id", "date").distinct()
         emptied = touched.select("chain_id", "date").distinct().join(present, ["chain_id", "date"], "left_anti")
         data_schema = StructType([f for f in schema.fields if f.name not in ("chain_id", "date")])
@@ -112,14 +112,19 @@ class Warehouse:
         totals = rollups.cumulative_from_daily(self.read("dex_usage_daily")).withColumn(
             "last_updated", run_time.cast("timestamp")
         )
-        conform(totals, TOTAL).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "chain_id"
-        ).parquet(self.path("dex_usage_total"))
+        clustered(conform(totals, TOTAL), ("chain_id",)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static"
+        ).partitionBy("chain_id").parquet(self.path("dex_usage_total"))
 
     def append_log(self, rows: DataFrame) -> None:
         conform(rows, RUN_LOG).write.mode("append").parquet(self.path("etl_run_log"))
 
 
+def clustered(df: DataFrame, partition_cols) -> DataFrame:
+    """Route each output partition's rows to one task, so a partition gets one file, not one per task."""
+    return df.repartition(*partition_cols) if partition_cols else df
+
+
 def stamp(df: DataFrame, column: str, clock: dt.datetime | None) -> DataFrame:
     """Set an audit column to the injected clock, or to the current time."""
     value = F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()
