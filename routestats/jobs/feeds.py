@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.operators import filters, rollups, routes
+from routestats.plans import ingest
+from routestats.session import new_work_dir
 from routestats.sources import lines as L
 from routestats.sources.swaps import union_sources as _union
 from routestats.sources.tables import SourceTables
@@ -23,8 +25,10 @@ def scan_ndjson(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_swap_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct accepted feed lines as swap records."""
-    return L.accepted_records(SourceTables(spark, root).swap_lines())
+    """Distinct accepted feed lines written as partitioned swap records (rejects quarantined), read back."""
+    work = new_work_dir(spark, "ingest-lines")
+    ingest.ingest_lines(SourceTables(spark, root).swap_lines(), f"{work}/records", f"{work}/quarantine")
+    return ingest.read_records(spark, f"{work}/records").select(*L.RECORD_COLUMNS)
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:

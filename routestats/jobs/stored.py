@@ -153,6 +153,19 @@ FROM first_rows
 """
 
 
+def new_dexes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """DEXes seen for the first time in the stored daily table, per chain and date."""
+    return views.new_dexes(SourceTables(spark, root).daily())
+
+
+NEW_DEXES_DAILY_SQL = """
+SELECT chain_id, date, dex_name, CAST(SUM(usage_count) AS BIGINT) AS usage_count
+FROM dex_usage_daily d
+WHERE date = (SELECT MIN(date) FROM dex_usage_daily m WHERE m.chain_id = d.chain_id AND m.dex_name = d.dex_name)
+GROUP BY chain_id, date, dex_name
+"""
+
+
 def time_labels(spark: SparkSession, root: str) -> DataFrame:
     return views.time_labels(SourceTables(spark, root).hourly())
 

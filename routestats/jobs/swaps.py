@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from routestats.functions.timefmt import hour_bucket, parse_block_time, relative_day as _relative_day
 from routestats.operators import checks, filters, rollups, routes, views
+from routestats.plans import ingest
+from routestats.session import new_work_dir
 from routestats.sources.swaps import scan_date_range as _scan_date_range
 from routestats.sources.tables import SourceTables
 
@@ -58,6 +60,16 @@ def share_daily(spark: SparkSession, root: str) -> DataFrame:
     return rollups.share_daily(legs_of(SourceTables(spark, root)))
 
 
+def usage_hourly_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each DEX's share of a chain-hour's legs (the hourly counterpart of the daily share)."""
+    return rollups.share_hourly(legs_of(SourceTables(spark, root)))
+
+
+def chain_day_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and day: legs, exact distinct orders across DEXes, DEXes used."""
+    return rollups.chain_day_summary(legs_of(SourceTables(spark, root)))
+
+
 def share_period(spark: SparkSession, root: str) -> DataFrame:
     return rollups.share_period(legs_of(SourceTables(spark, root)))
 
@@ -75,9 +87,12 @@ def approx_unique_orders_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def records_processed(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly plus daily rollup rows per chain and day, from one pass over the legs."""
-    legs = legs_of(SourceTables(spark, root))
-    return rollups.records_processed(rollups.usage_hourly(legs), rollups.usage_daily(legs))
+    """Hourly plus daily rollup rows per chain and day, from the hourly rollup alone.
+
+    A daily row exists exactly when its DEX has an hourly row that day, so the
+    daily count is the number of distinct names among the day's hourly rows.
+    """
+    return rollups.records_from_hourly(rollups.usage_hourly(legs_of(SourceTables(spark, root))))
 
 
 def densify_series(spark: SparkSession, root: str) -> DataFrame:
@@ -171,7 +186,10 @@ def validate_swaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
-    return checks.malformed_payloads(SourceTables(spark, root).swaps())
+    """Malformed payloads written to a quarantine folder apart from the clean data, read back."""
+    work = new_work_dir(spark, "quarantine")
+    ingest.quarantine_malformed(SourceTables(spark, root).swaps(), work)
+    return spark.read.parquet(work)
 
 
 def duplicate_swap_rows(spark: SparkSession, root: str) -> DataFrame:

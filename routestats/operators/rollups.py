@@ -66,6 +66,26 @@ def share_daily(legs: DataFrame) -> DataFrame:
     return counts.withColumn("percentage", round_percentage("usage_count", "day_total"))
 
 
+def share_hourly(legs: DataFrame) -> DataFrame:
+    """Each DEX's share of its chain-hour's legs."""
+    counts = legs.groupBy(*HOURLY_KEYS).agg(F.count(F.lit(1)).alias("usage_count"))
+    counts = counts.withColumn("hour_total", F.sum("usage_count").over(Window.partitionBy("chain_id", "date", "hour")))
+    return counts.withColumn("percentage", round_percentage("usage_count", "hour_total"))
+
+
+def chain_day_summary(legs: DataFrame) -> DataFrame:
+    """Per chain and date from legs: legs, exact distinct orders over all DEXes, and DEXes used.
+
+    Unlike summing per-DEX distinct counts, an order routed through several DEXes
+    counts once.
+    """
+    return legs.groupBy("chain_id", "date").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.countDistinct("orderId").alias("unique_orders"),
+        F.countDistinct("dex_name").alias("dexes"),
+    )
+
+
 def share_period(legs: DataFrame) -> DataFrame:
     counts = legs.groupBy(*PERIOD_KEYS).agg(F.count(F.lit(1)).alias("usage_count"))
     counts = counts.withColumn("chain_total", F.sum("usage_count").over(Window.partitionBy("chain_id")))
@@ -168,6 +188,14 @@ def records_processed(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     return joined.select("chain_id", "date", hr.alias("hourly_rows"), dr.alias("daily_rows"), (hr + dr).alias("records_processed"))
 
 
+def records_from_hourly(hourly: DataFrame) -> DataFrame:
+    """Per chain and date: hourly rows, daily rows (distinct DEX names of the day) and their sum."""
+    counts = hourly.groupBy("chain_id", "date").agg(
+        F.count(F.lit(1)).alias("hourly_rows"), F.countDistinct("dex_name").alias("daily_rows")
+    )
+    return counts.withColumn("records_processed", F.col("hourly_rows") + F.col("daily_rows"))
+
+
 def fold_daily_merges(daily: DataFrame) -> DataFrame:
     """All-time totals as merging each day into the totals, oldest first, would leave them.
 

@@ -103,6 +103,13 @@ def distinct_dexes(daily: DataFrame) -> DataFrame:
     return first.select("chain_id", "dex_name", F.row_number().over(w).alias("position"))
 
 
+def new_dexes(daily: DataFrame) -> DataFrame:
+    """Per chain and date, the DEXes whose first stored day it is, with that day's usage."""
+    first = daily.groupBy("chain_id", "dex_name").agg(F.min("date").alias("date"))
+    firsts = daily.join(first, ["chain_id", "dex_name", "date"], "left_semi")
+    return firsts.groupBy("chain_id", "date", "dex_name").agg(F.sum("usage_count").cast("long").alias("usage_count"))
+
+
 def time_labels(hourly: DataFrame) -> DataFrame:
     buckets = hourly.select("chain_id", "date", "hour").distinct()
     return buckets.select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.functions.timefmt import day_range
-from routestats.operators import filters, rollups, routes, runlog
+from routestats.operators import checks, filters, rollups, routes, runlog
 from routestats.plans.warehouse import Warehouse, stamp
 from routestats.schemas import DAILY, HOURLY, conform
 
@@ -34,6 +34,7 @@ class LoadInputs:
     swaps: DataFrame
     excluded_tokens: DataFrame | Sequence[str] | None
     chains: Sequence[str]
+    record_checks: bool = True
 
 
 def _now() -> dt.datetime:
@@ -41,25 +42,31 @@ def _now() -> dt.datetime:
 
 
 def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains: Sequence[str],
-                 begin: dt.date, end: dt.date, clock: dt.datetime | None) -> DataFrame:
-    """Replace the chain-days of ``chains`` in ``begin..end``; return rows written per chain-day."""
+                 begin: dt.date, end: dt.date, clock: dt.datetime | None) -> list:
+    """Replace the chain-days of ``chains`` in ``begin..end``; return rows written per chain-day.
+
+    Legs are cached between the two rollups, and the rollups (rollup-sized)
+    between their write and the count of rows written.
+    """
     day_swaps = inputs.swaps.where(F.col("date").between(F.lit(begin), F.lit(end)))
     day_swaps = filters.keep_chains(day_swaps, list(chains))
     touched = day_swaps.select(F.col("chain").alias("chain_id"), "date").distinct()
     kept = filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens)
     legs = routes.route_legs(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [legs]
     try:
-        hourly = stamp(rollups.usage_hourly(legs), "created_at", clock)
-        daily = stamp(rollups.usage_daily(legs), "created_at", clock)
-        wh.replace_chain_days("dex_usage_hourly", conform(hourly, HOURLY), touched)
-        wh.replace_chain_days("dex_usage_daily", conform(daily, DAILY), touched)
+        hourly = conform(stamp(rollups.usage_hourly(legs), "created_at", clock), HOURLY).persist()
+        daily = conform(stamp(rollups.usage_daily(legs), "created_at", clock), DAILY).persist()
+        cached += [hourly, daily]
+        wh.replace_chain_days("dex_usage_hourly", hourly, touched)
+        wh.replace_chain_days("dex_usage_daily", daily, touched)
+        written = rollups.records_processed(hourly, daily).select("chain_id", "date", "records_processed").collect()
     finally:
-        legs.unpersist()
-    written = rollups.records_processed(
-        wh.read("dex_usage_hourly").join(touched, ["chain_id", "date"], "left_semi"),
-        wh.read("dex_usage_daily").join(touched, ["chain_id", "date"], "left_semi"),
-    )
-    return written.select("chain_id", "date", "records_processed").collect()
+        for df in cached:
+            df.unpersist()
+    if inputs.record_checks:
+        wh.append_checks(checks.validate_swaps(day_swaps, inputs.excluded_tokens), clock)
+    return written
 
 
 def load_days(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, begin: str | dt.date, end: str | dt.date,

@@ -28,6 +28,10 @@ from routestats.operators import rollups
 from routestats.schemas import DAILY, HOURLY, RUN_LOG, STORED_TABLES, TOTAL, conform
 
 
+# Data-quality counts recorded by each load, next to the stored tables.
+CHECKS_TABLE = "_load_checks"
+
+
 class Warehouse:
     """Read and write the four stored tables under ``root``."""
 
@@ -119,6 +123,13 @@ class Warehouse:
     def append_log(self, rows: DataFrame) -> None:
         conform(rows, RUN_LOG).write.mode("append").parquet(self.path("etl_run_log"))
 
+    def append_checks(self, counts: DataFrame, clock: dt.datetime | None = None) -> None:
+        """Keep a load's data-quality counts (one row per chain and date) next to the tables."""
+        stamp(counts, "checked_at", clock).write.mode("append").parquet(self.path(CHECKS_TABLE))
+
+    def read_checks(self) -> DataFrame:
+        return self.spark.read.parquet(self.path(CHECKS_TABLE))
+
 
 def clustered(df: DataFrame, partition_cols) -> DataFrame:
     """Route each output partition's rows to one task, so a partition gets one file, not one per task."""

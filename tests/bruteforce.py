@@ -134,3 +134,24 @@ def daily(leg_rows):
     return {
         k: (g[0], g[1], len(g[2]), share(g[0], day_totals[(k[0], k[1])])) for k, g in groups.items()
     }
+
+
+def chain_days(leg_rows):
+    """(chain, date) -> (legs, distinct orders, distinct DEX names)."""
+    groups = {}
+    for chain, date, _hour, order, name, _w in leg_rows:
+        g = groups.setdefault((chain, date), [0, set(), set()])
+        g[0] += 1
+        if order is not None:
+            g[1].add(order)
+        g[2].add(name)
+    return {k: (g[0], len(g[1]), len(g[2])) for k, g in groups.items()}
+
+
+def hourly_shares(leg_rows):
+    """(chain, date, hour, name) -> (legs, hour total, share)."""
+    counts, totals = {}, {}
+    for chain, date, hour, _order, name, _w in leg_rows:
+        counts[(chain, date, hour, name)] = counts.get((chain, date, hour, name), 0) + 1
+        totals[(chain, date, hour)] = totals.get((chain, date, hour), 0) + 1
+    return {k: (n, totals[k[:3]], share(n, totals[k[:3]])) for k, n in counts.items()}

@@ -100,3 +100,20 @@ def test_stored_views_match_sql(spark, sf001, name):
     expected = _rows(con.execute(ORACLES[name]).fetchall())
     job = getattr(stored, name, None) or getattr(feeds, name)
     assert _rows(job(spark, sf001).collect()) == expected
+
+
+def test_day_summary_and_hourly_shares_match_a_plain_walk(spark, sf001):
+    records, excluded, enabled = _records(sf001)
+    legs = bruteforce.legs(records, excluded, enabled)
+    got = {(r.chain_id, r.date): (r.legs, r.unique_orders, r.dexes) for r in swaps.chain_day_summary(spark, sf001).collect()}
+    assert got == bruteforce.chain_days(legs)
+    shares = {(r.chain_id, r.date, r.hour, r.dex_name): (r.usage_count, r.hour_total, r.percentage)
+              for r in swaps.usage_hourly_share(spark, sf001).collect()}
+    assert shares == bruteforce.hourly_shares(legs)
+
+
+def test_records_processed_counts_rollup_rows(spark, sf001):
+    got = {(r.chain_id, r.date): (r.hourly_rows, r.daily_rows) for r in swaps.records_processed(spark, sf001).collect()}
+    hourly = swaps.usage_hourly(spark, sf001).groupBy("chain_id", "date").count().collect()
+    daily = {(r.chain_id, r.date): r["count"] for r in swaps.usage_daily(spark, sf001).groupBy("chain_id", "date").count().collect()}
+    assert got == {(r.chain_id, r.date): (r["count"], daily[(r.chain_id, r.date)]) for r in hourly}
