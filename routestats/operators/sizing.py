@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routestats.config import MAX_BROADCAST_ROWS
+from routestats.session import checkpoint_root
 
 
 def broadcast_if_bounded(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -28,6 +29,7 @@ def with_ordinal(df: DataFrame, order: Sequence[Column], name: str = "ordinal")
     row's ordinal is its partition's offset (a running sum over one count per
     partition) plus its index within the partition.
     """
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
