@@ -6,6 +6,7 @@ Commands:
 * ``daily``     load ``--date`` (default: yesterday, UTC) for every enabled chain;
 * ``backfill``  load ``--begin`` .. ``--end`` in one pass;
 * ``refresh``   recompute the days touched by files listed after the stored checkpoint;
+* ``arrivals``  recompute the days of swap files that arrived since the last run (file stream);
 * ``report``    check the stored tables and write the dashboard data sets for ``--chain``.
 
 Inputs come from ``--swaps`` (a swap table or a ``chain=/date=/hour=`` folder
@@ -31,7 +32,7 @@ from routestats.sources.tables import SourceTables, read_swap_records
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="routestats", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["init", "daily", "backfill", "refresh", "report"])
+    p.add_argument("command", choices=["init", "daily", "backfill", "refresh", "arrivals", "report"])
     p.add_argument("--warehouse", required=True, help="folder of the stored tables")
     p.add_argument("--swaps", help="swap records: a table or a chain=/date=/hour= folder root")
     p.add_argument("--config", help="folder with chain_config.parquet and excluded_tokens.parquet")
@@ -68,6 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         files = SourceTables(spark, args.config).swap_files()
         incremental.incremental_refresh(spark, wh, _inputs(spark, args), files).groupBy("chain_id", "date").count().show()
+    elif args.command == "arrivals":
+        out = incremental.refresh_from_arrivals(spark, wh, _inputs(spark, args), args.swaps)
+        out.groupBy("chain_id", "date").count().show()
     elif args.command == "report":
         if not args.chain or not args.out:
             raise SystemExit("--chain and --out are required for report")

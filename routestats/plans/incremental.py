@@ -22,9 +22,13 @@ from routestats.operators import filters, rollups, routes
 from routestats.operators.sizing import broadcast_if_bounded
 from routestats.plans.load import LoadInputs
 from routestats.plans.warehouse import Warehouse, stamp
-from routestats.schemas import DAILY, HOURLY, conform
+from routestats.schemas import DAILY, HOURLY, SWAP_RECORD, conform
+from routestats.streaming import feeds
 
+# Small tables next to the stored ones: the listing checkpoint, and the arrivals stream's sink and progress.
 STATE_TABLE = "_refresh_checkpoint"
+ARRIVALS_TABLE = "_arrivals"
+ARRIVALS_STATE = "_arrivals_refreshed"
 
 
 def touched_days(swap_files: DataFrame, since: dt.datetime | None) -> DataFrame:
@@ -39,16 +43,59 @@ def refresh_legs(inputs: LoadInputs, keys: DataFrame) -> DataFrame:
     return routes.route_legs(filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens))
 
 
-def read_checkpoint(spark: SparkSession, wh: Warehouse) -> dt.datetime | None:
+def refresh_days(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, keys: DataFrame,
+                 clock: dt.datetime | None = None) -> DataFrame:
+    """Recompute the given (chain_id, date) days from all their records, replace them, rebuild totals.
+
+    Returns the new daily rows of those days (none for a day that no longer has legs).
+    """
+    keys = broadcast_if_bounded(filters.keep_chains(keys.select("chain_id", "date").distinct(), list(inputs.chains),
+                                                    column="chain_id"))
+    legs = refresh_legs(inputs, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        row = spark.read.parquet(wh.path(STATE_TABLE)).agg(F.max("checkpoint")).first()
+        hourly, daily = rollups.usage_hourly(legs), rollups.usage_daily(legs)
+        wh.replace_chain_days("dex_usage_hourly", conform(stamp(hourly, "created_at", clock), HOURLY), keys)
+        wh.replace_chain_days("dex_usage_daily", conform(stamp(daily, "created_at", clock), DAILY), keys)
+    finally:
+        legs.unpersist()
+    wh.rebuild_totals(F.lit(clock).cast("timestamp") if clock else F.current_timestamp())
+    return wh.read("dex_usage_daily").join(keys, ["chain_id", "date"], "left_semi").drop("created_at")
+
+
+def refresh_from_arrivals(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, swaps_root: str,
+                          clock: dt.datetime | None = None) -> DataFrame:
+    """Refresh the days of swap files that arrived since the last run, found by a file stream.
+
+    The stream over the swap root (``chain=/date=/hour=`` folders) remembers in
+    its checkpoint which files it has seen; each run appends the (chain, date)
+    of new files to a small sink and then recomputes exactly those days. A run
+    interrupted after the stream committed is completed by the next run, since
+    the sink keeps every touched day until it is refreshed.
+    """
+    arrivals = wh.path(ARRIVALS_TABLE)
+    stream = feeds.stream_folder(spark, swaps_root, SWAP_RECORD)
+    touched = stream.select(F.col("chain").alias("chain_id"), "date", F.current_timestamp().alias("seen_at"))
+    before = read_checkpoint(spark, wh, ARRIVALS_STATE)
+    feeds.run_until_caught_up(touched, f"{arrivals}/days", f"{arrivals}/_checkpoint")
+    days = spark.read.parquet(f"{arrivals}/days")
+    pending = days if before is None else days.where(F.col("seen_at") > F.lit(before))
+    newest = pending.agg(F.max("seen_at")).first()[0]
+    out = refresh_days(spark, wh, inputs, pending.select("chain_id", "date"), clock)
+    if newest is not None:
+        write_checkpoint(spark, wh, newest, ARRIVALS_STATE)
+    return out
+
+
+def read_checkpoint(spark: SparkSession, wh: Warehouse, table: str = STATE_TABLE) -> dt.datetime | None:
+    try:
+        row = spark.read.parquet(wh.path(table)).agg(F.max("checkpoint")).first()
     except AnalysisException:
         return None
     return row[0] if row else None
 
 
-def write_checkpoint(spark: SparkSession, wh: Warehouse, value: dt.datetime) -> None:
-    spark.createDataFrame([(value,)], "checkpoint timestamp").write.mode("append").parquet(wh.path(STATE_TABLE))
+def write_checkpoint(spark: SparkSession, wh: Warehouse, value: dt.datetime, table: str = STATE_TABLE) -> None:
+    spark.createDataFrame([(value,)], "checkpoint timestamp").write.mode("append").parquet(wh.path(table))
 
 
 def incremental_refresh(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, swap_files: DataFrame,
@@ -62,16 +109,7 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse, inputs: LoadInputs,
     since = checkpoint if checkpoint is not None else read_checkpoint(spark, wh)
     newer = swap_files if since is None else swap_files.where(F.col("modified_at") > F.lit(since))
     newest = newer.agg(F.max("modified_at")).first()[0]
-    touched = touched_days(swap_files, since)
-    keys = broadcast_if_bounded(filters.keep_chains(touched, list(inputs.chains), column="chain_id"))
-    legs = refresh_legs(inputs, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hourly, daily = rollups.usage_hourly(legs), rollups.usage_daily(legs)
-        wh.replace_chain_days("dex_usage_hourly", conform(stamp(hourly, "created_at", clock), HOURLY), keys)
-        wh.replace_chain_days("dex_usage_daily", conform(stamp(daily, "created_at", clock), DAILY), keys)
-    finally:
-        legs.unpersist()
-    wh.rebuild_totals(F.lit(clock).cast("timestamp") if clock else F.current_timestamp())
+    out = refresh_days(spark, wh, inputs, touched_days(swap_files, since), clock)
     if newest is not None:
         write_checkpoint(spark, wh, newest)
-    return wh.read("dex_usage_daily").join(keys, ["chain_id", "date"], "left_semi").drop("created_at")
+    return out

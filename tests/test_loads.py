@@ -142,3 +142,21 @@ def test_exports_round_trip(spark, tmp_path):
     records = [json.loads(r.record) for r in report.read_json_records(spark, str(tmp_path / "json"), ["dex_usage_daily"]).collect()]
     assert sorted(r["dex_name"] for r in records) == sorted(names)
     assert all(r["percentage"] is None and r["date"] == "2024-01-01" for r in records)
+
+
+def test_refresh_from_arrivals_recomputes_only_new_days(spark, tmp_path, golden_rows):
+    root = tmp_path / "swaps"
+    first = [r for r in golden_rows if r[6] == dt.date(2024, 1, 1)]
+    later = [r for r in golden_rows if r[6] == dt.date(2024, 1, 2)]
+    swaps_frame(spark, first).drop("source_file").write.partitionBy("chain", "date", "hour").parquet(str(root))
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.init_tables()
+    inputs = _inputs(read_swap_records(spark, str(root)))
+    out = incremental.refresh_from_arrivals(spark, wh, inputs, str(root), CLOCK)
+    assert {r.date for r in out.collect()} == {dt.date(2024, 1, 1)}
+    swaps_frame(spark, later).drop("source_file").write.mode("append").partitionBy("chain", "date", "hour").parquet(str(root))
+    inputs = _inputs(read_swap_records(spark, str(root)))
+    out = incremental.refresh_from_arrivals(spark, wh, inputs, str(root), CLOCK)
+    assert {r.date for r in out.collect()} == {dt.date(2024, 1, 2)}
+    assert incremental.refresh_from_arrivals(spark, wh, inputs, str(root), CLOCK).count() == 0
+    assert {r.date for r in wh.read("dex_usage_daily").collect()} == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
