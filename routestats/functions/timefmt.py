@@ -55,8 +55,9 @@ def hour_label(date: Column, hour: Column) -> Column:
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
-    """Whole seconds from ``earlier`` to ``later``."""
-    return F.unix_timestamp(later) - F.unix_timestamp(earlier)
+    """Whole seconds from ``earlier`` to ``later``, the exact difference truncated toward zero."""
+    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
+    return F.call_function("div", micros, F.lit(1_000_000))
 
 
 def parse_bound(text: str) -> dt.datetime:
