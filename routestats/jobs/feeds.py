@@ -75,3 +75,13 @@ FROM swap_files
 WHERE regexp_matches(regexp_extract(file_path, '([^/]*)$', 1), '^[^._][^/]*\\.parquet$')
   AND modified_at > CAST(date AS TIMESTAMP) + (hour + 25) * INTERVAL 1 HOUR
 """
+
+
+PARTITION_DATE_SQL = r"""
+SELECT file_path, regexp_extract(file_path, '(?:^|/)chain=([^/]+)/date=(\d{4}-\d{2}-\d{2})/hour=(\d+)/', 1) AS chain,
+       TRY_CAST(regexp_extract(file_path, '(?:^|/)chain=([^/]+)/date=(\d{4}-\d{2}-\d{2})/hour=(\d+)/', 2) AS DATE) AS date,
+       TRY_CAST(regexp_extract(file_path, '(?:^|/)chain=([^/]+)/date=(\d{4}-\d{2}-\d{2})/hour=(\d+)/', 3) AS INTEGER) AS hour
+FROM swap_files
+WHERE regexp_matches(file_path, '(?:^|/)chain=([^/]+)/date=(\d{4}-\d{2}-\d{2})/hour=(\d+)/')
+  AND TRY_CAST(regexp_extract(file_path, '(?:^|/)chain=([^/]+)/date=(\d{4}-\d{2}-\d{2})/hour=(\d+)/', 2) AS DATE) IS NOT NULL
+"""

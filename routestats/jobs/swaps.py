@@ -208,3 +208,57 @@ def unconfigured_chains(spark: SparkSession, root: str) -> DataFrame:
 def source_availability(spark: SparkSession, root: str, begin: dt.date = SPAN_BEGIN, end: dt.date = SPAN_END) -> DataFrame:
     t = SourceTables(spark, root)
     return checks.source_availability(t.swaps(), filters.enabled_chains(t.chain_config()), begin, end)
+
+
+# SQL statements of the record-level jobs that need no JSON, over tables named as in the data folder.
+_RECORD_COLUMNS_SQL = "orderId, inputToken, outputToken, request, BlockTime, chain, date, hour"
+_ALLOWED_TOKENS_SQL = (
+    "inputToken IS NOT NULL AND outputToken IS NOT NULL"
+    " AND inputToken NOT IN (SELECT token FROM excluded_tokens WHERE token IS NOT NULL)"
+    " AND outputToken NOT IN (SELECT token FROM excluded_tokens WHERE token IS NOT NULL)"
+)
+_BLOCK_TIME_SQL = r"""CASE
+  WHEN regexp_full_match(BlockTime, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(BlockTime, '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(BlockTime, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z')
+    THEN TRY_CAST(replace(replace(BlockTime, 'T', ' '), 'Z', '') AS TIMESTAMP)
+END"""
+
+SCAN_PARTITIONED_SQL = f"SELECT {_RECORD_COLUMNS_SQL} FROM swaps WHERE chain = 'sol'"
+SCAN_DATE_RANGE_SQL = f"SELECT {_RECORD_COLUMNS_SQL} FROM swaps WHERE date BETWEEN DATE '2026-02-10' AND DATE '2026-02-12'"
+FILTER_HAS_REQUEST_SQL = f"SELECT {_RECORD_COLUMNS_SQL} FROM swaps WHERE request IS NOT NULL"
+EXCLUDE_TOKENS_SQL = f"SELECT {_RECORD_COLUMNS_SQL} FROM swaps WHERE {_ALLOWED_TOKENS_SQL}"
+PROJECT_CHAIN_SQL = f"""
+SELECT chain AS chain_id, date, hour, orderId, request FROM swaps
+WHERE chain IN (SELECT chain_id FROM chain_config WHERE enabled) AND request IS NOT NULL AND {_ALLOWED_TOKENS_SQL}
+"""
+RELATIVE_DAY_SQL = "SELECT chain, date, COUNT(*) AS swaps FROM swaps WHERE date = DATE '2026-02-14' GROUP BY chain, date"
+TIME_BUCKET_SQL = f"""
+SELECT chain, CAST(date_trunc('hour', {_BLOCK_TIME_SQL}) AS TIMESTAMP) AS block_hour, COUNT(*) AS swaps
+FROM swaps GROUP BY ALL
+"""
+LATE_BLOCK_ROWS_SQL = f"""
+WITH t AS (SELECT chain, date, hour, orderId, {_BLOCK_TIME_SQL} AS block_time,
+                  CAST(date AS TIMESTAMP) + hour * INTERVAL 1 HOUR AS start FROM swaps)
+SELECT chain, date, hour, orderId, block_time,
+       CAST(trunc((epoch_us(start) - epoch_us(block_time)) / 1000000) AS BIGINT) AS lag_seconds
+FROM t WHERE block_time IS NOT NULL AND (block_time < start OR block_time >= start + INTERVAL 1 HOUR)
+"""
+DUPLICATE_SWAP_ROWS_SQL = f"""
+SELECT chain, date, hour, orderId, request, COUNT(*) AS copies, COUNT(DISTINCT source_file) AS files
+FROM swaps GROUP BY {_RECORD_COLUMNS_SQL} HAVING COUNT(*) > 1
+"""
+UNCONFIGURED_CHAINS_SQL = """
+SELECT chain, 'not_enabled' AS issue, COUNT(*) AS swaps FROM swaps
+WHERE chain NOT IN (SELECT chain_id FROM chain_config WHERE enabled) GROUP BY chain
+UNION ALL
+SELECT chain_id, 'no_data', 0 FROM chain_config WHERE enabled AND chain_id NOT IN (SELECT DISTINCT chain FROM swaps)
+"""
+SOURCE_AVAILABILITY_SQL = """
+WITH grid AS (
+  SELECT c.chain_id, CAST(d AS DATE) AS date
+  FROM (SELECT DISTINCT chain_id FROM chain_config WHERE enabled) c,
+       unnest(generate_series(DATE '2026-02-01', DATE '2026-02-28', INTERVAL 1 DAY)) AS g(d)),
+files AS (SELECT chain, date, COUNT(DISTINCT source_file) AS n FROM swaps GROUP BY chain, date)
+SELECT g.chain_id, g.date, COALESCE(f.n, 0) > 0 AS has_data, CAST(COALESCE(f.n, 0) AS BIGINT) AS file_count
+FROM grid g LEFT JOIN files f ON f.chain = g.chain_id AND f.date = g.date
+"""

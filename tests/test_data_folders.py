@@ -87,8 +87,13 @@ def _rows(records):
     return sorted((tuple(_norm(x) for x in r) for r in records), key=repr)
 
 
-ORACLES = {name[:-4].lower(): getattr(stored, name) for name in dir(stored) if name.endswith("_SQL")}
-ORACLES["late_files"] = feeds.LATE_FILES_SQL
+JOB_MODULES = (stored, swaps, feeds)
+ORACLES = {
+    name[:-4].lower(): (module, getattr(module, name))
+    for module in JOB_MODULES
+    for name in dir(module)
+    if name.endswith("_SQL") and not name.startswith("_")
+}
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
@@ -97,9 +102,9 @@ def test_stored_views_match_sql(spark, sf001, name):
     for f in os.listdir(sf001):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{sf001}/{f}')")
-    expected = _rows(con.execute(ORACLES[name]).fetchall())
-    job = getattr(stored, name, None) or getattr(feeds, name)
-    assert _rows(job(spark, sf001).collect()) == expected
+    module, sql = ORACLES[name]
+    expected = _rows(con.execute(sql).fetchall())
+    assert _rows(getattr(module, name)(spark, sf001).collect()) == expected
 
 
 def test_day_summary_and_hourly_shares_match_a_plain_walk(spark, sf001):
