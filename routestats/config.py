@@ -1,30 +1,13 @@
-"""Run parameters with the defaults the daily job uses."""
+"""Defaults shared by the operators."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-# Chains processed by default, in the order runs are logged.
-DEFAULT_CHAINS = ("bsc", "eth", "base", "sol")
-
 # How many DEXes the ranking view keeps per chain.
 DEFAULT_TOP_K = 15
 
-# Largest lookup list (exclusions, enabled chains, touched days) turned into an
-# in-list literal; longer lists are joined instead of inlined.
+# Largest lookup list (exclusions, enabled chains) turned into an in-list
+# literal; longer lists are joined instead of inlined.
 MAX_INLINE_KEYS = 10_000
 
 # Size bound under which a key table may be broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
-
-
-@dataclass(frozen=True)
-class RunConfig:
-    """Which chains to load and which tokens to leave out.
-
-    ``chains`` of ``None`` means "whatever the chain configuration enables".
-    """
-
-    chains: tuple[str, ...] | None = None
-    excluded_tokens: tuple[str, ...] = ()
-    top_k: int = DEFAULT_TOP_K

@@ -208,14 +208,3 @@ def fold_daily_merges(daily: DataFrame) -> DataFrame:
 def block_hour_rollup(legs_with_time: DataFrame) -> DataFrame:
     """Hourly rollup keyed by block time (``block_hour``) instead of the folder hour."""
     return rollup(legs_with_time, ("chain_id", "block_hour", "dex_name"))
-
-
-def daily_with_share_and_time(legs: DataFrame, created_at: Column) -> DataFrame:
-    """Daily rows stamped with a load time (for audit columns)."""
-    return usage_daily(legs).withColumn("created_at", created_at.cast("timestamp"))
-
-
-def share_columns(df: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Unrounded share of ``usage_count`` within ``group`` as ``share``."""
-    with_total = df.withColumn("_group_total", F.sum("usage_count").over(Window.partitionBy(*group)))
-    return with_total.withColumn("share", unrounded_share(F.col("usage_count"), F.col("_group_total"))).drop("_group_total")

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routestats.config import DEFAULT_TOP_K
 from routestats.functions.share import unrounded_share
 from routestats.functions.timefmt import day_label, hour_label
 from routestats.operators.sizing import broadcast_if_bounded, with_ordinal
@@ -83,7 +84,7 @@ def usage_distribution(total: DataFrame) -> DataFrame:
     return with_total.select("chain_id", "dex_name", "usage_count", share.alias("share"))
 
 
-def top_dexes(total: DataFrame, k: int = 15) -> DataFrame:
+def top_dexes(total: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
     """The ``k`` most used DEXes per chain; ties go to the smaller name."""
     w = Window.partitionBy("chain_id").orderBy(F.desc("usage_count"), F.asc("dex_name"))
     ranked = total.withColumn("rank", F.row_number().over(w))

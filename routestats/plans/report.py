@@ -36,18 +36,6 @@ def report_dataset(hourly: DataFrame, daily: DataFrame, total: DataFrame, chain:
     }
 
 
-def report_long_form(datasets: dict[str, DataFrame]) -> DataFrame:
-    """Every data set as ``(dataset, record)`` rows, the record being a JSON object."""
-    parts = [
-        df.select(F.lit(name).alias("dataset"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("record"))
-        for name, df in datasets.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def write_report(datasets: dict[str, DataFrame], path: str) -> None:
     """Write each data set as JSON records under ``path/<name>/``."""
     for name, df in datasets.items():

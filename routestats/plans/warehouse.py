@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routestats.operators import rollups
-from routestats.schemas import DAILY, HOURLY, RUN_LOG, STORED_TABLES, TOTAL, conform
+from routestats.schemas import RUN_LOG, STORED_TABLES, TOTAL, conform
 
 
 # Data-quality counts recorded by each load, next to the stored tables.
@@ -140,7 +140,3 @@ def stamp(df: DataFrame, column: str, clock: dt.datetime | None) -> DataFrame:
     """Set an audit column to the injected clock, or to the current time."""
     value = F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()
     return df.withColumn(column, value)
-
-
-HOURLY_COLUMNS = HOURLY.fieldNames()
-DAILY_COLUMNS = DAILY.fieldNames()

@@ -53,17 +53,6 @@ SWAP_FILE = StructType(
     ]
 )
 
-LEG = StructType(
-    [
-        StructField("chain_id", StringType()),
-        StructField("date", DateType()),
-        StructField("hour", IntegerType()),
-        StructField("orderId", StringType()),
-        StructField("dex_name", StringType()),
-        StructField("weight", IntegerType()),
-    ]
-)
-
 HOURLY = StructType(
     [
         StructField("chain_id", StringType(), False),

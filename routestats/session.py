@@ -50,9 +50,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the checkpoint root."""
     return f"{checkpoint_root(spark)}/routestats/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def utc_session(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC: swap times are stored without a zone."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-    return spark

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routestats.schemas import SWAP_COLUMNS, SWAP_RECORD
+from routestats.schemas import CHAIN_CONFIG, EXCLUDED_TOKENS, SWAP_COLUMNS, SWAP_RECORD
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,10 +40,10 @@ class SourceTables:
         return spread_scan(self.table("swap_lines"))
 
     def excluded_tokens(self) -> DataFrame:
-        return self.table("excluded_tokens")
+        return self.spark.read.schema(EXCLUDED_TOKENS).parquet(self.path("excluded_tokens"))
 
     def chain_config(self) -> DataFrame:
-        return self.table("chain_config")
+        return self.spark.read.schema(CHAIN_CONFIG).parquet(self.path("chain_config"))
 
     def hourly(self) -> DataFrame:
         return self.table("dex_usage_hourly")

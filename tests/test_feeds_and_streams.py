@@ -89,3 +89,18 @@ def test_a_restarted_stream_reads_nothing_twice_and_picks_up_new_files(spark, tm
                             _line(chain="eth", date="2024-01-02", hour=2, orderId="b")])
     second.write.parquet(str(source / "batch=2"))
     assert run() == 2
+
+
+def test_ndjson_files_read_like_the_feed_table(spark, tmp_path):
+    # Feed lines made up for the test.
+    texts = [
+        _line(chain="bsc", date="2024-01-01", hour=5, orderId=7, request=route([[("Uni", 1)]])),
+        _line(chain="eth", date="2024-13-01", hour="03"),
+        "not json",
+    ]
+    path = tmp_path / "feed.jsonl"
+    path.write_text("\n".join(texts) + "\n")
+    from_files = sorted((tuple(r) for r in L.read_ndjson(spark, str(path)).collect()), key=repr)
+    from_table = sorted((tuple(r) for r in L.scan_ndjson_lines(_lines(spark, texts)).collect()), key=repr)
+    assert from_files == from_table
+    assert sorted((r[5], r[0], r[6], r[7]) for r in from_files) == [("bsc", "7", dt.date(2024, 1, 1), 5), ("eth", None, None, 3)]
