@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from routestats.functions.timefmt import day_range
 from routestats.operators import checks, filters, rollups, routes, runlog
-from routestats.plans.warehouse import Warehouse, stamp
+from routestats.plans.warehouse import Warehouse, chain_day_keys, stamp
 from routestats.schemas import DAILY, HOURLY, conform
 
 
@@ -46,11 +46,13 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
     """Replace the chain-days of ``chains`` in ``begin..end``; return rows written per chain-day.
 
     Legs are cached between the two rollups, and the rollups (rollup-sized)
-    between their write and the count of rows written.
+    between the count of rows they hold and their writes. A daily row exists
+    exactly when its DEX has an hourly row that day, so both counts come from
+    the hourly rollup.
     """
     day_swaps = inputs.swaps.where(F.col("date").between(F.lit(begin), F.lit(end)))
     day_swaps = filters.keep_chains(day_swaps, list(chains))
-    touched = day_swaps.select(F.col("chain").alias("chain_id"), "date").distinct()
+    touched = chain_day_keys(day_swaps.select(F.col("chain").alias("chain_id"), "date"))
     kept = filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens)
     legs = routes.route_legs(kept).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [legs]
@@ -58,9 +60,10 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
         hourly = conform(stamp(rollups.usage_hourly(legs), "created_at", clock), HOURLY).persist()
         daily = conform(stamp(rollups.usage_daily(legs), "created_at", clock), DAILY).persist()
         cached += [hourly, daily]
-        wh.replace_chain_days("dex_usage_hourly", hourly, touched)
-        wh.replace_chain_days("dex_usage_daily", daily, touched)
-        written = rollups.records_processed(hourly, daily).select("chain_id", "date", "records_processed").collect()
+        written = rollups.records_from_hourly(hourly).select("chain_id", "date", "records_processed").collect()
+        present = [(r.chain_id, r.date) for r in written]
+        wh.replace_chain_days("dex_usage_hourly", hourly, touched, present)
+        wh.replace_chain_days("dex_usage_daily", daily, touched, present)
     finally:
         for df in cached:
             df.unpersist()

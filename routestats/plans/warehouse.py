@@ -92,24 +92,26 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name))
 
-    def replace_chain_days(self, name: str, rows: DataFrame, touched: DataFrame) -> None:
+    def replace_chain_days(self, name: str, rows: DataFrame, touched: DataFrame | list,
+                           present: list | None = None) -> None:
         """Make ``rows`` the whole content of every (chain_id, date) in ``touched``.
 
         Other chain-days keep their files. Touched chain-days without rows are
-        cleared. ``touched`` is bounded by the load's chains and days.
+        cleared. ``touched`` (a DataFrame or a list of keys) and ``present`` (the
+        keys ``rows`` covers, computed when not given) hold one key per
+        chain-day of the load, so they are small.
         """
         schema = self.schema(name)
         clustered(conform(rows, schema), ("chain_id", "date")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("chain_id", "date").parquet(self.path(name))
-        present = rows.select("chain_id", "date").distinct()
-        emptied = touched.select("chain_id", "date").distinct().join(present, ["chain_id", "date"], "left_anti")
+        if present is None:
+            present = chain_day_keys(rows)
+        emptied = set(chain_day_keys(touched)) - set(present)
         data_schema = StructType([f for f in schema.fields if f.name not in ("chain_id", "date")])
         empty = self.spark.createDataFrame([], data_schema)
-        # Keys only (one per emptied chain-day of this load), never data rows.
-        for row in emptied.collect():
-            folder = f"{self.path(name)}/chain_id={row.chain_id}/date={row.date.isoformat()}"
-            empty.write.mode("overwrite").parquet(folder)
+        for chain_id, date in sorted(emptied):
+            empty.write.mode("overwrite").parquet(f"{self.path(name)}/chain_id={chain_id}/date={date.isoformat()}")
 
     def rebuild_totals(self, run_time: Column) -> None:
         """Rebuild all-time totals from the daily table (reads daily, writes totals)."""
@@ -131,6 +133,13 @@ class Warehouse:
         return self.spark.read.parquet(self.path(CHECKS_TABLE))
 
 
+def chain_day_keys(keys: DataFrame | list) -> list[tuple]:
+    """(chain_id, date) pairs of a load, from a DataFrame (collected: one row per chain-day) or a list."""
+    if isinstance(keys, DataFrame):
+        return [(r.chain_id, r.date) for r in keys.select("chain_id", "date").distinct().collect()]
+    return [tuple(k) for k in keys]
+
+
 def clustered(df: DataFrame, partition_cols) -> DataFrame:
     """Route each output partition's rows to one task, so a partition gets one file, not one per task."""
     return df.repartition(*partition_cols) if partition_cols else df
