@@ -33,9 +33,10 @@ def stream_usage_hourly(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "stream-usage-hourly")
     records = feeds.swap_records_from_folder(spark, root, SWAP_STORED, _table_glob("swaps"))
     legs = feeds.swap_legs(records, t.excluded_tokens(), filters.enabled_chains(t.chain_config()))
+    started = spark.sql("SELECT current_timestamp()").first()[0]
     feeds.run_until_caught_up(legs, f"{work}/legs", f"{work}/_checkpoint", ["chain_id", "date"])
-    all_legs = feeds.read_sink(spark, f"{work}/legs")
-    return rollups.usage_hourly(all_legs.drop("ingested_at"))
+    table = feeds.refresh_from_legs_sink(spark, f"{work}/legs", started, f"{work}/hourly", "hourly")
+    return table.select(*rollups.HOURLY_KEYS, *rollups.MEASURES)
 
 
 def stream_swap_lines_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -78,5 +79,7 @@ def stream_usage_daily_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = feeds.stream_folder(spark, root, SWAP_LINE, _table_glob("swap_lines"))
     records = feeds.accepted_line_records(feeds.deduplicated_lines(lines))
     legs = feeds.swap_legs(records, t.excluded_tokens(), filters.enabled_chains(t.chain_config()))
+    started = spark.sql("SELECT current_timestamp()").first()[0]
     feeds.run_until_caught_up(legs, f"{work}/legs", f"{work}/_checkpoint", ["chain_id", "date"])
-    return rollups.usage_daily(feeds.read_sink(spark, f"{work}/legs").drop("ingested_at"))
+    table = feeds.refresh_from_legs_sink(spark, f"{work}/legs", started, f"{work}/daily", "daily")
+    return table.select(*rollups.DAILY_KEYS, *rollups.MEASURES, "percentage")

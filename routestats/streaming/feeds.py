@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from routestats.operators import filters, routes
+from routestats.operators import filters, rollups, routes
 from routestats.operators.filters import keep_flagged
 from routestats.sources.lines import RECORD_COLUMNS, parse_lines
 
@@ -95,3 +95,24 @@ def late_line_flags(lines: DataFrame, grace_hours: int = 25) -> DataFrame:
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """Committed output of a file sink (uncommitted files of a failed batch are ignored)."""
     return spark.read.parquet(path)
+
+
+def refresh_from_legs_sink(spark: SparkSession, legs_path: str, since, table_path: str, grain: str) -> DataFrame:
+    """Recompute the rollup of the chain-days that received legs at or after ``since``; return the table.
+
+    Only those chain-days are read back from the sink (a semi-join on the sink's
+    partition columns) and replaced in the rollup table at ``table_path``
+    (partitioned by chain and date); other days keep their files.
+    """
+    from routestats.operators.sizing import broadcast_if_bounded
+    from routestats.plans.warehouse import chain_day_keys, clustered
+
+    legs = read_sink(spark, legs_path)
+    touched = chain_day_keys(legs.where(F.col("ingested_at") >= F.lit(since)).select("chain_id", "date"))
+    keys = broadcast_if_bounded(spark.createDataFrame(touched, "chain_id string, date date"))
+    fresh = legs.join(keys, ["chain_id", "date"], "left_semi").drop("ingested_at")
+    rollup = rollups.usage_hourly(fresh) if grain == "hourly" else rollups.usage_daily(fresh)
+    clustered(rollup, ("chain_id", "date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "chain_id", "date"
+    ).parquet(table_path)
+    return spark.read.parquet(table_path)

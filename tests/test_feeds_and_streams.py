@@ -104,3 +104,14 @@ def test_ndjson_files_read_like_the_feed_table(spark, tmp_path):
     from_table = sorted((tuple(r) for r in L.scan_ndjson_lines(_lines(spark, texts)).collect()), key=repr)
     assert from_files == from_table
     assert sorted((r[5], r[0], r[6], r[7]) for r in from_files) == [("bsc", "7", dt.date(2024, 1, 1), 5), ("eth", None, None, 3)]
+
+
+def test_streamed_daily_rollup_of_the_feed_equals_batch(spark, sf0001):
+    from routestats.operators import filters, rollups, routes
+    from routestats.sources.tables import SourceTables
+
+    t = SourceTables(spark, sf0001)
+    kept = filters.keep_swaps(L.accepted_records(t.swap_lines()), t.excluded_tokens(), filters.enabled_chains(t.chain_config()))
+    batch = rollups.usage_daily(routes.route_legs(kept))
+    streamed = streams.stream_usage_daily_lines(spark, sf0001)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
