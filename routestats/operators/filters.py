@@ -20,11 +20,15 @@ TokenList = DataFrame | Iterable[str] | None
 
 
 def bounded_values(df: DataFrame, column: str, limit: int = MAX_INLINE_KEYS) -> list | None:
-    """Distinct non-NULL values of ``column`` if there are at most ``limit``, else None."""
-    rows = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    """Distinct non-NULL values of ``column`` if the table has at most ``limit`` such rows, else None.
+
+    At most ``limit + 1`` rows are fetched (no shuffle); a larger table is left
+    to a join by the caller.
+    """
+    rows = df.select(column).where(F.col(column).isNotNull()).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    return sorted(r[0] for r in rows)
+    return sorted({r[0] for r in rows})
 
 
 def keep_flagged(df: DataFrame, flag: str, drop_flag: bool = True) -> DataFrame:
