@@ -155,3 +155,74 @@ def hourly_shares(leg_rows):
         counts[(chain, date, hour, name)] = counts.get((chain, date, hour, name), 0) + 1
         totals[(chain, date, hour)] = totals.get((chain, date, hour), 0) + 1
     return {k: (n, totals[k[:3]], share(n, totals[k[:3]])) for k, n in counts.items()}
+
+
+def kept(records, excluded, enabled):
+    """Records of enabled chains with a payload and allowed tokens."""
+    out = []
+    for r in records:
+        if r["chain"] not in enabled or r["request"] is None:
+            continue
+        if excluded and (r["inputToken"] is None or r["outputToken"] is None
+                         or r["inputToken"] in excluded or r["outputToken"] in excluded):
+            continue
+        out.append(r)
+    return out
+
+
+def _raw_plans(doc):
+    """Plans with their document positions, or None when the path is absent or not a collection."""
+    if not isinstance(doc, dict) or not isinstance(doc.get("swapInfo"), dict):
+        return None
+    rp = doc["swapInfo"].get("routePlans")
+    if isinstance(rp, list):
+        return list(enumerate(rp))
+    if isinstance(rp, dict):
+        return list(enumerate(rp.values()))
+    return None
+
+
+def plan_rows(records):
+    """(chain, date, hour, orderId, plan_index, sub_router_count) per plan of kept records."""
+    out = []
+    for r in records:
+        for i, plan in _raw_plans(parse(r["request"])) or []:
+            subs = plan.get("subRouters") if isinstance(plan, dict) else None
+            out.append((r["chain"], r["date"], r["hour"], r["orderId"], i, len(subs) if isinstance(subs, list) else None))
+    return out
+
+
+def router_rows(records):
+    """(chain, date, hour, orderId, plan_index, router_index, dex_entry_count) per sub-router."""
+    out = []
+    for r in records:
+        for i, plan in _raw_plans(parse(r["request"])) or []:
+            subs = plan.get("subRouters") if isinstance(plan, dict) else None
+            if not isinstance(subs, list):
+                continue
+            for j, router in enumerate(subs):
+                dexes = router.get("dexes") if isinstance(router, dict) else None
+                out.append((r["chain"], r["date"], r["hour"], r["orderId"], i, j,
+                            len(dexes) if isinstance(dexes, list) else None))
+    return out
+
+
+def plan_counts(records):
+    """(chain, date, hour, orderId, plan_count) per kept record."""
+    out = []
+    for r in records:
+        plans = _raw_plans(parse(r["request"]))
+        out.append((r["chain"], r["date"], r["hour"], r["orderId"], None if plans is None else len(plans)))
+    return out
+
+
+def weight_rows(records):
+    """(chain, date, dex_name, weight_text, weight) per leg."""
+    out = []
+    for r in records:
+        for e in entries(parse(r["request"])):
+            if e.get("dex") is None:
+                continue
+            w = e.get("weight")
+            out.append((r["chain"], r["date"], as_text(e["dex"]).replace('"', ""), as_text(w), weight(w)))
+    return out

@@ -12,6 +12,8 @@ import pytest
 
 import bruteforce
 from routestats.jobs import feeds, stored, swaps
+from routestats.operators import routes
+from routestats.sources.tables import SourceTables
 
 
 def _records(folder):
@@ -122,3 +124,19 @@ def test_records_processed_counts_rollup_rows(spark, sf001):
     hourly = swaps.usage_hourly(spark, sf001).groupBy("chain_id", "date").count().collect()
     daily = {(r.chain_id, r.date): r["count"] for r in swaps.usage_daily(spark, sf001).groupBy("chain_id", "date").count().collect()}
     assert got == {(r.chain_id, r.date): (r["count"], daily[(r.chain_id, r.date)]) for r in hourly}
+
+
+def test_plans_routers_paths_and_weights_match_a_plain_walk(spark, data_dir):
+    for folder in _folders(data_dir):
+        records, excluded, enabled = _records(folder)
+        kept_records = bruteforce.kept(records, excluded, enabled)
+        kept = swaps.kept_swaps(SourceTables(spark, folder))
+        cases = [
+            (routes.explode_route_plans(kept), bruteforce.plan_rows(kept_records)),
+            (routes.explode_sub_routers(kept), bruteforce.router_rows(kept_records)),
+            (routes.json_path_counts(kept), bruteforce.plan_counts(kept_records)),
+            (routes.leg_weights(kept), bruteforce.weight_rows(kept_records)),
+        ]
+        for df, expected in cases:
+            got = collections.Counter(tuple(r) for r in df.collect())
+            assert got == collections.Counter(expected), (folder, df.columns)
