@@ -226,3 +226,47 @@ def weight_rows(records):
             w = e.get("weight")
             out.append((r["chain"], r["date"], as_text(e["dex"]).replace('"', ""), as_text(w), weight(w)))
     return out
+
+
+def validation(records, excluded):
+    """(chain, date) -> (rows, null_request, excluded, malformed, no_legs, legs) over every record."""
+    out = {}
+    for r in records:
+        g = out.setdefault((r["chain"], r["date"]), [0, 0, 0, 0, 0, 0])
+        g[0] += 1
+        if r["request"] is None:
+            g[1] += 1
+        elif r["inputToken"] is None or r["outputToken"] is None or r["inputToken"] in excluded or r["outputToken"] in excluded:
+            g[2] += 1
+        elif not valid(r["request"]):
+            g[3] += 1
+        else:
+            n = sum(1 for e in entries(parse(r["request"])) if e.get("dex") is not None)
+            g[4] += n == 0
+            g[5] += n
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def shapes(records):
+    """(chain, plans, legs) -> swaps over kept records."""
+    out = {}
+    for r in records:
+        doc = parse(r["request"])
+        plans = _raw_plans(doc)
+        legs = sum(1 for e in entries(doc) if e.get("dex") is not None)
+        key = (r["chain"], None if plans is None else len(plans), legs)
+        out[key] = out.get(key, 0) + 1
+    return out
+
+
+def named_entries(records):
+    """(chain, date) -> (entries, named legs, dropped) for chain-days with any entry."""
+    out = {}
+    for r in records:
+        es = entries(parse(r["request"]))
+        if not es:
+            continue
+        g = out.setdefault((r["chain"], r["date"]), [0, 0])
+        g[0] += len(es)
+        g[1] += sum(1 for e in es if e.get("dex") is not None)
+    return {k: (a, b, a - b) for k, (a, b) in out.items()}

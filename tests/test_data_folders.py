@@ -140,3 +140,16 @@ def test_plans_routers_paths_and_weights_match_a_plain_walk(spark, data_dir):
         for df, expected in cases:
             got = collections.Counter(tuple(r) for r in df.collect())
             assert got == collections.Counter(expected), (folder, df.columns)
+
+
+def test_validation_shapes_and_named_entries_match_a_plain_walk(spark, data_dir):
+    for folder in _folders(data_dir):
+        records, excluded, enabled = _records(folder)
+        got = {(r.chain, r.date): (r.rows, r.null_request, r.excluded, r.malformed, r.no_legs, r.legs)
+               for r in swaps.validate_swaps(spark, folder).collect()}
+        assert got == bruteforce.validation(records, excluded), folder
+        kept_records = bruteforce.kept(records, excluded, enabled)
+        got = {(r.chain_id, r.plans, r.legs): r.swaps for r in swaps.route_shape_counts(spark, folder).collect()}
+        assert got == bruteforce.shapes(kept_records), folder
+        got = {(r.chain_id, r.date): (r.entries, r.named_legs, r.dropped) for r in swaps.filter_named_legs(spark, folder).collect()}
+        assert got == bruteforce.named_entries(kept_records), folder
