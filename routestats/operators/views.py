@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from routestats.config import DEFAULT_TOP_K
 from routestats.functions.share import unrounded_share
 from routestats.functions.timefmt import day_label, hour_label
+from routestats.operators.filters import bounded_values
 from routestats.operators.sizing import broadcast_if_bounded, with_ordinal
 
 
@@ -66,6 +67,21 @@ def series_hourly(hourly: DataFrame) -> DataFrame:
     return dense.select("chain_id", hour_label(F.col("date"), F.col("hour")).alias("label"), "dex_name", "usage_count")
 
 
+def series_wide(series: DataFrame, bucket_cols: list[str], names: list[str] | None = None) -> DataFrame:
+    """A long zero-filled series as one column per DEX (the layout of a stacked chart's traces).
+
+    ``names`` lists the DEX columns in order; when omitted the series' names
+    are fetched, and a pivot is refused beyond ``MAX_INLINE_KEYS`` names since
+    every name becomes a column.
+    """
+    if names is None:
+        names = bounded_values(series, "dex_name")
+        if names is None:
+            raise ValueError("too many DEX names to pivot into columns")
+    wide = series.groupBy("chain_id", *bucket_cols).pivot("dex_name", names).agg(F.sum("usage_count"))
+    return wide.fillna(0, subset=list(names))
+
+
 def series_daily_share(daily: DataFrame) -> DataFrame:
     """The daily series with each cell's unrounded share of its chain-day."""
     dense = series_daily(daily).withColumn("_day_total", F.sum("usage_count").over(Window.partitionBy("chain_id", "date")))

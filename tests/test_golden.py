@@ -119,3 +119,11 @@ def test_ordinal_numbering_matches_a_sort(spark):
     assert [r.ordinal for r in rows] == list(range(1, 5001))
     expected = sorted(((r.a, r.b) for r in rows), key=lambda x: (-x[0], x[1]))
     assert [(r.a, r.b) for r in rows] == expected
+
+
+def test_wide_series_has_one_column_per_dex(golden):
+    daily = rollups.usage_daily(_legs(golden)).where("chain_id = 'bsc'")
+    wide = views.series_wide(views.series_daily(daily), ["date"])
+    rows = {r.date: (r.Cake, r.Curve, r.Uni) for r in wide.collect()}
+    assert wide.columns == ["chain_id", "date", "Cake", "Curve", "Uni"]
+    assert rows == {D1: (2, 1, 3), D2: (1, 0, 1)}
