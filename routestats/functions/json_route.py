@@ -34,12 +34,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_document(text: Column | str) -> Column:
-    """VARIANT ``[document, marker]`` if ``text`` is one valid JSON document, else NULL."""
+def parse_document(text: Column | str, strict: bool = False) -> Column:
+    """VARIANT ``[document, marker]`` if ``text`` is one valid JSON document, else NULL.
+
+    With ``strict``, a present payload that is not well-formed fails the query
+    instead of giving NULL.
+    """
     wrapped = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{DOCUMENT_END_MARK}"]')))
     well_formed = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(DOCUMENT_END_MARK)) & F.try_variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("malformed route payload: "), F.substring(_col(text), 1, 200)))
+        return F.when(_col(text).isNull(), F.lit(None)).when(well_formed, wrapped).otherwise(failure.cast("variant"))
     return F.when(well_formed, wrapped)
 
 
@@ -120,6 +127,13 @@ def raw_weight(entry: Column) -> Column:
     return F.try_variant_get(entry, "$.weight", "string")
 
 
-def weight_to_int(text: Column) -> Column:
-    """Number or numeric string rounded half up to int; NULL for junk or beyond int range."""
-    return F.round(text.try_cast(_WEIGHT_DECIMAL), 0).try_cast("int")
+def weight_to_int(text: Column, strict: bool = False) -> Column:
+    """Number or numeric string rounded half up to int; NULL for junk or beyond int range.
+
+    With ``strict``, a present weight that is not such a number fails the query.
+    """
+    value = F.round(text.try_cast(_WEIGHT_DECIMAL), 0).try_cast("int")
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("weight is not a whole-number value: "), text))
+        return F.when(text.isNotNull() & value.isNull(), failure.cast("int")).otherwise(value)
+    return value

@@ -32,9 +32,12 @@ def _key_names(extra: Sequence[str] = ()) -> list[str]:
     return [*SWAP_KEYS, *extra]
 
 
-def parsed(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Kept records with the payload parsed: swap keys, ``extra`` columns and ``doc``."""
-    return kept.select(*_keys(extra), J.parse_document("request").alias("doc"))
+def parsed(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    """Kept records with the payload parsed: swap keys, ``extra`` columns and ``doc``.
+
+    Malformed payloads give a NULL ``doc`` (no legs), or fail the query with ``strict``.
+    """
+    return kept.select(*_keys(extra), J.parse_document("request", strict).alias("doc"))
 
 
 def _count_entries(doc: Column, counts: Callable[[Column], Column]) -> Column:
@@ -88,19 +91,19 @@ def explode_sub_routers(kept: DataFrame) -> DataFrame:
     )
 
 
-def dex_entries(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def dex_entries(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """One row per object element of every sub-router's ``dexes`` array, as VARIANT ``entry``."""
     names = _key_names(extra)
-    docs = parsed(kept, extra)
+    docs = parsed(kept, extra, strict)
     plans = docs.select(*names, F.explode(J.route_plans(F.col("doc"))).alias("plan"))
     routers = plans.select(*names, F.explode(J.sub_routers(F.col("plan"))).alias("router"))
     entries = routers.select(*names, F.explode(J.dex_entries(F.col("router"))).alias("entry"))
     return entries.where(J.is_object(F.col("entry")))
 
 
-def raw_legs(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def raw_legs(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Named entries with their raw ``dex`` and ``weight`` text, before cleaning."""
-    entries = dex_entries(kept, extra)
+    entries = dex_entries(kept, extra, strict)
     return entries.select(
         *_key_names(extra),
         J.raw_dex(F.col("entry")).alias("raw_dex"),
@@ -108,16 +111,18 @@ def raw_legs(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     ).where(F.col("raw_dex").isNotNull())
 
 
-def route_legs(kept: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+def route_legs(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """One row per leg: ``chain_id, date, hour, orderId, dex_name, weight`` (+ ``extra``).
 
     A leg is an object among a sub-router's DEX entries with a non-NULL ``dex``.
-    Repeated records each give their legs; nothing is deduplicated.
+    Repeated records each give their legs; nothing is deduplicated. By default
+    malformed payloads give no legs and junk weights are NULL; ``strict`` makes
+    either fail the query.
     """
-    return raw_legs(kept, extra).select(
+    return raw_legs(kept, extra, strict).select(
         *SWAP_KEYS,
         J.clean_dex_name(F.col("raw_dex")).alias("dex_name"),
-        J.weight_to_int(F.col("weight_text")).alias("weight"),
+        J.weight_to_int(F.col("weight_text"), strict).alias("weight"),
         *extra,
     )
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from conftest import swap, swaps_frame
 
 from routestats.operators import filters, rollups, routes
@@ -122,3 +124,16 @@ def test_named_leg_counts_and_shapes(spark):
     assert (row.entries, row.named_legs, row.dropped) == (4, 2, 2)
     shapes = sorted((r.plans, r.legs, r.swaps) for r in routes.route_shapes(kept).collect())
     assert shapes == [(1, 1, 2)]
+
+
+def test_strict_mode_fails_on_malformed_payloads_and_junk_weights(spark):
+    good = _doc([{"dex": "A", "weight": 1}])
+    for bad in ["{broken", _doc([{"dex": "A", "weight": "n/a"}])]:
+        rows = [swap("bsc", "2024-01-01", 0, "o1", good), swap("bsc", "2024-01-01", 0, "o2", bad)]
+        kept = filters.keep_swaps(swaps_frame(spark, rows), [], ["bsc"])
+        assert routes.route_legs(kept).count() >= 1
+        with pytest.raises(Exception, match="malformed route payload|weight is not"):
+            routes.route_legs(kept, strict=True).collect()
+    rows = [swap("bsc", "2024-01-01", 0, "o1", good), swap("bsc", "2024-01-01", 0, "o2", None)]
+    kept = filters.keep_swaps(swaps_frame(spark, rows), [], ["bsc"])
+    assert routes.route_legs(kept, strict=True).count() == 1
