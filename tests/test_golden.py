@@ -127,3 +127,20 @@ def test_wide_series_has_one_column_per_dex(golden):
     rows = {r.date: (r.Cake, r.Curve, r.Uni) for r in wide.collect()}
     assert wide.columns == ["chain_id", "date", "Cake", "Curve", "Uni"]
     assert rows == {D1: (2, 1, 3), D2: (1, 0, 1)}
+
+
+def test_merging_days_one_by_one_equals_the_cumulative_rebuild(spark, golden):
+    from pyspark.sql import functions as F
+
+    daily = rollups.usage_daily(_legs(golden))
+    totals = spark.createDataFrame(
+        [], "chain_id string, dex_name string, usage_count long, total_weight long, unique_orders long, "
+            "percentage decimal(5,2), first_seen date, last_updated timestamp")
+    for day in sorted(r.date for r in daily.select("date").distinct().collect()):
+        delta = daily.where(F.col("date") == F.lit(day)).select(
+            "chain_id", "dex_name", "usage_count", "total_weight", "unique_orders", F.col("date").alias("delta_first"))
+        totals = rollups.merge_totals(totals, delta, F.lit(dt.datetime(2024, 1, 5)))
+    cols = ["chain_id", "dex_name", "usage_count", "total_weight", "unique_orders", "percentage", "first_seen"]
+    folded = sorted(tuple(r) for r in totals.select(*cols).collect())
+    rebuilt = sorted(tuple(r) for r in rollups.cumulative_from_daily(daily).select(*cols).collect())
+    assert folded == rebuilt
