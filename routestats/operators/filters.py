@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from routestats.config import MAX_INLINE_KEYS
+from routestats.operators.sizing import broadcast_if_bounded
 
 TokenList = DataFrame | Iterable[str] | None
 
@@ -76,7 +77,9 @@ def exclude_tokens(swaps: DataFrame, tokens: TokenList) -> DataFrame:
             & ~F.col("inputToken").isin(values)
             & ~F.col("outputToken").isin(values)
         )
-    listed = table.where(F.col("token").isNotNull()).distinct()
+    # A long list: broadcast it when its size allows, so the records (where one
+    # token can hold a large share of rows) are not shuffled by token.
+    listed = broadcast_if_bounded(table.where(F.col("token").isNotNull()).distinct())
     kept = swaps.where(F.col("inputToken").isNotNull() & F.col("outputToken").isNotNull())
     kept = kept.join(listed.withColumnRenamed("token", "inputToken"), "inputToken", "left_anti")
     return kept.join(listed.withColumnRenamed("token", "outputToken"), "outputToken", "left_anti")
@@ -95,7 +98,7 @@ def keep_chains(swaps: DataFrame, chains: DataFrame | Iterable[str] | None, colu
         ids = chains.select(F.col(chains.columns[0]).alias(column))
         values = bounded_values(ids, column)
         if values is None:
-            return swaps.join(ids.distinct(), column, "left_semi")
+            return swaps.join(broadcast_if_bounded(ids.distinct()), column, "left_semi")
     else:
         values = sorted(set(chains))
     return swaps.where(F.col(column).isin(values))

@@ -144,3 +144,14 @@ def test_merging_days_one_by_one_equals_the_cumulative_rebuild(spark, golden):
     folded = sorted(tuple(r) for r in totals.select(*cols).collect())
     rebuilt = sorted(tuple(r) for r in rollups.cumulative_from_daily(daily).select(*cols).collect())
     assert folded == rebuilt
+
+
+def test_long_exclusion_lists_are_joined_not_inlined(spark, golden):
+    from routestats.config import MAX_INLINE_KEYS
+
+    many = spark.range(MAX_INLINE_KEYS + 5).selectExpr("concat('T', id) AS token").union(
+        spark.createDataFrame([("X",)], "token string"))
+    inlined = filters.keep_swaps(golden, ["X"], ["bsc", "eth"]).collect()
+    joined = filters.keep_swaps(golden, many, ["bsc", "eth"])
+    assert "Join" in joined._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, inlined), key=repr)
