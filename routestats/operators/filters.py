@@ -82,7 +82,8 @@ def exclude_tokens(swaps: DataFrame, tokens: TokenList) -> DataFrame:
     listed = broadcast_if_bounded(table.where(F.col("token").isNotNull()).distinct())
     kept = swaps.where(F.col("inputToken").isNotNull() & F.col("outputToken").isNotNull())
     kept = kept.join(listed.withColumnRenamed("token", "inputToken"), "inputToken", "left_anti")
-    return kept.join(listed.withColumnRenamed("token", "outputToken"), "outputToken", "left_anti")
+    kept = kept.join(listed.withColumnRenamed("token", "outputToken"), "outputToken", "left_anti")
+    return kept.select(*swaps.columns)
 
 
 def enabled_chains(chain_config: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def keep_chains(swaps: DataFrame, chains: DataFrame | Iterable[str] | None, colu
         ids = chains.select(F.col(chains.columns[0]).alias(column))
         values = bounded_values(ids, column)
         if values is None:
-            return swaps.join(broadcast_if_bounded(ids.distinct()), column, "left_semi")
+            return swaps.join(broadcast_if_bounded(ids.distinct()), column, "left_semi").select(*swaps.columns)
     else:
         values = sorted(set(chains))
     return swaps.where(F.col(column).isin(values))
