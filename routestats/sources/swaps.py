@@ -4,10 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.functions.timefmt import parse_bound
+from routestats.schemas import SWAP_STORED
+from routestats.sources.tables import read_swap_records
+
+
+def read_chain_folders(spark: SparkSession, root: str, chains: Sequence[str], begin: str | None = None,
+                       end: str | None = None) -> DataFrame:
+    """Records under ``<root>/chain=<c>/date=<d>/hour=<h>/`` for the given chains, optionally whole days.
+
+    Only the chosen chains' folders are listed (with ``basePath`` so the folder
+    values still become columns), which matters when the root holds millions
+    of files; the day range then prunes date folders. Chains without a folder
+    give no rows instead of failing the read.
+    """
+    frames = []
+    for chain in sorted(set(chains)):
+        try:
+            frame = spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/chain={chain}")
+        except AnalysisException:
+            continue  # no folder for this chain: it simply has no records
+        frames.append(read_swap_records(spark, root, frame=frame))
+    if not frames:
+        return spark.createDataFrame([], SWAP_STORED)
+    records = frames[0]
+    for frame in frames[1:]:
+        records = records.unionByName(frame)
+    if begin is not None or end is not None:
+        records = scan_date_range(records, begin or end, end or begin)
+    return records
 
 
 def scan_partitioned(swaps: DataFrame, chain: str) -> DataFrame:

@@ -73,15 +73,17 @@ def spread_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_swap_records(spark: SparkSession, path: str, keep_source_file: bool = True) -> DataFrame:
+def read_swap_records(spark: SparkSession, path: str, keep_source_file: bool = True,
+                      frame: DataFrame | None = None) -> DataFrame:
     """Swap records from Parquet with their chain, date and hour.
 
     ``path`` is either a table that carries ``chain``/``date``/``hour`` as
     columns or a root laid out as ``chain=<c>/date=<d>/hour=<h>/`` folders, whose
     values become columns by partition discovery (so filters on them prune
-    folders). ``source_file`` is the file a row came from.
+    folders). ``source_file`` is the file a row came from. ``frame`` is an
+    already opened read of ``path`` (for instance of selected folders only).
     """
-    df = spark.read.parquet(path)
+    df = frame if frame is not None else spark.read.parquet(path)
     missing = [c for c in SWAP_COLUMNS if c not in df.columns]
     for name in missing:
         df = df.withColumn(name, F.lit(None).cast(SWAP_RECORD[name].dataType))

@@ -68,3 +68,15 @@ def test_grains_are_consistent_for_any_legs(spark, rows):
         assert p.usage_count == totals[key].usage_count
         assert p.unique_orders <= totals[key].unique_orders
     assert len(daily) == len({(c, d, n) for c, d, _, _, n, _ in rows})
+
+
+def test_reading_selected_chain_folders(spark, tmp_path, golden_rows):
+    from routestats.sources.swaps import read_chain_folders
+
+    path = str(tmp_path / "swaps")
+    swaps_frame(spark, golden_rows).drop("source_file").write.partitionBy("chain", "date", "hour").parquet(path)
+    bsc = read_chain_folders(spark, path, ["bsc", "sol"], "2024-01-02 00:00:00", "2024-01-02 00:00:00")
+    assert {(r.chain, r.date) for r in bsc.collect()} == {("bsc", dt.date(2024, 1, 2))}
+    assert bsc.count() == 2
+    assert read_chain_folders(spark, path, ["sol"]).count() == 0
+    assert read_chain_folders(spark, path, ["bsc", "eth"]).count() == len(golden_rows)
