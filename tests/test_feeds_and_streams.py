@@ -115,3 +115,23 @@ def test_streamed_daily_rollup_of_the_feed_equals_batch(spark, sf0001):
     batch = rollups.usage_daily(routes.route_legs(kept))
     streamed = streams.stream_usage_daily_lines(spark, sf0001)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_streamed_listing_and_late_lines_equal_batch(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from routestats.sources.tables import SourceTables
+
+    t = SourceTables(spark, sf0001)
+    files = t.swap_files()
+    expected = {(r.chain, r.date): (r.n, r.last) for r in files.groupBy("chain", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.max("modified_at").cast("timestamp").alias("last")).collect()}
+    got = {(r.chain, r.date): (r.files, r.last_modified) for r in streams.stream_touched_days(spark, sf0001).collect()}
+    assert got == expected
+    parsed = L.parse_lines(t.swap_lines()).where("accepted")
+    due = F.timestamp_seconds(F.unix_timestamp(F.col("date").cast("timestamp")) + (F.col("hour") + 25) * 3600)
+    expected = {(r.chain, r.date): (r.lines, r.late) for r in parsed.groupBy("chain", "date").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("received_at") > due).alias("late")).collect()}
+    got = {(r.chain, r.date): (r.lines, r.late) for r in streams.stream_late_lines(spark, sf0001).collect()}
+    assert got == expected
+    assert sum(late for _, late in got.values()) > 0
