@@ -153,3 +153,21 @@ def test_validation_shapes_and_named_entries_match_a_plain_walk(spark, data_dir)
         assert got == bruteforce.shapes(kept_records), folder
         got = {(r.chain_id, r.date): (r.entries, r.named_legs, r.dropped) for r in swaps.filter_named_legs(spark, folder).collect()}
         assert got == bruteforce.named_entries(kept_records), folder
+
+
+def test_approximate_distinct_orders_stay_close_to_exact(spark, sf001):
+    for approx_job, exact_job, keys in [
+        (swaps.approx_unique_orders_daily, swaps.usage_daily, ["chain_id", "date", "dex_name"]),
+        (swaps.approx_unique_orders_period, swaps.usage_period, ["chain_id", "dex_name"]),
+    ]:
+        exact = {tuple(r[k] for k in keys): (r.usage_count, r.total_weight, r.unique_orders)
+                 for r in exact_job(spark, sf001).collect()}
+        approx = {tuple(r[k] for k in keys): (r.usage_count, r.total_weight, r.approx_orders)
+                  for r in approx_job(spark, sf001).collect()}
+        assert approx.keys() == exact.keys()
+        close = 0
+        for key, (n, w, estimate) in approx.items():
+            assert (n, w) == exact[key][:2] and estimate >= 0
+            truth = exact[key][2]
+            close += abs(estimate - truth) <= (2 if truth < 40 else 0.05 * truth)
+        assert close >= 0.95 * len(approx)
