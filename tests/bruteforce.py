@@ -270,3 +270,34 @@ def named_entries(records):
         g[0] += len(es)
         g[1] += sum(1 for e in es if e.get("dex") is not None)
     return {k: (a, b, a - b) for k, (a, b) in out.items()}
+
+
+def period_delta(leg_rows):
+    """(chain, name) -> (legs, weight, distinct orders, first date)."""
+    groups = {}
+    for chain, date, _hour, order, name, w in leg_rows:
+        g = groups.setdefault((chain, name), [0, 0, set(), date])
+        g[0] += 1
+        g[1] += w or 0
+        if order is not None:
+            g[2].add(order)
+        g[3] = min(g[3], date)
+    return {k: (g[0], g[1], len(g[2]), g[3]) for k, g in groups.items()}
+
+
+def merged_totals(stored, delta):
+    """Additive upsert of a period delta into stored totals, shares recomputed per chain."""
+    out = {}
+    for key, (n, w, u, first) in stored.items():
+        out[key] = [n, w, u, first]
+    for key, (n, w, u, first) in delta.items():
+        if key in out:
+            out[key][0] += n
+            out[key][1] += w
+            out[key][2] += u
+        else:
+            out[key] = [n, w, u, first]
+    chain_totals = {}
+    for (chain, _), v in out.items():
+        chain_totals[chain] = chain_totals.get(chain, 0) + v[0]
+    return {k: (v[0], v[1], v[2], share(v[0], chain_totals[k[0]]), v[3]) for k, v in out.items()}

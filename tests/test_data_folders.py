@@ -171,3 +171,43 @@ def test_approximate_distinct_orders_stay_close_to_exact(spark, sf001):
             truth = exact[key][2]
             close += abs(estimate - truth) <= (2 if truth < 40 else 0.05 * truth)
         assert close >= 0.95 * len(approx)
+
+
+def test_merged_totals_match_a_plain_upsert(spark, sf001):
+    from routestats.jobs import outputs
+
+    records, excluded, enabled = _records(sf001)
+    con = duckdb.connect()
+    stored = {(r[0], r[1]): (r[2], r[3], r[4], r[5]) for r in con.execute(
+        f"SELECT chain_id, dex_name, usage_count, total_weight, unique_orders, first_seen "
+        f"FROM read_parquet('{sf001}/dex_usage_total.parquet')").fetchall()}
+    expected = bruteforce.merged_totals(stored, bruteforce.period_delta(bruteforce.legs(records, excluded, enabled)))
+    got = {(r.chain_id, r.dex_name): (r.usage_count, r.total_weight, r.unique_orders, r.percentage, r.first_seen)
+           for r in outputs.merge_totals(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_name_mapping_and_variants_match_a_plain_walk(spark, sf001):
+    import unicodedata
+
+    records, excluded, enabled = _records(sf001)
+    kept_records = bruteforce.kept(records, excluded, enabled)
+    raw = {bruteforce.as_text(e["dex"]) for r in kept_records for e in bruteforce.entries(bruteforce.parse(r["request"]))
+           if e.get("dex") is not None}
+    got = {r.raw_dex: r.dex_name for r in swaps.clean_dex_name(spark, sf001).collect()}
+    assert got == {name: name.replace('"', "") for name in raw}
+    legs = bruteforce.legs(records, excluded, enabled)
+    by_chain = {}
+    for chain, _d, _h, _o, name, _w in legs:
+        by_chain.setdefault(chain, {}).setdefault(name, 0)
+        by_chain[chain][name] += 1
+    expected = set()
+    for chain, names in by_chain.items():
+        folded = {}
+        for name in names:
+            folded.setdefault(unicodedata.normalize("NFKC", name).lower().strip(), []).append(name)
+        for key, group in folded.items():
+            if len(group) >= 2:
+                expected |= {(chain, key, name, names[name]) for name in group}
+    got = {(r.chain_id, r.folded, r.dex_name, r.legs) for r in swaps.dex_name_variants(spark, sf001).collect()}
+    assert got == expected and got
