@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from routestats.jobs.swaps import legs_of
 from routestats.operators import rollups
+from routestats.operators.frames import union_all
 from routestats.plans import report
 from routestats.schemas import TOTAL, conform
 from routestats.session import new_work_dir
@@ -56,7 +57,4 @@ def report_dataset(spark: SparkSession, root: str, chain: str = "bsc", date: str
         spark.read.text(f"{out}/{name}").select(F.lit(name).alias("dataset"), F.col("value").alias("record"))
         for name in datasets
     ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return union_all(parts)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 from routestats.functions import json_route as J
 from routestats.functions.timefmt import hour_start, parse_block_time, seconds_between
 from routestats.operators.filters import TokenList, _token_values, keep_flagged
+from routestats.operators.frames import union_all
 from routestats.operators.routes import leg_count
 from routestats.operators.sizing import broadcast_if_bounded
 from routestats.schemas import STORED_TABLES
@@ -52,10 +53,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
             F.explode(F.array(*[F.struct(F.lit(f"null:{c}").alias("check"), F.col(c).alias("violations")) for c in cols])).alias("v")
         ).select(F.lit(name).alias("table_name"), "v.check", "v.violations")
         parts.append(stacked)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def assert_publishable(violations: DataFrame) -> None:

@@ -17,6 +17,7 @@ from routestats.config import DEFAULT_TOP_K
 from routestats.functions.share import unrounded_share
 from routestats.functions.timefmt import day_label, hour_label
 from routestats.operators.filters import bounded_values
+from routestats.operators.frames import union_all
 from routestats.operators.sizing import broadcast_if_bounded, with_ordinal
 
 
@@ -177,7 +178,4 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, from one union."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.operators import views
+from routestats.operators.frames import union_all
 from routestats.schemas import STORED_TABLES
 
 
@@ -116,10 +117,7 @@ def read_json_records(spark: SparkSession, path: str, names: list[str]) -> DataF
         spark.read.text(f"{path.rstrip('/')}/{name}").select(F.lit(name).alias("table_name"), F.col("value").alias("record"))
         for name in names
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 ROLLUP_TABLES = [n for n in STORED_TABLES if n != "etl_run_log"]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routestats.operators import rollups
+from routestats.operators.frames import union_all
 from routestats.schemas import RUN_LOG, STORED_TABLES, TOTAL, conform
 
 
@@ -79,10 +80,7 @@ class Warehouse:
             self.read(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
             for name in STORED_TABLES
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return union_all(parts)
 
     def import_table(self, name: str, rows: DataFrame) -> None:
         """Load rows exported elsewhere (any column order) as the whole content of ``name``."""

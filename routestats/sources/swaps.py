@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.functions.timefmt import parse_bound
+from routestats.operators.frames import union_all
 from routestats.schemas import SWAP_STORED
 from routestats.sources.tables import read_swap_records
 
@@ -31,9 +32,7 @@ def read_chain_folders(spark: SparkSession, root: str, chains: Sequence[str], be
         frames.append(read_swap_records(spark, root, frame=frame))
     if not frames:
         return spark.createDataFrame([], SWAP_STORED)
-    records = frames[0]
-    for frame in frames[1:]:
-        records = records.unionByName(frame)
+    records = union_all(frames)
     if begin is not None or end is not None:
         records = scan_date_range(records, begin or end, end or begin)
     return records
@@ -70,7 +69,4 @@ def union_sources(sources: Sequence[DataFrame], label: str | None = None, labels
         if len(labels) != len(parts):
             raise ValueError("one label per source is required")
         parts = [df.withColumn(label or "source", F.lit(name)) for df, name in zip(parts, labels)]
-    out = parts[0]
-    for df in parts[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out
+    return union_all(parts, allow_missing=True)
