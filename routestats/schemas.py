@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DateType,
@@ -137,8 +139,6 @@ STORED_TABLES = {
 STORED_TABLE_NAMES = tuple(STORED_TABLES)
 
 
-def conform(df, schema: StructType):
+def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast ``df``'s columns to ``schema`` by name, in schema order."""
-    from pyspark.sql import functions as F
-
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
