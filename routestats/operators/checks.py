@@ -106,6 +106,35 @@ def validate_swaps(swaps: DataFrame, tokens: TokenList) -> DataFrame:
     )
 
 
+def validate_parsed(swaps: DataFrame, docs: DataFrame, tokens: TokenList) -> DataFrame:
+    """The ``validate_swaps`` counts for ``swaps`` whose kept records are already parsed in ``docs``.
+
+    ``docs`` holds the parsed payloads (see ``routes.parsed``) of exactly the
+    records of ``swaps`` with a payload and allowed tokens, so the payloads are
+    not parsed a second time: NULL and excluded records are counted from plain
+    columns, the rest from the parsed documents.
+    """
+    plain = _classify(swaps, tokens).groupBy("chain", "date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("request").isNull()).alias("null_request"),
+        F.count_if(F.col("request").isNotNull() & F.col("_excluded")).alias("excluded"),
+    )
+    per_doc = docs.select(
+        F.col("chain_id").alias("chain"), "date", F.col("doc").isNull().alias("bad"),
+        F.when(F.col("doc").isNotNull(), leg_count(F.col("doc"))).alias("legs"),
+    )
+    parsed_counts = per_doc.groupBy("chain", "date").agg(
+        F.count_if("bad").alias("malformed"),
+        F.count_if(F.col("legs") == 0).alias("no_legs"),
+        F.coalesce(F.sum("legs"), F.lit(0)).cast("long").alias("legs"),
+    )
+    joined = plain.join(parsed_counts, ["chain", "date"], "left")
+    return joined.select(
+        "chain", "date", "rows", "null_request", "excluded",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("malformed", "no_legs", "legs")],
+    )
+
+
 def malformed_payloads(swaps: DataFrame) -> DataFrame:
     """Records whose payload is present but not exactly one well-formed JSON document."""
     text = F.col("request")

@@ -93,8 +93,12 @@ def explode_sub_routers(kept: DataFrame) -> DataFrame:
 
 def dex_entries(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """One row per object element of every sub-router's ``dexes`` array, as VARIANT ``entry``."""
+    return entries_of_docs(parsed(kept, extra, strict), extra)
+
+
+def entries_of_docs(docs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """DEX entries (object elements) of already parsed records (see ``parsed``)."""
     names = _key_names(extra)
-    docs = parsed(kept, extra, strict)
     plans = docs.select(*names, F.explode(J.route_plans(F.col("doc"))).alias("plan"))
     routers = plans.select(*names, F.explode(J.sub_routers(F.col("plan"))).alias("router"))
     entries = routers.select(*names, F.explode(J.dex_entries(F.col("router"))).alias("entry"))
@@ -103,7 +107,10 @@ def dex_entries(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False
 
 def raw_legs(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
     """Named entries with their raw ``dex`` and ``weight`` text, before cleaning."""
-    entries = dex_entries(kept, extra, strict)
+    return _named(dex_entries(kept, extra, strict), extra)
+
+
+def _named(entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return entries.select(
         *_key_names(extra),
         J.raw_dex(F.col("entry")).alias("raw_dex"),
@@ -119,7 +126,16 @@ def route_legs(kept: DataFrame, extra: Sequence[str] = (), strict: bool = False)
     malformed payloads give no legs and junk weights are NULL; ``strict`` makes
     either fail the query.
     """
-    return raw_legs(kept, extra, strict).select(
+    return _cleaned(raw_legs(kept, extra, strict), extra, strict)
+
+
+def legs_of_docs(docs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Legs of already parsed records, so one parse can serve legs and record checks."""
+    return _cleaned(_named(entries_of_docs(docs, extra), extra), extra)
+
+
+def _cleaned(raw: DataFrame, extra: Sequence[str] = (), strict: bool = False) -> DataFrame:
+    return raw.select(
         *SWAP_KEYS,
         J.clean_dex_name(F.col("raw_dex")).alias("dex_name"),
         J.weight_to_int(F.col("weight_text"), strict).alias("weight"),

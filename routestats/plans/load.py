@@ -45,8 +45,9 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
                  begin: dt.date, end: dt.date, clock: dt.datetime | None) -> list:
     """Replace the chain-days of ``chains`` in ``begin..end``; return rows written per chain-day.
 
-    Legs are cached between the two rollups, and the rollups (rollup-sized)
-    between the count of rows they hold and their writes. A daily row exists
+    Payloads are parsed once and cached for both the legs and the record
+    checks; legs are cached between the two rollups, and the rollups
+    (rollup-sized) between the count of rows they hold and their writes. A daily row exists
     exactly when its DEX has an hourly row that day, so both counts come from
     the hourly rollup.
     """
@@ -54,8 +55,9 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
     day_swaps = filters.keep_chains(day_swaps, list(chains))
     touched = chain_day_keys(day_swaps.select(F.col("chain").alias("chain_id"), "date"))
     kept = filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens)
-    legs = routes.route_legs(kept).persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [legs]
+    docs = routes.parsed(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    legs = routes.legs_of_docs(docs).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [docs, legs]
     try:
         hourly = conform(stamp(rollups.usage_hourly(legs), "created_at", clock), HOURLY).persist()
         daily = conform(stamp(rollups.usage_daily(legs), "created_at", clock), DAILY).persist()
@@ -64,11 +66,11 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
         present = [(r.chain_id, r.date) for r in written]
         wh.replace_chain_days("dex_usage_hourly", hourly, touched, present)
         wh.replace_chain_days("dex_usage_daily", daily, touched, present)
+        if inputs.record_checks:
+            wh.append_checks(checks.validate_parsed(day_swaps, docs, inputs.excluded_tokens), clock)
     finally:
         for df in cached:
             df.unpersist()
-    if inputs.record_checks:
-        wh.append_checks(checks.validate_swaps(day_swaps, inputs.excluded_tokens), clock)
     return written
 
 

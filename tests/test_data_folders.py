@@ -211,3 +211,15 @@ def test_name_mapping_and_variants_match_a_plain_walk(spark, sf001):
                 expected |= {(chain, key, name, names[name]) for name in group}
     got = {(r.chain_id, r.folded, r.dex_name, r.legs) for r in swaps.dex_name_variants(spark, sf001).collect()}
     assert got == expected and got
+
+
+def test_record_checks_from_parsed_payloads_equal_the_full_check(spark, sf001):
+    from routestats.operators import checks, filters
+
+    t = SourceTables(spark, sf001)
+    enabled = filters.enabled_chains(t.chain_config())
+    day = filters.keep_chains(t.swaps(), enabled)
+    docs = routes.parsed(filters.exclude_tokens(filters.has_request(day), t.excluded_tokens()))
+    shared = checks.validate_parsed(day, docs, t.excluded_tokens())
+    full = checks.validate_swaps(day, t.excluded_tokens())
+    assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, full.collect()))

@@ -46,6 +46,8 @@ def test_daily_run_reads_one_day_and_logs_each_chain(spark, loaded):
     assert dates == {dt.date(2024, 1, 1)}
     totals = {(r.chain_id, r.dex_name): (r.usage_count, r.first_seen) for r in wh.read("dex_usage_total").collect()}
     assert totals[("bsc", "Uni")] == (3, dt.date(2024, 1, 1))
+    checks = {r.chain: (r.rows, r.null_request, r.excluded, r.malformed, r.no_legs, r.legs) for r in wh.read_checks().collect()}
+    assert checks == {"bsc": (6, 1, 2, 0, 0, 6), "eth": (1, 0, 0, 0, 0, 1)}
 
 
 def test_rerun_and_backfill_leave_the_same_tables(spark, tmp_path, loaded):
