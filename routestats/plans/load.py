@@ -45,9 +45,9 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
                  begin: dt.date, end: dt.date, clock: dt.datetime | None) -> list:
     """Replace the chain-days of ``chains`` in ``begin..end``; return rows written per chain-day.
 
-    Payloads are parsed once and cached for both the legs and the record
-    checks; legs are cached between the two rollups, and the rollups
-    (rollup-sized) between the count of rows they hold and their writes. A daily row exists
+    Payloads are parsed once (cached for both the legs and the record checks);
+    legs are cached between the two rollups, and the rollups (rollup-sized)
+    between the count of rows they hold and their writes. A daily row exists
     exactly when its DEX has an hourly row that day, so both counts come from
     the hourly rollup.
     """
@@ -55,7 +55,9 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
     day_swaps = filters.keep_chains(day_swaps, list(chains))
     touched = chain_day_keys(day_swaps.select(F.col("chain").alias("chain_id"), "date"))
     kept = filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens)
-    docs = routes.parsed(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = routes.parsed(kept)
+    if inputs.record_checks:
+        docs = docs.persist(StorageLevel.MEMORY_AND_DISK)
     legs = routes.legs_of_docs(docs).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [docs, legs]
     try:
