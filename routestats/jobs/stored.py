@@ -22,6 +22,7 @@ class EmptyRollups(RuntimeError):
 
 
 def slice_daily(spark: SparkSession, root: str, chain: str = "eth", date: str | None = "2026-01-20") -> DataFrame:
+    """Stored daily rows of one chain for one date (all dates when ``date`` is None)."""
     return views.slice_rollup(SourceTables(spark, root).daily(), chain, date)
 
 
@@ -29,6 +30,7 @@ SLICE_DAILY_SQL = "SELECT * FROM dex_usage_daily WHERE chain_id = 'eth' AND date
 
 
 def slice_hourly(spark: SparkSession, root: str, chain: str = "sol", date: str | None = "2026-02-01") -> DataFrame:
+    """Stored hourly rows of one chain for one date (all dates when ``date`` is None)."""
     return views.slice_rollup(SourceTables(spark, root).hourly(), chain, date)
 
 
@@ -36,6 +38,7 @@ SLICE_HOURLY_SQL = "SELECT * FROM dex_usage_hourly WHERE chain_id = 'sol' AND da
 
 
 def slice_total(spark: SparkSession, root: str, chain: str = "base") -> DataFrame:
+    """Stored all-time rows of one chain."""
     return views.slice_rollup(SourceTables(spark, root).total(), chain)
 
 
@@ -43,6 +46,7 @@ SLICE_TOTAL_SQL = "SELECT * FROM dex_usage_total WHERE chain_id = 'base'"
 
 
 def summary_all_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain, the all-time cards: legs, summed distinct-order counts, DEX rows."""
     return views.summary_all_time(SourceTables(spark, root).total())
 
 
@@ -54,6 +58,7 @@ FROM dex_usage_total GROUP BY chain_id
 
 
 def summary_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and date, the day's cards: legs, summed distinct-order counts, DEXes seen."""
     return views.summary_by_day(SourceTables(spark, root).daily())
 
 
@@ -65,6 +70,7 @@ FROM dex_usage_daily GROUP BY chain_id, date
 
 
 def series_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled date-by-DEX usage per chain for stacked daily charts."""
     return views.series_daily(SourceTables(spark, root).daily())
 
 
@@ -79,6 +85,7 @@ LEFT JOIN vals v ON v.chain_id = d.chain_id AND v.date = d.date AND v.dex_name =
 
 
 def series_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-filled hour-by-DEX usage per chain, keyed by an hour label."""
     return views.series_hourly(SourceTables(spark, root).hourly())
 
 
@@ -94,6 +101,7 @@ LEFT JOIN vals v ON v.chain_id = b.chain_id AND v.date = b.date AND v.hour = b.h
 
 
 def series_daily_share(spark: SparkSession, root: str) -> DataFrame:
+    """The daily series with each cell's unrounded share of its chain-day."""
     return views.series_daily_share(SourceTables(spark, root).daily())
 
 
@@ -107,6 +115,7 @@ FROM s
 
 
 def usage_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """All-time usage and unrounded share of each DEX within its chain."""
     return views.usage_distribution(SourceTables(spark, root).total())
 
 
@@ -119,6 +128,7 @@ FROM dex_usage_total
 
 
 def top_dexes(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """The ``k`` most used DEXes of each chain over all time, ties by name."""
     return views.top_dexes(SourceTables(spark, root).total(), k)
 
 
@@ -130,6 +140,7 @@ SELECT chain_id, CAST(rank AS INTEGER) AS rank, dex_name, usage_count, total_wei
 
 
 def available_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Sorted distinct dates of the stored daily table."""
     return views.available_dates(SourceTables(spark, root).daily())
 
 
@@ -137,6 +148,7 @@ AVAILABLE_DATES_SQL = "SELECT DISTINCT date FROM dex_usage_daily ORDER BY date"
 
 
 def distinct_dexes(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain, the stored DEX names numbered by first appearance."""
     return views.distinct_dexes(SourceTables(spark, root).daily())
 
 
@@ -167,6 +179,7 @@ GROUP BY chain_id, date, dex_name
 
 
 def time_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Day and hour chart labels for each stored hourly bucket."""
     return views.time_labels(SourceTables(spark, root).hourly())
 
 
@@ -178,6 +191,7 @@ FROM dex_usage_hourly
 
 
 def ordered_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily rollup numbered in presentation order."""
     return views.ordered_rollups(SourceTables(spark, root).daily())
 
 
@@ -189,6 +203,7 @@ FROM dex_usage_daily
 
 
 def recent_daily(spark: SparkSession, root: str, chain: str = "bsc", n: int = 10) -> DataFrame:
+    """The ``n`` newest stored daily rows of one chain, numbered."""
     return views.recent_daily(SourceTables(spark, root).daily(), chain, n)
 
 
@@ -201,6 +216,7 @@ ORDER BY date DESC, usage_count DESC, dex_name LIMIT 10
 
 
 def last_run(spark: SparkSession, root: str) -> DataFrame:
+    """The newest row of the run log."""
     return runlog.last_run(SourceTables(spark, root).run_log())
 
 
@@ -211,6 +227,7 @@ FROM etl_run_log ORDER BY run_id DESC LIMIT 1
 
 
 def distinct_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains present in the stored daily table."""
     return views.distinct_chains(SourceTables(spark, root).daily())
 
 
@@ -218,6 +235,7 @@ DISTINCT_CHAINS_SQL = "SELECT DISTINCT chain_id FROM dex_usage_daily"
 
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest date, latest date and number of days in the stored daily table."""
     return views.date_coverage(SourceTables(spark, root).daily())
 
 
@@ -225,6 +243,7 @@ DATE_COVERAGE_SQL = "SELECT MIN(date) AS earliest, MAX(date) AS latest, COUNT(DI
 
 
 def chain_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain: stored daily rows, days and DEXes."""
     return views.chain_coverage(SourceTables(spark, root).daily())
 
 
@@ -239,6 +258,7 @@ def _stored(t: SourceTables) -> dict[str, DataFrame]:
 
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each stored table."""
     return views.table_row_counts(_stored(SourceTables(spark, root)))
 
 
@@ -251,6 +271,7 @@ UNION ALL SELECT 'etl_run_log', COUNT(*) FROM etl_run_log
 
 
 def refresh_total_share(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored all-time share recomputed against its chain's current total."""
     totals = rollups.refresh_shares(SourceTables(spark, root).total())
     return totals.select("chain_id", "dex_name", "usage_count", "percentage")
 
@@ -263,6 +284,7 @@ FROM dex_usage_total WINDOW w AS (PARTITION BY chain_id)
 
 
 def round_percentage(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily shares recomputed exactly from counts, next to the stored values."""
     daily = SourceTables(spark, root).daily()
     with_total = daily.withColumn("day_total", F.sum("usage_count").over(Window.partitionBy("chain_id", "date")))
     return with_total.select(
@@ -280,6 +302,7 @@ FROM dex_usage_daily WINDOW w AS (PARTITION BY chain_id, date)
 
 
 def usage_cumulative(spark: SparkSession, root: str) -> DataFrame:
+    """All-time totals rebuilt from the stored daily table, with first day seen and share."""
     return rollups.cumulative_from_daily(SourceTables(spark, root).daily()).select(
         "chain_id", "dex_name", "usage_count", "total_weight", "unique_orders", "percentage", "first_seen"
     )
@@ -299,10 +322,12 @@ FROM t WINDOW w AS (PARTITION BY chain_id)
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored table and check: repeated keys and NULLs in required columns."""
     return checks.constraint_violations(_stored(SourceTables(spark, root)))
 
 
 def failed_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Chain-days whose latest logged run did not succeed."""
     return runlog.failed_runs(SourceTables(spark, root).run_log())
 
 
@@ -314,6 +339,7 @@ WHERE rn = 1 AND status <> 'success'
 
 
 def run_history_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and status: runs, finished runs, their duration and latest run date."""
     return runlog.run_history_summary(SourceTables(spark, root).run_log())
 
 
@@ -326,6 +352,7 @@ FROM etl_run_log GROUP BY chain_id, status
 
 
 def missing_days(spark: SparkSession, root: str) -> DataFrame:
+    """Days inside each chain's stored range without daily rows."""
     return checks.missing_days(SourceTables(spark, root).daily())
 
 

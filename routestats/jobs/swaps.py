@@ -25,6 +25,7 @@ def kept_swaps(t: SourceTables) -> DataFrame:
 
 
 def legs_of(t: SourceTables, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Legs of the kept records of a data folder (``extra`` record columns carried along)."""
     return routes.route_legs(kept_swaps(t), extra)
 
 
@@ -44,6 +45,7 @@ def explode_sub_routers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain, date, hour and DEX: legs, summed weight and exact distinct orders."""
     return rollups.usage_hourly(legs_of(SourceTables(spark, root)))
 
 
@@ -53,10 +55,12 @@ def usage_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def usage_period(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and DEX over the whole span: legs, weight, exact distinct orders and share of the chain."""
     return rollups.usage_period(legs_of(SourceTables(spark, root)))
 
 
 def share_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Each DEX's share of its chain-day's legs, with the day's total."""
     return rollups.share_daily(legs_of(SourceTables(spark, root)))
 
 
@@ -71,18 +75,22 @@ def chain_day_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def share_period(spark: SparkSession, root: str) -> DataFrame:
+    """Each DEX's share of its chain's legs over the whole span, with the chain's total."""
     return rollups.share_period(legs_of(SourceTables(spark, root)))
 
 
 def unique_orders_overcount(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and DEX: summed daily distinct orders against the exact span count."""
     return rollups.unique_orders_overcount(legs_of(SourceTables(spark, root)))
 
 
 def approx_unique_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup with a sketch estimate of distinct orders, for very long spans."""
     return rollups.approx_orders(legs_of(SourceTables(spark, root)), rollups.DAILY_KEYS)
 
 
 def approx_unique_orders_period(spark: SparkSession, root: str) -> DataFrame:
+    """The period rollup with a sketch estimate of distinct orders."""
     return rollups.approx_orders(legs_of(SourceTables(spark, root)), rollups.PERIOD_KEYS)
 
 
@@ -96,6 +104,7 @@ def records_processed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def densify_series(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly rollup zero-filled: each chain-day's hours crossed with that day's DEX names."""
     return views.densify_hourly(rollups.usage_hourly(legs_of(SourceTables(spark, root))))
 
 
@@ -112,22 +121,27 @@ def fold_daily_merges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def json_path(spark: SparkSession, root: str) -> DataFrame:
+    """Per kept record, how many plans its route path holds (NULL when absent or not a collection)."""
     return routes.json_path_counts(kept_swaps(SourceTables(spark, root)))
 
 
 def leg_weight(spark: SparkSession, root: str) -> DataFrame:
+    """Each leg's raw weight text next to the whole number the rollups use."""
     return routes.leg_weights(kept_swaps(SourceTables(spark, root)))
 
 
 def clean_dex_name(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw DEX value of the legs next to its cleaned grouping name."""
     return routes.dex_name_mapping(kept_swaps(SourceTables(spark, root)))
 
 
 def filter_named_legs(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and date: DEX entries, those naming a leg, and those dropped."""
     return routes.named_leg_counts(kept_swaps(SourceTables(spark, root)))
 
 
 def route_shape_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Swaps per chain by number of plans and number of legs."""
     return routes.route_shapes(kept_swaps(SourceTables(spark, root)))
 
 
@@ -139,6 +153,7 @@ def usage_block_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dex_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """DEX names that differ only by case, surrounding spaces or Unicode form, per chain."""
     return checks.dex_name_variants(legs_of(SourceTables(spark, root)))
 
 
@@ -154,15 +169,18 @@ def scan_date_range(spark: SparkSession, root: str, begin: str = "2026-02-10 00:
 
 
 def filter_has_request(spark: SparkSession, root: str) -> DataFrame:
+    """Records that carry a route payload."""
     return filters.has_request(SourceTables(spark, root).swaps()).drop("source_file")
 
 
 def exclude_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose tokens are present and not on the exclusion list."""
     t = SourceTables(spark, root)
     return filters.exclude_tokens(t.swaps(), t.excluded_tokens()).drop("source_file")
 
 
 def project_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Kept records tagged with their chain, with only the columns the rollups need."""
     return filters.project_chain(kept_swaps(SourceTables(spark, root)))
 
 
@@ -181,6 +199,7 @@ def time_bucket(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_swaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain and date: rows, NULL payloads, excluded, malformed and leg-less records, legs."""
     t = SourceTables(spark, root)
     return checks.validate_swaps(t.swaps(), t.excluded_tokens())
 
@@ -193,19 +212,23 @@ def quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_swap_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Records that occur more than once with identical values, with copies and files."""
     return checks.duplicate_records(SourceTables(spark, root).swaps())
 
 
 def late_block_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose block time lies outside their hour folder, with the lag in seconds."""
     return checks.late_block_rows(SourceTables(spark, root).swaps())
 
 
 def unconfigured_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Chains with data but not enabled, and enabled chains without data."""
     t = SourceTables(spark, root)
     return checks.unconfigured_chains(t.swaps(), t.chain_config())
 
 
 def source_availability(spark: SparkSession, root: str, begin: dt.date = SPAN_BEGIN, end: dt.date = SPAN_END) -> DataFrame:
+    """Per enabled chain and day of the span: whether records exist and in how many files."""
     t = SourceTables(spark, root)
     return checks.source_availability(t.swaps(), filters.enabled_chains(t.chain_config()), begin, end)
 
