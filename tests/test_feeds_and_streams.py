@@ -135,3 +135,25 @@ def test_streamed_listing_and_late_lines_equal_batch(spark, sf0001):
     got = {(r.chain, r.date): (r.lines, r.late) for r in streams.stream_late_lines(spark, sf0001).collect()}
     assert got == expected
     assert sum(late for _, late in got.values()) > 0
+
+
+def test_union_of_no_sources_is_an_error():
+    import pytest
+
+    from routestats.sources.swaps import union_sources
+
+    with pytest.raises(ValueError):
+        union_sources([])
+
+
+def test_report_read_refuses_when_both_rollups_are_empty(spark, tmp_path):
+    import pytest
+
+    from routestats.jobs import stored
+    from routestats.schemas import CHAIN_CONFIG, DAILY, HOURLY
+
+    spark.createDataFrame([], HOURLY).write.parquet(str(tmp_path / "dex_usage_hourly.parquet"))
+    spark.createDataFrame([], DAILY).write.parquet(str(tmp_path / "dex_usage_daily.parquet"))
+    spark.createDataFrame([("bsc", "BNB", True, None)], CHAIN_CONFIG).write.parquet(str(tmp_path / "chain_config.parquet"))
+    with pytest.raises(stored.EmptyRollups):
+        stored.scan_rollups(spark, str(tmp_path))
