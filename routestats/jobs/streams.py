@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.operators import filters, rollups
+from routestats.plans import ingest
 from routestats.schemas import SWAP_FILE, SWAP_LINE, SWAP_STORED
 from routestats.session import new_work_dir
+from routestats.sources.lines import RECORD_COLUMNS
 from routestats.sources.tables import SourceTables
 from routestats.streaming import feeds
 
@@ -45,11 +47,10 @@ def stream_swap_lines_dedup(spark: SparkSession, root: str) -> DataFrame:
     lines = feeds.stream_folder(spark, root, SWAP_LINE, _table_glob("swap_lines"))
     feeds.run_until_caught_up(
         feeds.accepted_line_records(feeds.deduplicated_lines(lines)), f"{work}/records", f"{work}/_checkpoint_records",
-        ["chain", "date"],
+        list(ingest.RECORD_PARTITIONS),
     )
     feeds.run_until_caught_up(feeds.rejected_line_records(lines), f"{work}/quarantine", f"{work}/_checkpoint_quarantine")
-    out = feeds.read_sink(spark, f"{work}/records")
-    return out.select("chain", "date", "hour", "orderId", "inputToken", "outputToken", "request", "BlockTime")
+    return ingest.read_records(spark, f"{work}/records").select(*RECORD_COLUMNS)
 
 
 def stream_touched_days(spark: SparkSession, root: str) -> DataFrame:
