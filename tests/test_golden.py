@@ -155,3 +155,21 @@ def test_long_exclusion_lists_are_joined_not_inlined(spark, golden):
     joined = filters.keep_swaps(golden, many, ["bsc", "eth"])
     assert "Join" in joined._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, inlined), key=repr)
+
+
+def test_report_data_sets_for_a_chain_and_date(golden):
+    from routestats.plans import report
+
+    legs = _legs(golden)
+    hourly, daily = rollups.usage_hourly(legs), rollups.usage_daily(legs)
+    totals = rollups.cumulative_from_daily(daily)
+    sets = report.report_dataset(hourly, daily, totals, "bsc", "2024-01-01")
+    (cards,) = sets["summary"].collect()
+    assert (cards.total_usage, cards.total_orders, cards.dex_count) == (6, 4, 3)
+    assert sets["series_daily"].count() == 3
+    assert sets["series_hourly"].count() == 6
+    assert [r.dex_name for r in sets["top_dexes"].orderBy("rank").collect()] == ["Uni", "Cake", "Curve"]
+    assert {r.date for r in sets["available_dates"].collect()} == {D1, D2}
+    all_time = report.report_dataset(hourly, daily, totals, "bsc")
+    (cards,) = all_time["summary"].collect()
+    assert (cards.total_usage, cards.total_orders, cards.dex_count) == (8, 5, 3)
