@@ -67,14 +67,26 @@ def swap_records_from_folder(spark: SparkSession, folder: str, schema: StructTyp
     return raw.select([F.col(c) for c in ("orderId", "inputToken", "outputToken", "request", "BlockTime", "chain", "date", "hour")])
 
 
-def deduplicated_lines(lines: DataFrame) -> DataFrame:
+# Spread of the first de-duplication step: copies of one line are split over this many tasks.
+DEDUP_SPREAD = 32
+
+
+def deduplicated_lines(lines: DataFrame, spread: int = DEDUP_SPREAD) -> DataFrame:
     """Drop redelivered lines, whenever they arrive.
 
-    The state is keyed by a SHA-256 digest of the line text, so it holds 32 bytes
-    per distinct line rather than the text itself.
+    State is keyed by a SHA-256 digest of the line text (32 bytes per line,
+    not the text). De-duplication runs in two steps so that a line delivered
+    a huge number of times does not pile up in one task: first per (digest,
+    delivery bucket), where a delivery's bucket comes from its ``line_id`` and
+    copies are spread over ``spread`` tasks; then per digest, which sees at
+    most ``spread`` copies of any line. Both steps are exact and replay the
+    same way after a restart.
     """
-    keyed = lines.withColumn("line_key", F.sha2(F.col("line"), 256))
-    return keyed.dropDuplicates(["line_key"]).drop("line_key")
+    keyed = lines.withColumn("line_key", F.sha2(F.col("line"), 256)).withColumn(
+        "_bucket", F.pmod(F.xxhash64(F.col("line_id")), F.lit(spread))
+    )
+    first = keyed.dropDuplicates(["line_key", "_bucket"])
+    return first.dropDuplicates(["line_key"]).drop("line_key", "_bucket")
 
 
 def accepted_line_records(lines: DataFrame) -> DataFrame:

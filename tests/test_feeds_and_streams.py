@@ -157,3 +157,19 @@ def test_report_read_refuses_when_both_rollups_are_empty(spark, tmp_path):
     spark.createDataFrame([("bsc", "BNB", True, None)], CHAIN_CONFIG).write.parquet(str(tmp_path / "chain_config.parquet"))
     with pytest.raises(stored.EmptyRollups):
         stored.scan_rollups(spark, str(tmp_path))
+
+
+def test_a_line_delivered_many_times_is_kept_once(spark, tmp_path):
+    # Feed lines made up for the test: one line redelivered 500 times among single deliveries.
+    hot = _line(chain="bsc", date="2024-01-01", hour=1, orderId="hot")
+    texts = [hot] * 500 + [_line(chain="eth", date="2024-01-02", hour=2, orderId=f"o{i}") for i in range(20)]
+    _lines(spark, texts).repartition(4).write.parquet(str(tmp_path / "in"))
+    stream = feeds.stream_folder(spark, str(tmp_path / "in"), SWAP_LINE, "*.parquet")
+    deduped = feeds.deduplicated_lines(stream)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    query = feeds.run_until_caught_up(feeds.accepted_line_records(deduped), out, ckpt)
+    plan = query.lastProgress["stateOperators"]
+    assert len(plan) == 2
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.orderId for r in rows) == sorted(["hot"] + [f"o{i}" for i in range(20)])
+    assert plan[0]["numRowsTotal"] <= 21 + feeds.DEDUP_SPREAD
