@@ -301,3 +301,38 @@ def merged_totals(stored, delta):
     for (chain, _), v in out.items():
         chain_totals[chain] = chain_totals.get(chain, 0) + v[0]
     return {k: (v[0], v[1], v[2], share(v[0], chain_totals[k[0]]), v[3]) for k, v in out.items()}
+
+
+def block_hour(text):
+    """The block time truncated to the hour, for 'YYYY-MM-DD HH:MM:SS' or 'YYYY-MM-DDTHH:MM:SS[.fff]Z'; else None."""
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text):
+        fmt = "%Y-%m-%d %H:%M:%S"
+    elif re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z", text):
+        text, fmt = text[:19], "%Y-%m-%dT%H:%M:%S"
+    else:
+        return None
+    try:
+        return dt.datetime.strptime(text, fmt).replace(minute=0, second=0)
+    except ValueError:
+        return None
+
+
+def block_hour_rollup(records, excluded, enabled):
+    """(chain, block hour, name) -> (legs, weight, distinct orders)."""
+    groups = {}
+    for r in kept(records, excluded, enabled):
+        hour = block_hour(r["BlockTime"])
+        for e in entries(parse(r["request"])):
+            if e.get("dex") is None:
+                continue
+            g = groups.setdefault((r["chain"], hour, as_text(e["dex"]).replace('"', "")), [0, 0, set()])
+            g[0] += 1
+            g[1] += weight(e.get("weight")) or 0
+            if r["orderId"] is not None:
+                g[2].add(r["orderId"])
+    return {k: (g[0], g[1], len(g[2])) for k, g in groups.items()}

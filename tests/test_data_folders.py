@@ -223,3 +223,10 @@ def test_record_checks_from_parsed_payloads_equal_the_full_check(spark, sf001):
     shared = checks.validate_parsed(day, docs, t.excluded_tokens())
     full = checks.validate_swaps(day, t.excluded_tokens())
     assert sorted(map(tuple, shared.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_block_hour_rollup_matches_a_plain_walk(spark, sf001):
+    records, excluded, enabled = _records(sf001)
+    got = {(r.chain_id, r.block_hour, r.dex_name): (r.usage_count, r.total_weight, r.unique_orders)
+           for r in swaps.usage_block_hourly(spark, sf001).collect()}
+    assert got == bruteforce.block_hour_rollup(records, excluded, enabled)
