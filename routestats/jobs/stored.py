@@ -114,6 +114,21 @@ FROM s
 """
 
 
+def usage_trend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day usage change per chain and DEX on the zero-filled daily series, for trend lines."""
+    return views.usage_trend(SourceTables(spark, root).daily())
+
+
+USAGE_TREND_DAILY_SQL = f"""
+WITH s AS ({SERIES_DAILY_SQL})
+SELECT chain_id, date, dex_name, usage_count,
+       CAST(COALESCE(LAG(usage_count) OVER (PARTITION BY chain_id, dex_name ORDER BY date), 0) AS BIGINT) AS prev_usage,
+       usage_count - CAST(COALESCE(LAG(usage_count) OVER (PARTITION BY chain_id, dex_name ORDER BY date), 0) AS BIGINT)
+         AS change
+FROM s
+"""
+
+
 def usage_distribution(spark: SparkSession, root: str) -> DataFrame:
     """All-time usage and unrounded share of each DEX within its chain."""
     return views.usage_distribution(SourceTables(spark, root).total())

@@ -68,6 +68,19 @@ def series_hourly(hourly: DataFrame) -> DataFrame:
     return dense.select("chain_id", hour_label(F.col("date"), F.col("hour")).alias("label"), "dex_name", "usage_count")
 
 
+def usage_trend(daily: DataFrame) -> DataFrame:
+    """Day-over-day change of each DEX's usage on the zero-filled daily series.
+
+    ``prev_usage`` is the DEX's usage on the chain's previous day with data (0
+    for the chain's first day); each window holds one DEX's days of one chain.
+    """
+    dense = series_daily(daily)
+    w = Window.partitionBy("chain_id", "dex_name").orderBy("date")
+    prev = F.coalesce(F.lag("usage_count").over(w), F.lit(0)).cast("long")
+    out = dense.withColumn("prev_usage", prev)
+    return out.withColumn("change", F.col("usage_count") - F.col("prev_usage"))
+
+
 def series_wide(series: DataFrame, bucket_cols: list[str], names: list[str] | None = None) -> DataFrame:
     """A long zero-filled series as one column per DEX (the layout of a stacked chart's traces).
 
