@@ -80,3 +80,17 @@ def test_reading_selected_chain_folders(spark, tmp_path, golden_rows):
     assert bsc.count() == 2
     assert read_chain_folders(spark, path, ["sol"]).count() == 0
     assert read_chain_folders(spark, path, ["bsc", "eth"]).count() == len(golden_rows)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**12), st.integers(1, 10**12)), min_size=1, max_size=200))
+def test_two_decimal_shares_are_exact_for_any_counts(spark, pairs):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from routestats.functions.share import round_percentage
+
+    pairs = [(min(n, t), t) for n, t in pairs]
+    df = spark.createDataFrame(pairs, "n long, t long")
+    got = [r.p for r in df.select(round_percentage("n", "t").alias("p")).collect()]
+    expected = [(Decimal(100) * n / t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) for n, t in pairs]
+    assert got == expected
