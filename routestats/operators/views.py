@@ -165,6 +165,7 @@ def recent_daily(daily: DataFrame, chain: str, n: int = 10) -> DataFrame:
     order = [F.desc("date"), F.desc("usage_count"), F.asc("dex_name")]
     newest = daily.where(F.col("chain_id") == F.lit(chain)).orderBy(*order).limit(n)
     cols = ["chain_id", "date", "dex_name", "usage_count", "total_weight", "unique_orders", "percentage"]
+    # The limit runs first (a distributed top-n), so this window sees at most n rows.
     numbered = newest.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     return numbered.select("position", *cols)
 
