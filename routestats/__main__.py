@@ -7,7 +7,9 @@ Commands:
 * ``backfill``  load ``--begin`` .. ``--end`` in one pass;
 * ``refresh``   recompute the days touched by files listed after the stored checkpoint;
 * ``arrivals``  recompute the days of swap files that arrived since the last run (file stream);
-* ``report``    check the stored tables and write the dashboard data sets for ``--chain``.
+* ``report``    check the stored tables and write the dashboard data sets for ``--chain``;
+* ``export``    write the stored rollups to ``--out``: the daily table as CSV (``--format csv``) or
+  the three rollups as JSON records (``--format json``).
 
 Inputs come from ``--swaps`` (a swap table or a ``chain=/date=/hour=`` folder
 root) and ``--config`` (a folder holding ``chain_config.parquet`` and
@@ -32,7 +34,7 @@ from routestats.sources.tables import SourceTables, read_swap_records
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="routestats", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["init", "daily", "backfill", "refresh", "arrivals", "report"])
+    p.add_argument("command", choices=["init", "daily", "backfill", "refresh", "arrivals", "report", "export"])
     p.add_argument("--warehouse", required=True, help="folder of the stored tables")
     p.add_argument("--swaps", help="swap records: a table or a chain=/date=/hour= folder root")
     p.add_argument("--config", help="folder with chain_config.parquet and excluded_tokens.parquet")
@@ -40,7 +42,8 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--begin", help="first day of a backfill, YYYY-MM-DD")
     p.add_argument("--end", help="last day of a backfill, YYYY-MM-DD")
     p.add_argument("--chain", help="chain of a report")
-    p.add_argument("--out", help="output folder of a report")
+    p.add_argument("--out", help="output folder of a report or export")
+    p.add_argument("--format", choices=["csv", "json"], default="json", help="export format")
     p.add_argument("--master", help="Spark master (default: from the environment)")
     return p
 
@@ -80,6 +83,13 @@ def main(argv: list[str] | None = None) -> int:
         datasets = report.report_dataset(tables["dex_usage_hourly"], tables["dex_usage_daily"],
                                          tables["dex_usage_total"], args.chain, args.date)
         report.write_report(datasets, args.out)
+    elif args.command == "export":
+        if not args.out:
+            raise SystemExit("--out is required for export")
+        if args.format == "csv":
+            report.export_csv(wh.read("dex_usage_daily"), args.out)
+        else:
+            report.export_json({name: wh.read(name) for name in report.ROLLUP_TABLES}, args.out)
     return 0
 
 
