@@ -109,7 +109,8 @@ class Warehouse:
         data_schema = StructType([f for f in schema.fields if f.name not in ("chain_id", "date")])
         empty = self.spark.createDataFrame([], data_schema)
         for chain_id, date in sorted(emptied):
-            empty.write.mode("overwrite").parquet(f"{self.path(name)}/chain_id={chain_id}/date={date.isoformat()}")
+            folder = f"{self.path(name)}/chain_id={partition_text(chain_id)}/date={date.isoformat()}"
+            empty.write.mode("overwrite").parquet(folder)
 
     def rebuild_totals(self, run_time: Column) -> None:
         """Rebuild all-time totals from the daily table (reads daily, writes totals)."""
@@ -131,6 +132,17 @@ class Warehouse:
         return self.spark.read.parquet(self.path(CHECKS_TABLE))
 
 
+# Characters that partition folder names write as %XX (besides control characters), as Hive-style writers do.
+PARTITION_ESCAPED = set('"#%\'*/:=?\\{[]^')
+
+
+def partition_text(value: str) -> str:
+    """A partition value as it appears in a folder name."""
+    return "".join(
+        f"%{ord(c):02X}" if c in PARTITION_ESCAPED or ord(c) < 0x20 or ord(c) == 0x7F else c for c in str(value)
+    )
+
+
 def chain_day_keys(keys: DataFrame | list) -> list[tuple]:
     """(chain_id, date) pairs of a load, from a DataFrame (collected: one row per chain-day) or a list."""
     if isinstance(keys, DataFrame):

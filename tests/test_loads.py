@@ -162,3 +162,18 @@ def test_refresh_from_arrivals_recomputes_only_new_days(spark, tmp_path, golden_
     assert {r.date for r in out.collect()} == {dt.date(2024, 1, 2)}
     assert incremental.refresh_from_arrivals(spark, wh, inputs, str(root), CLOCK).count() == 0
     assert {r.date for r in wh.read("dex_usage_daily").collect()} == {dt.date(2024, 1, 1), dt.date(2024, 1, 2)}
+
+
+def test_clearing_a_chain_day_whose_name_needs_escaping(spark, tmp_path):
+    # A made-up chain id with characters that folder names escape.
+    from routestats.schemas import DAILY
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.init_tables()
+    day = dt.date(2024, 1, 1)
+    odd = "x/y:z"
+    rows = spark.createDataFrame([(odd, day, "Uni", 1, 1, 1, None, None), ("bsc", day, "Uni", 2, 2, 2, None, None)], DAILY)
+    wh.replace_chain_days("dex_usage_daily", rows, [(odd, day), ("bsc", day)])
+    assert wh.read("dex_usage_daily").count() == 2
+    wh.replace_chain_days("dex_usage_daily", spark.createDataFrame([], DAILY), [(odd, day)], present=[])
+    assert [r.chain_id for r in wh.read("dex_usage_daily").collect()] == ["bsc"]
