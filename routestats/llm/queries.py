@@ -10,11 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.llm.decontamination import benchmark_passages
+from routestats.llm.language_model import score_documents
+from routestats.llm.licences import licence_digests, scan_licences
+from routestats.llm.main_text import extract_main_text
 from routestats.llm.near_duplicates import near_duplicates
 from routestats.llm.packing import pack_documents
 from routestats.llm.repeated_text import remove_repeated_text
+from routestats.llm.token_counts import context_limits, length_histogram
 from routestats.llm.tokens import read_tokenizer
 from routestats.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from routestats.llm.vector_search import top_inner_products
 from routestats.sources.tables import table_path
 
 
@@ -53,3 +58,33 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(_documents(spark, folder), read_tokenizer()).select(
         "row.doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model. A seventh of the documents, by a checksum of the id, is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = score_documents(_documents(spark, folder), ~held_out)
+    return scores.select("row.doc_id", *[c for c in scores.columns if c != "row"]).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(spark.read.parquet(table_path(folder, "pages")).select("page_id", "url", "html"))
+    return texts.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner products for every fiftieth vector."""
+    vectors = spark.read.parquet(table_path(folder, "embeddings")).select("vec_id", "embedding")
+    return top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licences that documents are or contain."""
+    return scan_licences(_documents(spark, folder), licence_digests(spark))
+
+
+def context_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents and tokens fit each context limit."""
+    return context_limits(length_histogram(_documents(spark, folder), read_tokenizer()))

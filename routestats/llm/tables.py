@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,10 +16,11 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def as_rows(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """(row, text): the text, and all other columns in one struct, where no name can clash."""
+def as_rows(docs: DataFrame, text_col: str = "text", **extra: Column) -> DataFrame:
+    """(row, text) and the ``extra`` columns: all columns but the text are in one struct, where no name can clash."""
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).cast("string").alias("none")]
-    return docs.select(F.struct(*rest).alias("row"), F.col(text_col).cast("string").alias("text"))
+    return docs.select(F.struct(*rest).alias("row"), F.col(text_col).cast("string").alias("text"),
+                       *[c.alias(name) for name, c in extra.items()])
 
 
 def as_documents(rows: DataFrame, columns: list[str], text_col: str = "text") -> DataFrame:
