@@ -64,19 +64,27 @@ KNOWN_LICENCES = [
 ]
 
 
-def canonical(text: Column) -> Column:
-    """The form in which equal licences are equal."""
-    text = F.regexp_replace(text, r"(?im)^[\s/*#;-]*(copyright\b|\(c\)|©).*$|^[\s/*#;-]*all rights reserved\.?\s*$", " ")
-    text = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    spaced = F.concat(F.lit(" "), text, F.lit(" "))
+def plain(line: Column) -> Column:
+    """A line's letters and digits, folded, with one space for all else; nothing if it is a copyright line."""
+    words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.when(line.rlike(r"(?i)^[\s/*#;-]*+(?:copyright\b|\(c\)|©|all rights reserved\W*$)"), F.lit("")).otherwise(words)
+
+
+def respelt(words: Column) -> Column:
+    """Plain words with one spelling for each word or phrase that has several."""
+    spaced = F.concat(F.lit(" "), words, F.lit(" "))
     return F.trim(reduce(lambda t, pair: F.replace(t, F.lit(f" {pair[0]} "), F.lit(f" {pair[1]} ")), EQUIVALENT_SPELLINGS.items(), spaced))
 
 
+def _plain_lines(text: Column) -> Column:
+    return F.filter(F.transform(F.split(text, r"\R"), plain), lambda line: line != "")
+
+
 def licence_digests(spark: SparkSession, licences: list[tuple[str, str]] | DataFrame = KNOWN_LICENCES) -> DataFrame:
-    """(digest, licence) of known licence texts, given as (name, text). If names share a text, the least one is kept."""
+    """(digest, licence, length) of known licence texts, given as (licence, text). If licences share a text, the least name is kept."""
     known = licences if isinstance(licences, DataFrame) else spark.createDataFrame(licences, "licence string, text string")
-    return (known.withColumn("form", canonical(F.col("text"))).where("form <> ''")
-            .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("licence")))
+    return (known.withColumn("form", respelt(F.array_join(_plain_lines(F.col("text")), " "))).where("form <> ''")
+            .groupBy(F.sha2("form", 256).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("form")).alias("length")))
 
 
 def scan_licences(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,10 +95,13 @@ def scan_licences(docs: DataFrame, digests: DataFrame, id_col: str = "doc_id", t
     texts and texts without a letter or digit give no row. Rows with the same id
     are counted together.
     """
-    text = F.col(text_col).cast("string")
-    parts = docs.select(F.col(id_col), F.explode(F.concat(
-        F.array(F.struct(F.lit(True).alias("whole"), text.alias("part"))),
-        F.transform(F.split(text, r"\R"), lambda line: F.struct(F.lit(False).alias("whole"), line.alias("part"))))).alias("found"))
-    forms = parts.select(id_col, "found.whole", canonical(F.col("found.part")).alias("form")).where("form <> ''")
-    return (forms.select(id_col, "whole", F.sha2("form", 256).alias("digest")).join(digests, "digest").groupBy(id_col, "licence")
+    # No spelling is twice as long as another, so a text beyond twice the longest licence cannot be one.
+    longest = 2 * (digests.agg(F.max("length")).head()[0] or 0)
+    lines = docs.select(F.col(id_col), _plain_lines(F.col(text_col).cast("string")).alias("lines"))
+    parts = lines.select(id_col, F.explode(F.concat(
+        F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("words"))),
+        F.transform("lines", lambda line: F.struct(F.lit(False).alias("whole"), line.alias("words"))))).alias("part"))
+    forms = parts.where(F.length("part.words").between(1, longest)).select(
+        id_col, "part.whole", F.sha2(respelt(F.col("part.words")), 256).alias("digest"))
+    return (forms.join(digests.select("digest", "licence"), "digest").groupBy(id_col, "licence")
             .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines")))
