@@ -9,7 +9,6 @@ loop over characters.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,23 +41,25 @@ FOLDED_BYTE_VALUES = BYTE_VALUES.copy()
 FOLDED_BYTE_VALUES[65:91] = BYTE_VALUES[97:123]  # A-Z hash as a-z
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, bits: int) -> np.ndarray:
-    out = np.ones(1 << bits, U64)
-    for k in range(bits):
-        n = 1 << k
-        out[n:2 * n] = out[:n] * U64(pow(base, n, 2**64))
-    return out
+#: Powers of the two bases, grown as longer buffers need them and kept between batches.
+_POWERS = {base: np.ones(1, U64) for base in (_BASE, _BASE_INVERSE)}
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    known = _POWERS[base]
+    while len(known) < n:
+        known = np.concatenate([known, known * U64(pow(base, len(known), 2**64))])
+    _POWERS[base] = known
+    return known
 
 
 class RangeHash:
     """Hashes of byte ranges of one buffer; equal bytes give equal hashes wherever they lie."""
 
     def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
-        bits = max(16, len(data).bit_length())
         self._sums = np.zeros(len(data) + 1, U64)
-        np.cumsum(values[data] * _powers(_BASE, bits)[:len(data)], out=self._sums[1:])
-        self._undo = _powers(_BASE_INVERSE, bits)
+        np.cumsum(values[data] * _powers(_BASE, len(data))[:len(data)], out=self._sums[1:])
+        self._undo = _powers(_BASE_INVERSE, len(data) + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self._sums[end] - self._sums[start]) * self._undo[start])

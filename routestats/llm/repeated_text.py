@@ -36,7 +36,7 @@ from routestats.session import new_work_dir
 
 WINDOW_BYTES = 400
 GROUPED_WINDOWS = 16
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 _POSITION_BITS = 30
 RUN_COLUMNS = "row_key long, first long, last long, at long, key long, span long"
 CONTEXT_COLUMNS = "row_key long, begin long, first long, last long, at long, piece long, bytes binary"
