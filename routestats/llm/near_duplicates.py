@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from routestats.llm.components import connected_components
 from routestats.llm.hashing import U64, mix, slabs, stream
 from routestats.llm.shingles import shingle_sets
+from routestats.llm.tables import small_batches
 from routestats.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -142,6 +143,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns of ``docs`` play no part.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     folder = new_work_dir(spark, "near-duplicates")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), _row_key(id_col, text_col).alias("row_key"),
                        F.col(text_col).cast("string").alias("text"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -16,8 +16,14 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of 8 MB, since whole texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+
+
 def as_rows(docs: DataFrame, text_col: str = "text", **extra: Column) -> DataFrame:
     """(row, text) and the ``extra`` columns: all columns but the text are in one struct, where no name can clash."""
+    small_batches(docs.sparkSession)
     rest = [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(None).cast("string").alias("none")]
     return docs.select(F.struct(*rest).alias("row"), F.col(text_col).cast("string").alias("text"),
                        *[c.alias(name) for name, c in extra.items()])
