@@ -19,6 +19,10 @@ _BASE = 0x5851F42D4C957F2D
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _STEP = 0x9E3779B97F4A7C15
 
+#: Each byte, with A-Z as a-z.
+FOLD = np.arange(256, dtype=np.uint8)
+FOLD[65:91] += 32
+
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
 
@@ -37,8 +41,7 @@ def stream(n: int, seed: int = 0) -> np.ndarray:
 
 
 BYTE_VALUES = stream(256)
-FOLDED_BYTE_VALUES = BYTE_VALUES.copy()
-FOLDED_BYTE_VALUES[65:91] = BYTE_VALUES[97:123]  # A-Z hash as a-z
+FOLDED_BYTE_VALUES = BYTE_VALUES[FOLD]
 
 
 #: Powers of the two bases, grown as longer buffers need them and kept between batches.

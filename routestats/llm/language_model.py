@@ -21,16 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from routestats.llm.context_model import ORDER, SHARED_ORDER, ContextModel, ending, summed
-from routestats.llm.hashing import FOLDED_BYTE_VALUES, U64, WHITE_SPACE, RangeHash, mix, separator_table, slabs, text_buffer, word_bounds
+from routestats.llm.hashing import (
+    FOLD, FOLDED_BYTE_VALUES, U64, WHITE_SPACE, RangeHash, mix, separator_table, slabs, text_buffer, word_bounds,
+)
 from routestats.llm.tables import as_rows, stored
 from routestats.session import new_work_dir
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 SLAB_BYTES = 2 << 20
 BLOCKS_PER_RANGE = 4
 _SEPARATORS = separator_table(WHITE_SPACE)
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
 _LIST_COLUMNS = "block long, is_word boolean, range int, keys binary, counts binary"
 _END = 10
 
@@ -63,7 +63,7 @@ def _strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     inside = ~_SEPARATORS[data]
     keep = inside.copy()
     keep[1:] |= inside[:-1]
-    folded = np.where(inside, _FOLD[data], 32).astype(np.uint8)
+    folded = np.where(inside, FOLD[data], 32).astype(np.uint8)
     for k in range(ORDER):
         keep[offsets[:-1] + k] = True
         folded[offsets[:-1] + k] = _END

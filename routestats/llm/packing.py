@@ -25,12 +25,12 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from routestats.llm.hashing import slabs
 from routestats.llm.tables import as_rows
-from routestats.llm.tokens import WordEncoder
+from routestats.llm.tokens import word_encoder
 
 MAX_TOKENS = 4096
 END_ID = 2
-POOL = 2048
-SLAB_BYTES = 4 << 20
+POOL = 512
+SLAB_BYTES = 8 << 20
 
 
 class Packer:
@@ -114,7 +114,7 @@ def _pieces(definition: str, end_id: int, limits: tuple[int, int, int]):
     names = ["row", "start", "length", "ids", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(definition)
+        encode = word_encoder(definition)
         packer = Packer(*limits, first_sequence=TaskContext.get().partitionId() << 32)
         held: dict[int, tuple[pa.Array, np.ndarray]] = {}  # row and ids of every example in the pool
         seen = 0

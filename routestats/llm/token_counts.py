@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routestats.llm.hashing import slabs
-from routestats.llm.tokens import WordEncoder
+from routestats.llm.tokens import word_encoder
 
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 8 << 20
 
 
 def _lengths(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(definition)
+        encode = word_encoder(definition)
         for slab in slabs(batches, 0, SLAB_BYTES):
             tokens, documents = np.unique(np.diff(encode(slab.column(0))[1]), return_counts=True)
             yield pa.record_batch([pa.array(tokens), pa.array(documents)], names=["n_tokens", "n_documents"])

@@ -1,21 +1,27 @@
 """Token ids of whole texts from a tokenizer file, with each distinct word encoded once.
 
-Only for tokenizers that never join characters across white space, so that a
-text's ids are those of its white-space-separated pieces one after another.
+Only for tokenizers that fold case, treat white space as a boundary and nothing
+else, and split a letter from any ASCII mark behind it but an apostrophe. A
+text's ids are then those of its words and marks, one after another.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from routestats.llm.hashing import FOLD, text_buffer
+
 
 #: Pieces remembered between batches; the memory is dropped and begun anew beyond it.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 800_000
+#: Words encoded in one call, with a space between them.
+JOINED_WORDS = 1000
 
 
 def read_tokenizer(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -30,10 +36,14 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes columns of texts; one is kept by each task."""
+    """Encodes columns of texts and remembers their words."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -41,26 +51,54 @@ class WordEncoder:
         self._ids = np.zeros(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
 
-    def _learn(self, pieces: list[str]) -> None:
-        encoded = [e.ids for e in self._tokenizer.encode_batch(pieces, add_special_tokens=False)]
+    def _encoded(self, pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _add(self, pieces: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
         self._place.update(zip(pieces, range(len(self._place), len(self._place) + len(pieces))))
-        self._ids = np.concatenate([self._ids, *(np.array(e, np.uint32) for e in encoded)])
-        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum([len(e) for e in encoded])])
+        self._ids = np.concatenate([self._ids, ids])
+        self._offsets = np.concatenate([self._offsets, self._offsets[-1] + np.cumsum(lengths)])
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode new pieces: plain words many at a time, where the tokens that end a word tell them apart."""
+        words = pc.match_substring_regex(pieces, r"^\p{L}+$")
+        plain, others = pieces.filter(words).to_pylist(), pieces.filter(pc.invert(words)).to_pylist()
+        ids = self._encoded([" ".join(plain[i:i + JOINED_WORDS]) for i in range(0, len(plain), JOINED_WORDS)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *ids])
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) == len(plain):
+            self._add(plain, ids, np.diff(np.concatenate([[0], ends])))
+        else:
+            others = plain + others
+        for i in range(0, len(others), JOINED_WORDS):
+            part = others[i:i + JOINED_WORDS]
+            found = self._encoded(part)
+            self._add(part, np.concatenate(found), np.array([len(f) for f in found]))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids. NULL has none."""
-        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        data, offsets = text_buffer(texts)
+        if b"<|" not in data.tobytes():  # special tokens keep their case
+            data = FOLD[data]
+        texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\p{L})([!-&(-/:-@\[-`{-~])", r"\1 \2"))
         pieces = split.flatten().dictionary_encode()
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         distinct = pieces.dictionary.to_pylist()
         if len(self._place) > REMEMBERED_PIECES:
             self._forget()
-        new = [p for p in distinct if p not in self._place]
-        if new:
-            self._learn(new)
-        place = np.fromiter((self._place[p] for p in distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
+        new = np.fromiter((p not in self._place for p in distinct), bool, len(distinct))
+        if new.any():
+            self._learn(pieces.dictionary.filter(pa.array(new)))
+        place = np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))[pieces.indices.to_numpy()]
         starts, lengths = self._offsets[place], self._offsets[place + 1] - self._offsets[place]
         before = np.concatenate([[0], np.cumsum(lengths)])
         words = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())])
         return self._ids[ragged(starts, lengths)], before[words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks find with its words."""
+    return WordEncoder(definition)
