@@ -108,3 +108,39 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -
     first[begins], last[ends] = inside[begins], inside[ends]
     starts = np.flatnonzero(first)
     return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
+
+
+class Lookup:
+    """Values by 64-bit key, for keys that are known to be there and below 2^64 - 1.
+
+    A key has one slot in each table. Keys that find theirs taken go to the next
+    table, so most lookups take a single step.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._tables, self._kind = [], values.dtype
+        while len(keys):
+            bits = (2 * len(keys)).bit_length()
+            factor = stream(1, seed=len(self._tables) + 11)[0] | U64(1)
+            slots = (keys * factor) >> U64(64 - bits)
+            own_keys, own_values, first = np.full(1 << bits, ~U64(0)), np.zeros(1 << bits, values.dtype), np.zeros(1 << bits, np.int64)
+            first[slots] = np.arange(len(keys))
+            placed = first[slots] == np.arange(len(keys))
+            own_keys[slots[placed]], own_values[slots[placed]] = keys[placed], values[placed]
+            self._tables.append((factor, U64(64 - bits), own_keys, own_values))
+            keys, values = keys[~placed], values[~placed]
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        out, open_ = np.zeros(len(keys), self._kind), None
+        for factor, shift, own_keys, own_values in self._tables:
+            slots = (keys * factor) >> shift
+            found = own_keys[slots] == keys
+            if open_ is None:
+                out, open_ = own_values[slots], np.flatnonzero(~found)
+            else:
+                out[open_[found]] = own_values[slots[found]]
+                open_ = open_[~found]
+            keys = keys[~found]
+            if not len(keys):
+                break
+        return out

@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from routestats.llm.context_model import ORDER, SHARED_ORDER, ContextModel, ending, summed
 from routestats.llm.hashing import (
-    FOLD, FOLDED_BYTE_VALUES, U64, WHITE_SPACE, RangeHash, mix, separator_table, slabs, text_buffer, word_bounds,
+    FOLD, FOLDED_BYTE_VALUES, U64, WHITE_SPACE, Lookup, RangeHash, mix, separator_table, slabs, text_buffer, word_bounds,
 )
 from routestats.llm.tables import as_rows, stored
 from routestats.session import new_work_dir
@@ -83,6 +83,13 @@ def _strings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return strings[own], kept - ORDER * np.arange(len(kept))
 
 
+def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and how often each stands in a training document."""
+    learnt, counts = np.unique(keys[train], return_counts=True)
+    others = np.unique(keys[~train])
+    return np.concatenate([learnt, others]), np.concatenate([counts, np.zeros(len(others), np.int64)])
+
+
 def _lists(n_ranges: int):
     """Each block's distinct words and byte strings, and how often training documents of the block have them."""
     def split(block: int, is_word: bool, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -114,9 +121,9 @@ def _lists(n_ranges: int):
                     yield from flush()
                     block = int(own)
                 part = slab.filter(pa.array(blocks == own))
-                train = part.column(2).to_numpy(zero_copy_only=False).astype(np.int64)
+                train = part.column(2).to_numpy(zero_copy_only=False)
                 for is_word, (keys, offsets) in ((True, _words(part.column(1))), (False, _strings(part.column(1)))):
-                    held[is_word].append(summed(keys, np.repeat(train, np.diff(offsets))))
+                    held[is_word].append(_counted(keys, np.repeat(train, np.diff(offsets))))
         yield from flush()
 
     return run
@@ -160,32 +167,27 @@ def _scores(n_ends: int, n_tokens: int, n_distinct: int, schema: StructType):
     """Score the documents of one block from its answers."""
     divisor = np.log10(n_tokens + n_distinct + 1)
 
-    def table_of(answers: pa.Table, is_word: bool) -> tuple[np.ndarray, np.ndarray]:
-        own = answers.filter(pc.equal(answers.column("is_word"), is_word))
-        if not len(own):
-            return np.zeros(0, U64), np.zeros(0)
-        keys = np.concatenate(_arrays(own.column("keys"), U64))
-        values = np.concatenate(_arrays(own.column("answers"), np.float64 if is_word else np.float32))
-        order = np.argsort(keys)
-        return keys[order], values[order]
+    def lookup(answers: pa.Table, is_word: bool) -> Lookup:
+        own, kind = answers.filter(pc.equal(answers.column("is_word"), is_word)), np.float64 if is_word else np.float32
+        keys, places = np.unique(np.concatenate([np.zeros(0, U64), *_arrays(own.column("keys"), U64)]), return_index=True)
+        return Lookup(keys, np.concatenate([np.zeros(0, kind), *_arrays(own.column("answers"), kind)])[places])
 
     def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=float)])[offsets])
 
     def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        word_keys, word_counts = table_of(answers, True)
-        string_keys, string_scores = table_of(answers, False)
+        word_counts, string_scores = lookup(answers, True), lookup(answers, False)
         out = []
         for slab in slabs(docs.select(["row", "text", "train"]).combine_chunks().to_batches(), 1, SLAB_BYTES):
             words, first = _words(slab.column(1))
-            counts = word_counts[np.searchsorted(word_keys, words)]
+            counts = word_counts(words)
             strings, begins = _strings(slab.column(1))
             tokens = np.diff(first) + 1
             base = per_text(np.log10(counts + 1), first) + np.log10(n_ends + 1) - tokens * divisor
             out.append(pa.record_batch([
                 slab.column(0), pa.array(tokens), pa.array(per_text(counts > 0, first).astype(np.int64) + int(n_ends > 0)),
                 pa.array(np.full(len(slab), n_tokens)), pa.array(base),
-                pa.array(per_text(string_scores[np.searchsorted(string_keys, strings)], begins)),
+                pa.array(per_text(string_scores(strings), begins)),
             ], names=schema.names))
         return pa.Table.from_batches(out)
 
