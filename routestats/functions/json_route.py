@@ -45,7 +45,7 @@ def parse_document(text: Column | str, strict: bool = False) -> Column:
         wrapped, "$[2]", "variant"
     ).isNull()
     if strict:
-        failure = F.raise_error(F.concat(F.lit("malformed route payload: "), F.substring(_col(text), 1, 200)))
+        failure = F.raise_error(F.concat(F.lit("malformed route payload: "), _col(text)))
         return F.when(_col(text).isNull(), F.lit(None)).when(well_formed, wrapped).otherwise(failure.cast("variant"))
     return F.when(well_formed, wrapped)
 

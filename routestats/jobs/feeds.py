@@ -42,7 +42,7 @@ def union_sources(spark: SparkSession, root: str) -> DataFrame:
 def usage_daily_all_sources(spark: SparkSession, root: str) -> DataFrame:
     """Daily rollup over Parquet swaps plus de-duplicated feed records."""
     t = SourceTables(spark, root)
-    records = _union([t.swaps().drop("source_file"), L.accepted_records(t.swap_lines())])
+    records = _union([t.swaps().drop("source_file"), L.accepted_records(t.swap_lines()).drop("line")])
     kept = filters.keep_swaps(records, t.excluded_tokens(), filters.enabled_chains(t.chain_config()))
     return rollups.usage_daily(routes.route_legs(kept))
 

@@ -115,8 +115,8 @@ def audit_timestamps(spark: SparkSession, root: str, clock: str = "2026-02-15 09
 
 
 def fold_daily_merges(spark: SparkSession, root: str) -> DataFrame:
-    """All-time totals as merging each day's rollup in date order would leave them."""
-    daily = rollups.usage_daily(legs_of(SourceTables(spark, root)))
+    """All-time totals as merging each day's rollup of February 2026 in date order would leave them."""
+    daily = rollups.usage_daily(legs_of(SourceTables(spark, root)).where("date between '2026-02-01' and '2026-02-28'"))
     return rollups.fold_daily_merges(daily)
 
 

@@ -58,7 +58,7 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def assert_publishable(violations: DataFrame) -> None:
     """Raise ``PublishBlocked`` when any check counts a violation."""
-    bad = violations.where(F.col("violations") > 0).limit(20).collect()
+    bad = violations.where(F.col("violations") > 0).collect()
     if bad:
         detail = ", ".join(f"{r.table_name}/{r.check}={r.violations}" for r in bad)
         raise PublishBlocked(f"stored tables break constraints: {detail}")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from routestats.operators import filters, rollups, routes
 from routestats.operators.sizing import broadcast_if_bounded
 from routestats.plans.load import LoadInputs
-from routestats.plans.warehouse import Warehouse, stamp
+from routestats.plans.warehouse import Warehouse, chain_day_keys, stamp
 from routestats.schemas import DAILY, HOURLY, SWAP_RECORD, conform
 from routestats.streaming import feeds
 
@@ -51,13 +51,16 @@ def refresh_days(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, keys: D
     """
     keys = broadcast_if_bounded(filters.keep_chains(keys.select("chain_id", "date").distinct(), list(inputs.chains),
                                                     column="chain_id"))
-    legs = refresh_legs(inputs, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    legs = hourly = daily = refresh_legs(inputs, keys).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        hourly, daily = rollups.usage_hourly(legs), rollups.usage_daily(legs)
-        wh.replace_chain_days("dex_usage_hourly", conform(stamp(hourly, "created_at", clock), HOURLY), keys)
-        wh.replace_chain_days("dex_usage_daily", conform(stamp(daily, "created_at", clock), DAILY), keys)
+        hourly = conform(stamp(rollups.usage_hourly(legs), "created_at", clock), HOURLY).persist()
+        daily = conform(stamp(rollups.usage_daily(legs), "created_at", clock), DAILY).persist()
+        touched, present = chain_day_keys(keys), chain_day_keys(daily)
+        wh.replace_chain_days("dex_usage_hourly", hourly, touched, present)
+        wh.replace_chain_days("dex_usage_daily", daily, touched, present)
     finally:
-        legs.unpersist()
+        for df in (legs, hourly, daily):
+            df.unpersist()
     wh.rebuild_totals(F.lit(clock).cast("timestamp") if clock else F.current_timestamp())
     return wh.read("dex_usage_daily").join(keys, ["chain_id", "date"], "left_semi").drop("created_at")
 

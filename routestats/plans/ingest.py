@@ -8,7 +8,9 @@ reason, apart from the clean data, so they can be inspected and replayed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routestats.operators import checks
 from routestats.schemas import SWAP_RECORD, conform
@@ -18,18 +20,26 @@ RECORD_PARTITIONS = ("chain", "date", "hour")
 
 
 def ingest_lines(lines: DataFrame, records_path: str, quarantine_path: str) -> None:
-    """Write distinct accepted lines as swap records and rejected lines (with line id and reason) apart.
+    """Add accepted lines as swap records, and rejected lines (with line id and reason) apart.
 
-    Record partitions present in this batch are replaced; others are kept.
+    Records keep a digest of their line. A line whose digest is stored already,
+    from this or an earlier batch, is not written again, so a batch may be
+    repeated. Rejected lines are told apart by their id. A chain-hour with very
+    many records is written by several tasks.
     """
-    records = conform(L.accepted_records(lines), SWAP_RECORD)
-    (
-        records.repartition(*RECORD_PARTITIONS).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*RECORD_PARTITIONS)
-        .parquet(records_path)
-    )
-    L.rejected_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    spark = lines.sparkSession
+    new = _unseen(lines.withColumn("line_digest", F.sha2("line", 256)), spark, records_path, "line_digest")
+    records = L.accepted_records(new).withColumn("line_digest", F.sha2("line", 256)).drop("line")
+    records.hint("rebalance", *RECORD_PARTITIONS).write.mode("append").partitionBy(*RECORD_PARTITIONS).parquet(records_path)
+    _unseen(L.rejected_lines(lines), spark, quarantine_path, "line_id").write.mode("append").parquet(quarantine_path)
+
+
+def _unseen(rows: DataFrame, spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Rows whose key the table at ``path`` does not hold; all rows while there is no such table."""
+    try:
+        return rows.join(spark.read.parquet(path).select(key), key, "left_anti")
+    except AnalysisException:
+        return rows
 
 
 def read_records(spark: SparkSession, records_path: str) -> DataFrame:

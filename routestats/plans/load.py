@@ -4,7 +4,7 @@ A load reads only the selected days' records (a date predicate that prunes
 folders), flattens them once, keeps the legs cached for the two rollups it
 writes, replaces the touched chain-days, rebuilds totals from the daily table
 and appends the log. All chains and days go through one set of jobs; a failure
-is retried chain by chain so one bad chain does not stop the others.
+is retried chain-day by chain-day, so one bad file stops nothing but its own day.
 
 A chain-day counts as touched when it has any record: such days are replaced,
 and cleared if they no longer yield legs. Chain-days without records keep
@@ -38,7 +38,7 @@ class LoadInputs:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains: Sequence[str],
@@ -89,24 +89,25 @@ def load_days(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, begin: str
     chains = sorted(set(inputs.chains))
     start = clock or _now()
     results: dict[tuple[str, dt.date], int] = {}
-    errors: dict[str, str] = {}
+    errors: dict[tuple[str, dt.date], str] = {}
+    days = [b + dt.timedelta(days=i) for i in range((e - b).days + 1)]
     try:
         for row in _load_chains(spark, wh, inputs, chains, b, e, clock):
             results[(row.chain_id, row.date)] = row.records_processed
     except Exception:
         results.clear()
         for chain in chains:
-            try:
-                for row in _load_chains(spark, wh, inputs, [chain], b, e, clock):
-                    results[(row.chain_id, row.date)] = row.records_processed
-            except Exception as exc:  # a chain's failure is logged, the others still load
-                errors[chain] = f"{type(exc).__name__}: {str(exc)[:500]}"
+            for day in days:
+                try:
+                    for row in _load_chains(spark, wh, inputs, [chain], day, day, clock):
+                        results[(row.chain_id, row.date)] = row.records_processed
+                except Exception as exc:  # a chain-day's failure is logged, the others still load
+                    errors[(chain, day)] = f"{type(exc).__name__}: {exc}"
     wh.rebuild_totals(F.lit(clock).cast("timestamp") if clock else F.current_timestamp())
     end_time = clock or _now()
-    days = [b + dt.timedelta(days=i) for i in range((e - b).days + 1)]
     rows = [
-        (chain, day, "failed" if chain in errors else "success",
-         None if chain in errors else int(results.get((chain, day), 0)), errors.get(chain), start, end_time)
+        (chain, day, "failed" if (chain, day) in errors else "success",
+         None if (chain, day) in errors else int(results.get((chain, day), 0)), errors.get((chain, day)), start, end_time)
         for day in days
         for chain in chains
     ]
@@ -137,10 +138,9 @@ def backfill(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, begin: str
 
 def replace_chain_day(wh: Warehouse, inputs: LoadInputs, table: str, chain: str, day: str | dt.date,
                       clock: dt.datetime | None = None) -> DataFrame:
-    """Replace one chain-day of the hourly or daily table with a fresh rollup; return the table."""
+    """Replace one chain-day of the hourly or daily table with a fresh rollup, none if the day has no legs; return the table."""
     d, _ = day_range(day, day)
     day_swaps = filters.keep_chains(inputs.swaps.where(F.col("date") == F.lit(d)), [chain])
-    touched = day_swaps.select(F.col("chain").alias("chain_id"), "date").distinct()
     legs = routes.route_legs(filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens))
     if table == "dex_usage_hourly":
         rows = conform(stamp(rollups.usage_hourly(legs), "created_at", clock), HOURLY)
@@ -148,7 +148,7 @@ def replace_chain_day(wh: Warehouse, inputs: LoadInputs, table: str, chain: str,
         rows = conform(stamp(rollups.usage_daily(legs), "created_at", clock), DAILY)
     else:
         raise ValueError(f"only the hourly and daily tables hold chain-days, not {table}")
-    wh.replace_chain_days(table, rows, touched)
+    wh.replace_chain_days(table, rows, [(chain, d)])
     return wh.read(table)
 
 

@@ -9,6 +9,7 @@ Exports write CSV or JSON with Spark's writers; nothing is collected.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,10 +56,17 @@ def _csv_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """UTF-8 CSV with one header line, no index column, no white space trimmed; NULL is empty."""
+    """UTF-8 CSV without an index column, no white space trimmed; NULL is empty.
+
+    The rows are in the parts of ``path/rows`` and the one header line is in
+    ``path/header``, so that header and parts in their order make one CSV file.
+    """
+    text = _csv_text(df)
+    names = df.sparkSession.createDataFrame([(",".join(f'"{c}"' if '"' in c or "," in c else c for c in df.columns),)], "header string")
+    names.coalesce(1).write.mode("overwrite").text(f"{path}/header")
     (
-        _csv_text(df).write.mode("overwrite")
-        .option("header", True)
+        text.write.mode("overwrite")
+        .option("header", False)
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -66,21 +74,21 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("quote", '"')
         .option("escape", '"')
-        .csv(path)
+        .csv(f"{path}/rows")
     )
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back as text columns, exactly as written."""
+    names = next(csv.reader([spark.read.text(f"{path}/header").head()[0]]))
     df = (
-        spark.read.option("header", True)
+        spark.read.schema(", ".join(f"`{c}` string" for c in names)).option("header", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("inferSchema", False)
         .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
-        .csv(path)
+        .csv(f"{path}/rows")
     )
     return df.select([F.coalesce(F.col(c), F.lit("")).alias(c) for c in df.columns])
 

@@ -125,8 +125,9 @@ class Warehouse:
         conform(rows, RUN_LOG).write.mode("append").parquet(self.path("etl_run_log"))
 
     def append_checks(self, counts: DataFrame, clock: dt.datetime | None = None) -> None:
-        """Keep a load's data-quality counts (one row per chain and date) next to the tables."""
-        stamp(counts, "checked_at", clock).write.mode("append").parquet(self.path(CHECKS_TABLE))
+        """Keep a load's data-quality counts next to the tables: one row per chain and date, that of the latest load."""
+        clustered(stamp(counts, "checked_at", clock), ("chain", "date")).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("chain", "date").parquet(self.path(CHECKS_TABLE))
 
     def read_checks(self) -> DataFrame:
         return self.spark.read.parquet(self.path(CHECKS_TABLE))

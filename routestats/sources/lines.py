@@ -29,14 +29,14 @@ def _field(doc: Column, name: str, kind: str) -> Column:
 def _hour(doc: Column) -> Column:
     """Integer hour, from a JSON integer or a decimal string of one; NULL otherwise."""
     as_text = _field(doc, "hour", "string")
-    is_digits = as_text.rlike(r"^-?[0-9]+$")
+    is_digits = as_text.rlike(r"^-?[0-9]+\z")
     value = F.when(is_digits, as_text.try_cast("int"))
     return value
 
 
 def _date(doc: Column) -> Column:
     text = _field(doc, "date", "string")
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def _is_string(doc: Column, name: str) -> Column:
@@ -87,13 +87,13 @@ def read_ndjson(spark: SparkSession, path: str) -> DataFrame:
 
 
 def accepted_records(lines: DataFrame) -> DataFrame:
-    """Distinct accepted lines (identical text counts once) as swap records.
+    """Distinct accepted lines (identical text counts once) as swap records, with the ``line`` itself last.
 
     De-duplication is by line text, so a redelivery is dropped whichever copy
     arrives first; the shuffle is keyed by the text itself.
     """
     parsed = parse_lines(lines.select("line").distinct())
-    return keep_flagged(parsed.select(*RECORD_COLUMNS, "accepted"), "accepted")
+    return keep_flagged(parsed.select(*RECORD_COLUMNS, "line", "accepted"), "accepted")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:

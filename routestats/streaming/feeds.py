@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,10 +28,15 @@ from routestats.plans.warehouse import chain_day_keys, clustered
 from routestats.sources.lines import RECORD_COLUMNS, parse_lines
 
 
+# The fields of a swap record that streams use.
+SWAP_FIELDS = ("orderId", "inputToken", "outputToken", "request", "BlockTime", "chain", "date", "hour")
+
+
 def stream_folder(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files under ``folder`` (optionally only names matching ``glob``)."""
-    reader = spark.readStream.schema(schema)
+    # Files are read whatever their age: a copy that keeps an old modification time is new to the stream.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -61,12 +67,6 @@ def swap_legs(records: DataFrame, excluded_tokens, chains) -> DataFrame:
     return routes.route_legs(kept).withColumn("ingested_at", F.current_timestamp())
 
 
-def swap_records_from_folder(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None) -> DataFrame:
-    """Streamed swap records with the declared record columns."""
-    raw = stream_folder(spark, folder, schema, glob)
-    return raw.select([F.col(c) for c in ("orderId", "inputToken", "outputToken", "request", "BlockTime", "chain", "date", "hour")])
-
-
 # Spread of the first de-duplication step: copies of one line are split over this many tasks.
 DEDUP_SPREAD = 32
 
@@ -111,19 +111,31 @@ def read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def refresh_from_legs_sink(spark: SparkSession, legs_path: str, since, table_path: str, grain: str) -> DataFrame:
-    """Recompute the rollup of the chain-days that received legs at or after ``since``; return the table.
+def refresh_from_legs_sink(spark: SparkSession, legs_path: str, table_path: str, grain: str) -> DataFrame:
+    """Recompute the rollup of the chain-days that received legs since the last refresh; return the table.
 
+    The newest batch time folded in is stored beside the table, after the table
+    is written. A run that stopped between sink and refresh is thus completed by
+    the next one.
     Only those chain-days are read back from the sink (a semi-join on the sink's
     partition columns) and replaced in the rollup table at ``table_path``
     (partitioned by chain and date); other days keep their files.
     """
     legs = read_sink(spark, legs_path)
-    touched = chain_day_keys(legs.where(F.col("ingested_at") >= F.lit(since)).select("chain_id", "date"))
+    progress = f"{table_path}_refreshed"
+    try:
+        since = spark.read.parquet(progress).agg(F.max("ingested_at")).first()[0]
+    except AnalysisException:  # nothing was refreshed yet
+        since = None
+    pending = legs if since is None else legs.where(F.col("ingested_at") > F.lit(since))
+    newest = pending.agg(F.max("ingested_at").alias("ingested_at")).where("ingested_at is not null")
+    newest = spark.createDataFrame(newest.collect(), newest.schema)
+    touched = chain_day_keys(pending.select("chain_id", "date"))
     keys = broadcast_if_bounded(spark.createDataFrame(touched, "chain_id string, date date"))
     fresh = legs.join(keys, ["chain_id", "date"], "left_semi").drop("ingested_at")
     rollup = rollups.usage_hourly(fresh) if grain == "hourly" else rollups.usage_daily(fresh)
     clustered(rollup, ("chain_id", "date")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "chain_id", "date"
     ).parquet(table_path)
+    newest.write.mode("append").parquet(progress)
     return spark.read.parquet(table_path)

@@ -31,7 +31,7 @@ def test_init_daily_backfill_and_report(spark, tmp_path, golden_rows):
     assert summary == [{"chain_id": "bsc", "total_usage": 8, "total_orders": 5, "dex_count": 3}]
     assert main(["export", "--warehouse", wh, "--format", "csv", "--out", str(tmp_path / "csv")]) == 0
     assert main(["export", "--warehouse", wh, "--format", "json", "--out", str(tmp_path / "json")]) == 0
-    assert spark.read.option("header", True).csv(str(tmp_path / "csv")).count() == 6
+    assert spark.read.csv(str(tmp_path / "csv" / "rows")).count() == 6
     assert sorted(os.listdir(tmp_path / "json")) == ["dex_usage_daily", "dex_usage_hourly", "dex_usage_total"]
     log = spark.read.parquet(os.path.join(wh, "etl_run_log")).orderBy("run_id").collect()
     assert [(r.run_id, r.chain_id, str(r.run_date)) for r in log] == [
