@@ -23,7 +23,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = RangeHash(data, FOLDED_BYTE_VALUES)(starts, ends)
     factors = stream(width, seed=1) | U64(1)
     runs = words * factors[0]
-    for k in range(1, width):
+    for k in range(1, min(width, len(words))):
         runs[:len(words) - k] += words[k:] * factors[k]
     runs = mix(runs)
     out = []

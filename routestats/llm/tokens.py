@@ -78,10 +78,11 @@ class WordEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's ids. NULL has none."""
         data, offsets = text_buffer(texts)
-        if b"<|" not in data.tobytes():  # special tokens keep their case
-            data = FOLD[data]
-        texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\p{L})([!-&(-/:-@\[-`{-~])", r"\1 \2"))
+        special = b"<|" in data.tobytes()
+        texts = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data if special else FOLD[data]))
+        if not special:  # the names of special tokens stay as they are written
+            texts = pc.replace_substring_regex(texts, r"(\p{L})([!-&(-/:-@\[-`{-~])", r"\1 \2")
+        split = pc.ascii_split_whitespace(texts)
         pieces = split.flatten().dictionary_encode()
         if not len(pieces):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)

@@ -26,7 +26,7 @@ _COLUMNS = "query_id long, vec_id long, score long"
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     values = table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return table.column("id").to_numpy(), values.reshape(len(table), -1)
+    return table.column("id").to_numpy(), values.reshape(len(table), len(values) // max(len(table), 1))
 
 
 def nearest(ids: np.ndarray, vectors: np.ndarray, query_id: int, query: np.ndarray, upper: np.ndarray, slack: float, k: int) -> np.ndarray:
