@@ -27,6 +27,9 @@ TRAINING_ROWS = 20_000
 SHARD_ROWS = 5_000
 FEATURE_BITS = 22
 EPOCHS = 4
+#: A feature is learnt if so many documents of a shard have it.
+FEATURE_DOCUMENTS = 3
+BATCH_ROWS = 250
 ALPHA, BETA, L1, L2 = 0.2, 1.0, 1.0, 0.1
 THRESHOLD = 0.3
 SLAB_BYTES = 4 << 20
@@ -56,8 +59,17 @@ def _by_text(features: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray,
 def _train(rows: pd.DataFrame) -> pd.DataFrame:
     """Non-zero weights of one shard; feature -1 is the constant term."""
     rows = rows.sort_values("order", kind="stable")
-    features, offsets = _by_text(*_features(pa.array(rows["text"], pa.string())), len(rows))
-    names, local = np.unique(features, return_inverse=True)
+    texts, parts, lengths = pa.array(rows["text"], pa.string()), [], [0]
+    for begin in range(0, len(rows), BATCH_ROWS):
+        own = texts.slice(begin, BATCH_ROWS)
+        found, bounds = _by_text(*_features(own), len(own))
+        parts.append(found.astype(np.int32))
+        lengths.extend(np.diff(bounds))
+    features, offsets = np.concatenate(parts), np.cumsum(lengths)
+    documents = np.bincount(features, minlength=1 << FEATURE_BITS)
+    names = np.flatnonzero(documents >= FEATURE_DOCUMENTS)
+    known = documents[features] >= FEATURE_DOCUMENTS
+    local, offsets = np.searchsorted(names, features[known]), np.concatenate([[0], np.cumsum(known)])[offsets]
     z, n = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
