@@ -17,8 +17,8 @@ def stored(df: DataFrame, folder: str) -> DataFrame:
 
 
 def small_batches(spark: SparkSession) -> None:
-    """Have the session hand rows to Python in batches of 8 MB, since whole texts are long."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    """Have the session hand rows to Python in batches of 4 MB, since whole texts are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
 
 
 def as_rows(docs: DataFrame, text_col: str = "text", **extra: Column) -> DataFrame:
