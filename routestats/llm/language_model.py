@@ -31,7 +31,7 @@ BLOCK_BYTES = 32 << 20
 SLAB_BYTES = 2 << 20
 BLOCKS_PER_RANGE = 4
 _SEPARATORS = separator_table(WHITE_SPACE)
-_LIST_COLUMNS = "block long, is_word boolean, range int, keys binary, counts binary"
+_LIST_COLUMNS = "block long, is_word boolean, range int, n_keys long, keys binary, counts binary"
 _END = 10
 
 
@@ -90,6 +90,12 @@ def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.concatenate([learnt, others]), np.concatenate([counts, np.zeros(len(others), np.int64)])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """An array compressed for shuffles and storage. Its first, second and further bytes lie together, where they are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
+
+
 def _lists(n_ranges: int):
     """Each block's distinct words and byte strings, and how often training documents of the block have them."""
     def split(block: int, is_word: bool, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -101,8 +107,9 @@ def _lists(n_ranges: int):
         own = [(r, order[a:b]) for r, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a]
         yield pa.record_batch([
             pa.array([block] * len(own), pa.int64()), pa.array([is_word] * len(own), pa.bool_()), pa.array([r for r, _ in own], pa.int32()),
-            pa.array([keys[at].tobytes() for _, at in own], pa.binary()), pa.array([counts[at].tobytes() for _, at in own], pa.binary()),
-        ], names=["block", "is_word", "range", "keys", "counts"])
+            pa.array([len(at) for _, at in own], pa.int64()),
+            pa.array([_packed(keys[at]) for _, at in own], pa.binary()), pa.array([_packed(counts[at]) for _, at in own], pa.binary()),
+        ], names=["block", "is_word", "range", "n_keys", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {True: [], False: []}
@@ -129,14 +136,19 @@ def _lists(n_ranges: int):
     return run
 
 
-def _arrays(column: pa.ChunkedArray | pa.Array, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(value.as_buffer(), kind) for value in column]
+def _arrays(table: pa.Table | pa.RecordBatch, name: str, kind: type) -> list[np.ndarray]:
+    """The arrays of a packed column, each of ``n_keys`` values."""
+    width, out = np.dtype(kind).itemsize, []
+    for n, value in zip(table.column("n_keys").to_pylist(), table.column(name)):
+        planes = np.frombuffer(pa.decompress(value.as_buffer(), n * width, codec="zstd"), np.uint8)
+        out.append(np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel())
+    return out
 
 
 def _shared_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if len(batch):
-            keys, counts = summed(*(np.concatenate(_arrays(batch.column(i), kind)) for i, kind in ((0, U64), (1, np.int64))))
+            keys, counts = summed(*(np.concatenate(_arrays(batch, name, kind)) for name, kind in (("keys", U64), ("counts", np.int64))))
             keys, counts = summed(ending(keys, SHARED_ORDER + 1), counts)
             yield pa.record_batch([pa.array(keys.astype(np.int64)), pa.array(counts)], names=["string", "n"])
 
@@ -148,14 +160,15 @@ def _answers(shared: tuple[np.ndarray, np.ndarray]):
     """
     def run(table: pa.Table) -> pa.Table:
         is_word = table.column("is_word")[0].as_py()
-        asked = _arrays(table.column("keys"), U64)
-        keys, counts = summed(np.concatenate(asked), np.concatenate(_arrays(table.column("counts"), np.int64)))
+        asked = _arrays(table, "keys", U64)
+        keys, counts = summed(np.concatenate(asked), np.concatenate(_arrays(table, "counts", np.int64)))
         values = counts.astype(np.float64) if is_word else ContextModel(keys, counts, shared).log10_probability(keys)
         kind = np.float64 if is_word else np.float32
-        replies = [values[np.searchsorted(keys, own)].astype(kind).tobytes() for own in asked]
+        replies = [_packed(values[np.searchsorted(keys, own)].astype(kind)) for own in asked]
         totals = [int(counts.sum()), int((counts > 0).sum())] if is_word else [0, 0]
         return pa.table({
             "block": pa.array([*table.column("block").to_pylist(), None], pa.int64()), "is_word": pa.array([is_word] * (len(asked) + 1)),
+            "n_keys": pa.array([*table.column("n_keys").to_pylist(), None], pa.int64()),
             "keys": pa.array([*table.column("keys").to_pylist(), None], pa.binary()), "answers": pa.array([*replies, None], pa.binary()),
             "n_words": pa.array([0] * len(asked) + totals[:1], pa.int64()), "n_distinct": pa.array([0] * len(asked) + totals[1:], pa.int64()),
         })
@@ -169,8 +182,8 @@ def _scores(n_ends: int, n_tokens: int, n_distinct: int, schema: StructType):
 
     def lookup(answers: pa.Table, is_word: bool) -> Lookup:
         own, kind = answers.filter(pc.equal(answers.column("is_word"), is_word)), np.float64 if is_word else np.float32
-        keys, places = np.unique(np.concatenate([np.zeros(0, U64), *_arrays(own.column("keys"), U64)]), return_index=True)
-        return Lookup(keys, np.concatenate([np.zeros(0, kind), *_arrays(own.column("answers"), kind)])[places])
+        keys, places = np.unique(np.concatenate([np.zeros(0, U64), *_arrays(own, "keys", U64)]), return_index=True)
+        return Lookup(keys, np.concatenate([np.zeros(0, kind), *_arrays(own, "answers", kind)])[places])
 
     def per_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return np.diff(np.concatenate([[0.0], np.cumsum(values, dtype=float)])[offsets])
@@ -215,15 +228,15 @@ def score_documents(docs: DataFrame, train: Column, text_col: str = "text") -> D
 
     sizes = texts.agg(F.countDistinct("block").alias("blocks"), F.count_if("train").alias("ends")).head()
     lists = stored(texts.mapInArrow(_lists(max(8, sizes["blocks"] // BLOCKS_PER_RANGE)), _LIST_COLUMNS), f"{folder}/lists")
-    shared = (lists.where("not is_word").select("keys", "counts").mapInArrow(_shared_counts, "string long, n long")
+    shared = (lists.where("not is_word").select("n_keys", "keys", "counts").mapInArrow(_shared_counts, "string long, n long")
               .groupBy("string").agg(F.sum("n").alias("n")).where("n > 0").toPandas().sort_values("string"))
     answers = stored(lists.groupBy("is_word", "range").applyInArrow(
         _answers((shared["string"].to_numpy(np.int64).astype(U64), shared["n"].to_numpy(np.int64))),
-        "block long, is_word boolean, keys binary, answers binary, n_words long, n_distinct long"), f"{folder}/answers")
+        "block long, is_word boolean, n_keys long, keys binary, answers binary, n_words long, n_distinct long"), f"{folder}/answers")
 
     ends = sizes["ends"]
     totals = answers.agg(F.sum("n_words"), F.sum("n_distinct")).head()
     schema = StructType([texts.schema["row"], *[StructField(c, LongType()) for c in ("n_tokens", "n_known", "train_tokens")],
                          *[StructField(c, DoubleType()) for c in ("base_score", "score")]])
-    return texts.groupBy("block").cogroup(answers.where("block is not null").select("block", "is_word", "keys", "answers").groupBy("block")) \
+    return texts.groupBy("block").cogroup(answers.where("block is not null").select("block", "is_word", "n_keys", "keys", "answers").groupBy("block")) \
         .applyInArrow(_scores(ends, (totals[0] or 0) + ends, (totals[1] or 0) + int(ends > 0), schema), schema)
