@@ -11,8 +11,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routestats.jobs.stored import EmptyRollups
 from routestats.jobs.swaps import legs_of
-from routestats.operators import rollups
+from routestats.operators import rollups, views
+from routestats.operators.filters import enabled_chains
 from routestats.operators.frames import union_all
 from routestats.plans import report
 from routestats.schemas import TOTAL, conform
@@ -58,3 +60,15 @@ def report_dataset(spark: SparkSession, root: str, chain: str = "bsc", date: str
         for name in datasets
     ]
     return union_all(parts)
+
+
+def report_all_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the dashboard for all enabled chains and dates, written together and read back."""
+    t = SourceTables(spark, root)
+    if t.hourly().isEmpty() and t.daily().isEmpty():
+        raise EmptyRollups("dex_usage_hourly and dex_usage_daily are both empty")
+    chains = enabled_chains(t.chain_config())
+    panels = views.report_panels(*[df.join(chains, "chain_id", "left_semi") for df in (t.hourly(), t.daily(), t.total())])
+    out = new_work_dir(spark, "report-all-chains")
+    panels.write.partitionBy("panel").parquet(out)
+    return spark.read.schema(panels.schema).parquet(out).select(panels.columns)

@@ -341,6 +341,48 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return checks.constraint_violations(_stored(SourceTables(spark, root)))
 
 
+def audit_stored_grains(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored hourly, daily and all-time rollups disagree."""
+    t = SourceTables(spark, root)
+    return checks.grain_differences(t.hourly(), t.daily(), t.total())
+
+
+AUDIT_STORED_GRAINS_SQL = """
+WITH days AS (SELECT chain_id, date FROM dex_usage_hourly INTERSECT SELECT chain_id, date FROM dex_usage_daily),
+h AS (SELECT chain_id, date, dex_name, SUM(usage_count) AS u, SUM(total_weight) AS w
+      FROM dex_usage_hourly SEMI JOIN days USING (chain_id, date) GROUP BY ALL),
+d AS (SELECT chain_id, date, dex_name, SUM(usage_count) AS u, SUM(total_weight) AS w
+      FROM dex_usage_daily SEMI JOIN days USING (chain_id, date) GROUP BY ALL),
+s AS (SELECT chain_id, dex_name, SUM(usage_count) AS u, SUM(total_weight) AS w FROM dex_usage_daily GROUP BY ALL),
+t AS (SELECT chain_id, dex_name, SUM(usage_count) AS u, SUM(total_weight) AS w FROM dex_usage_total GROUP BY ALL),
+gaps AS (
+  SELECT 'hourly_daily' AS level, chain_id, date, dex_name, h.u AS fu, d.u AS cu, h.w AS fw, d.w AS cw
+  FROM h FULL JOIN d USING (chain_id, date, dex_name)
+  UNION ALL
+  SELECT 'daily_total', chain_id, NULL, dex_name, s.u, t.u, s.w, t.w FROM s FULL JOIN t USING (chain_id, dex_name))
+SELECT level, chain_id, date, dex_name, CAST(COALESCE(fu, 0) AS BIGINT) AS fine_usage, CAST(COALESCE(cu, 0) AS BIGINT) AS coarse_usage,
+       CAST(COALESCE(fw, 0) AS BIGINT) AS fine_weight, CAST(COALESCE(cw, 0) AS BIGINT) AS coarse_weight
+FROM gaps WHERE COALESCE(fu, 0) <> COALESCE(cu, 0) OR COALESCE(fw, 0) <> COALESCE(cw, 0)
+"""
+
+
+def report_cards_by_selection(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's cards for every enabled chain, for all time and for each date."""
+    t = SourceTables(spark, root)
+    return views.report_cards(t.daily(), t.total()).join(enabled_chains(t.chain_config()), "chain_id", "left_semi")
+
+
+REPORT_CARDS_BY_SELECTION_SQL = """
+SELECT chain_id, selection, CAST(SUM(usage_count) AS BIGINT) AS total_usage,
+       CAST(SUM(unique_orders) AS BIGINT) AS total_orders, COUNT(DISTINCT dex) AS dex_count
+FROM (SELECT chain_id, 'all' AS selection, usage_count, unique_orders, CAST(rowid AS VARCHAR) AS dex
+      FROM (SELECT *, ROW_NUMBER() OVER () AS rowid FROM dex_usage_total)
+      UNION ALL
+      SELECT chain_id, strftime(date, '%Y-%m-%d'), usage_count, unique_orders, dex_name FROM dex_usage_daily)
+WHERE chain_id IN (SELECT chain_id FROM chain_config WHERE enabled) GROUP BY chain_id, selection
+"""
+
+
 def failed_runs(spark: SparkSession, root: str) -> DataFrame:
     """Chain-days whose latest logged run did not succeed."""
     return runlog.failed_runs(SourceTables(spark, root).run_log())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routestats.functions.timefmt import hour_bucket, parse_block_time, relative_day as _relative_day
-from routestats.operators import checks, filters, rollups, routes, views
+from routestats.operators import activity, checks, filters, rollups, routes, views
 from routestats.plans import ingest
 from routestats.session import new_work_dir
 from routestats.sources.swaps import scan_date_range as _scan_date_range
@@ -152,6 +152,26 @@ def usage_block_hourly(spark: SparkSession, root: str) -> DataFrame:
     return rollups.block_hour_rollup(timed)
 
 
+def usage_by_block_day(spark: SparkSession, root: str) -> DataFrame:
+    """Each DEX's daily legs by folder date next to those by block time."""
+    return activity.usage_by_block_day(legs_of(SourceTables(spark, root), ("BlockTime",)))
+
+
+def weekly_active_orders(spark: SparkSession, root: str, begin: dt.date = SPAN_BEGIN, end: dt.date = SPAN_END) -> DataFrame:
+    """Trailing seven-day legs and exact distinct orders per chain and DEX, for every date."""
+    return activity.weekly_active_orders(legs_of(SourceTables(spark, root)), begin, end)
+
+
+def dex_order_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many orders each two DEXes of a chain share."""
+    return activity.dex_order_overlap(legs_of(SourceTables(spark, root)))
+
+
+def dex_usage_by_pair(spark: SparkSession, root: str) -> DataFrame:
+    """Which DEXes carry each token pair, and with what share of its legs."""
+    return activity.dex_usage_by_pair(legs_of(SourceTables(spark, root), ("inputToken", "outputToken")))
+
+
 def dex_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """DEX names that differ only by case, surrounding spaces or Unicode form, per chain."""
     return checks.dex_name_variants(legs_of(SourceTables(spark, root)))

@@ -12,7 +12,7 @@ import unicodedata
 
 import pandas as pd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -210,3 +210,35 @@ def dex_name_variants(legs: DataFrame) -> DataFrame:
     folded = names.withColumn("folded", fold_name(F.col("dex_name")))
     groups = folded.groupBy("chain_id", "folded").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
     return folded.join(groups, ["chain_id", "folded"], "left_semi").select("chain_id", "folded", "dex_name", "legs")
+
+
+def _sides(fine: DataFrame, coarse: DataFrame, keys: list[str]) -> DataFrame:
+    """Summed legs and weight of two rollups side by side, and how many rows each has."""
+    both = fine.select(*keys, "usage_count", "total_weight", F.lit(True).alias("fine")).unionByName(
+        coarse.select(*keys, "usage_count", "total_weight", F.lit(False).alias("fine")))
+
+    def total(column: str, side: Column) -> Column:
+        return F.coalesce(F.sum(F.when(side, F.col(column))), F.lit(0)).cast("long")
+
+    is_fine = F.col("fine")
+    return both.groupBy(*keys).agg(
+        total("usage_count", is_fine).alias("fine_usage"), total("usage_count", ~is_fine).alias("coarse_usage"),
+        total("total_weight", is_fine).alias("fine_weight"), total("total_weight", ~is_fine).alias("coarse_weight"),
+        F.count_if(is_fine).alias("_fine"), F.count_if(~is_fine).alias("_coarse"),
+    )
+
+
+def grain_differences(hourly: DataFrame, daily: DataFrame, total: DataFrame) -> DataFrame:
+    """Where stored rollups of one grain do not add up to those of the next, as after a day loaded twice or in part.
+
+    Hours are compared with days on the chain-days that both tables have, and
+    days with all-time totals for every chain and DEX. A side without rows is 0.
+    """
+    chain_day = Window.partitionBy("chain_id", "date")
+    days = _sides(hourly, daily, ["chain_id", "date", "dex_name"]).withColumns(
+        {"_fine": F.sum("_fine").over(chain_day), "_coarse": F.sum("_coarse").over(chain_day)}
+    ).where("_fine > 0 and _coarse > 0").withColumn("level", F.lit("hourly_daily"))
+    totals = _sides(daily, total, ["chain_id", "dex_name"]).withColumns(
+        {"level": F.lit("daily_total"), "date": F.lit(None).cast("date")})
+    return days.unionByName(totals).where("fine_usage <> coarse_usage or fine_weight <> coarse_weight").select(
+        "level", "chain_id", "date", "dex_name", "fine_usage", "coarse_usage", "fine_weight", "coarse_weight")

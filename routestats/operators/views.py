@@ -193,3 +193,47 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     return union_all(parts)
+
+
+def report_cards(daily: DataFrame, total: DataFrame) -> DataFrame:
+    """The summary cards of every selection with data: each chain with ``all`` and with each of its dates."""
+    return summary_all_time(total).withColumn("selection", F.lit("all")).unionByName(
+        summary_by_day(daily).withColumn("selection", day_label(F.col("date"))).drop("date")
+    ).select("chain_id", "selection", "total_usage", "total_orders", "dex_count")
+
+
+def report_card(cards: DataFrame, chain: str, date: str | dt.date | None = None) -> DataFrame:
+    """The cards of one chain for one date, or for all time."""
+    return cards.where((F.col("chain_id") == F.lit(chain)) & (F.col("selection") == F.lit("all" if date is None else str(date))))
+
+
+def report_panels(hourly: DataFrame, daily: DataFrame, total: DataFrame, k: int = DEFAULT_TOP_K) -> DataFrame:
+    """Every figure of the dashboard for all chains given: ``panel, chain_id, bucket, item, value``."""
+    def panel(name: str, df: DataFrame, bucket, value: str = "usage_count") -> DataFrame:
+        return df.select(F.lit(name).alias("panel"), "chain_id", bucket.cast("string").alias("bucket"),
+                         F.col("dex_name").alias("item"), F.col(value).cast("double").alias("value"))
+
+    cards = report_cards(daily, total).withColumnRenamed("selection", "bucket").unpivot(
+        ["chain_id", "bucket"], ["total_usage", "total_orders", "dex_count"], "item", "value")
+    shares, day = series_daily_share(daily), day_label(F.col("date"))
+    return union_all([
+        cards.select(F.lit("cards").alias("panel"), "chain_id", "bucket", "item", F.col("value").cast("double").alias("value")),
+        panel("usage_by_day", shares, day),
+        panel("share_by_day", shares, day, "share"),
+        panel("usage_by_hour", series_hourly(hourly), F.col("label")),
+        panel("distribution", usage_distribution(total), F.lit("all"), "share"),
+        panel("top", top_dexes(total, k), F.col("rank")),
+    ])
+
+
+def tables_in_order(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of several rollups, numbered in each by chain, date, hour, most used first and name."""
+    parts = []
+    for name, df in tables.items():
+        order = [F.desc(c) if c == "usage_count" else F.asc(c)
+                 for c in ("chain_id", "date", "hour", "usage_count", "dex_name") if c in df.columns]
+        absent = {c: F.lit(None).cast(kind) for c, kind in (("date", "date"), ("hour", "int"), ("percentage", "decimal(5,2)"))
+                  if c not in df.columns}
+        parts.append(with_ordinal(df, order, "position").withColumns({**absent, "table_name": F.lit(name)}).select(
+            "table_name", "position", "chain_id", "date", "hour", "dex_name", "usage_count", "total_weight", "unique_orders", "percentage"))
+    return union_all(parts)

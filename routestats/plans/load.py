@@ -21,9 +21,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routestats.functions.timefmt import day_range
-from routestats.operators import checks, filters, rollups, routes, runlog
+from routestats.functions.timefmt import day_range, relative_day
+from routestats.operators import checks, filters, rollups, routes, runlog, views
 from routestats.plans.warehouse import Warehouse, chain_day_keys, stamp
+from routestats.plans.report import ROLLUP_TABLES
 from routestats.schemas import DAILY, HOURLY, conform
 
 
@@ -69,7 +70,11 @@ def _load_chains(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, chains:
         wh.replace_chain_days("dex_usage_hourly", hourly, touched, present)
         wh.replace_chain_days("dex_usage_daily", daily, touched, present)
         if inputs.record_checks:
-            wh.append_checks(checks.validate_parsed(day_swaps, docs, inputs.excluded_tokens), clock)
+            counts = checks.validate_parsed(day_swaps, docs, inputs.excluded_tokens)
+            asked = [(chain, begin + dt.timedelta(days=i)) for chain in chains for i in range((end - begin).days + 1)]
+            # Chain-days without records are stored too, with zeros.
+            every = spark.createDataFrame(asked, "chain string, date date").join(counts, ["chain", "date"], "left").fillna(0)
+            wh.append_checks(every, clock)
     finally:
         for df in cached:
             df.unpersist()
@@ -136,6 +141,13 @@ def backfill(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, begin: str
     return load_days(spark, wh, inputs, begin, end, clock)
 
 
+def backfill_then_report(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, as_of: str | dt.date, days: int,
+                         report: bool = True, clock: dt.datetime | None = None) -> DataFrame:
+    """Load the ``days`` days before ``as_of``, then return all three rollups in presentation order, or the log rows without a report."""
+    log = backfill(spark, wh, inputs, relative_day(as_of, days), relative_day(as_of, 1), clock)
+    return views.tables_in_order({name: wh.read(name) for name in ROLLUP_TABLES}) if report else log
+
+
 def replace_chain_day(wh: Warehouse, inputs: LoadInputs, table: str, chain: str, day: str | dt.date,
                       clock: dt.datetime | None = None) -> DataFrame:
     """Replace one chain-day of the hourly or daily table with a fresh rollup, none if the day has no legs; return the table."""

@@ -177,3 +177,14 @@ def test_clearing_a_chain_day_whose_name_needs_escaping(spark, tmp_path):
     assert wh.read("dex_usage_daily").count() == 2
     wh.replace_chain_days("dex_usage_daily", spark.createDataFrame([], DAILY), [(odd, day)], present=[])
     assert [r.chain_id for r in wh.read("dex_usage_daily").collect()] == ["bsc"]
+
+
+def test_backfill_then_report_numbers_rows_and_checks_every_chain_day(spark, loaded):
+    wh, swaps = loaded
+    report = load.backfill_then_report(spark, wh, _inputs(swaps), "2024-01-03", 2, clock=CLOCK)
+    daily = report.where("table_name = 'dex_usage_daily'").orderBy("position").collect()
+    assert [(r.position, r.chain_id, r.date.day, r.dex_name) for r in daily] == [
+        (1, "bsc", 1, "Uni"), (2, "bsc", 1, "Cake"), (3, "bsc", 1, "Curve"),
+        (4, "bsc", 2, "Cake"), (5, "bsc", 2, "Uni"), (6, "eth", 1, "Uni")]
+    checks = {(r.chain, r.date.day): (r.rows, r.legs) for r in wh.read_checks().collect()}
+    assert checks == {("bsc", 1): (6, 6), ("bsc", 2): (2, 2), ("eth", 1): (1, 1), ("eth", 2): (0, 0)}
