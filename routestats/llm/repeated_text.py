@@ -39,6 +39,7 @@ GROUPED_WINDOWS = 16
 SLAB_BYTES = 1 << 20
 _POSITION_BITS = 30
 RUN_COLUMNS = "row_key long, first long, last long, at long, key long, span long"
+GROUP_COLUMNS = f"{RUN_COLUMNS}, begin long"
 CONTEXT_COLUMNS = "row_key long, begin long, first long, last long, at long, piece long, bytes binary"
 
 
@@ -118,7 +119,8 @@ def _split(window: int, size: int):
     """Cut runs into groups of ``size`` windows; ``key`` covers the bytes that all of them share, ``span`` all their bytes.
 
     Groups are counted from the run's piece, so that equal windows of different
-    texts fall into the same group.
+    texts fall into the same group. A group keeps its run's ``begin``: a run that
+    is cut where a very long text is has its piece in common with the next one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,8 +140,8 @@ def _split(window: int, size: int):
             yield pa.record_batch([
                 pa.array(row_key[of]), pa.array(left), pa.array(right), pa.array(at[of]),
                 pa.array(mix(shared + mix(piece[of].view(U64) + group.astype(U64))).view(np.int64)),
-                pa.array(mix(span + mix(shape)).view(np.int64)),
-            ], names=["row_key", "first", "last", "at", "key", "span"])
+                pa.array(mix(span + mix(shape)).view(np.int64)), pa.array(begin[of]),
+            ], names=["row_key", "first", "last", "at", "key", "span", "begin"])
 
     return run
 
@@ -197,11 +199,11 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", window: int =
     edges = (variants.select("one.*", "key").groupBy("row_key")
              .agg(F.collect_list(F.struct("first", "last", "at", "key")).alias("runs")))
     contexts = stored(texts.join(edges, "row_key").mapInArrow(_contexts(window), CONTEXT_COLUMNS), f"{folder}/contexts")
-    groups = stored(_repeated(contexts.mapInArrow(_split(window, GROUPED_WINDOWS), RUN_COLUMNS), f"{folder}/shared"), f"{folder}/groups")
-    ends = groups.where("mixed").select("row_key", "at", "first", "last").join(
-        contexts.select("row_key", "at", "begin", "piece", "bytes"), ["row_key", "at"])
+    groups = stored(_repeated(contexts.mapInArrow(_split(window, GROUPED_WINDOWS), GROUP_COLUMNS), f"{folder}/shared"), f"{folder}/groups")
+    ends = groups.where("mixed").select("row_key", "at", "begin", "first", "last").join(
+        contexts.select("row_key", "at", "begin", "piece", "bytes"), ["row_key", "at", "begin"])
     windows = _repeated(ends.select("row_key", "begin", "first", "last", "at", "piece", "bytes")
-                        .mapInArrow(_split(window, 1), RUN_COLUMNS), f"{folder}/windows")
+                        .mapInArrow(_split(window, 1), GROUP_COLUMNS), f"{folder}/windows")
 
     whole = [found.where("not mixed"), copies, groups.where("not mixed"), windows]
     ranges = reduce(DataFrame.unionByName, [w.select("row_key", "first", "last") for w in whole])

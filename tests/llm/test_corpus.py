@@ -67,6 +67,16 @@ def test_repeated_windows_are_removed_like_a_plain_search(table, prose):
     assert remove_repeated_text(table([])).count() == 0
 
 
+def test_repeated_windows_of_very_long_texts(table):
+    rng = np.random.default_rng(5)
+    letters = [rng.integers(97, 123, n, dtype=np.uint8).tobytes().decode() for n in (3 << 20, 5 << 19, 500)]
+    passage = letters.pop()
+    cuts = [(1 << 20) - 250, (2 << 20) - 100]  # the passage lies where long texts are read in parts
+    rows = [(i, text[:cut] + passage + text[cut:]) for i, (text, cut) in enumerate(zip(letters, cuts))]
+    got = remove_repeated_text(table(rows)).select("row.doc_id", "text", "n_removed", "n_spans").collect()
+    assert {r.doc_id: (r.text == letters[r.doc_id], r.n_removed, r.n_spans) for r in got} == {0: (True, 500, 1), 1: (True, 500, 1)}
+
+
 def test_near_duplicates_are_the_components_of_a_full_comparison(table, prose):
     rows = _odd_rows(prose)
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for _, t in rows]
