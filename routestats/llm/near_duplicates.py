@@ -136,11 +136,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two documents are linked when 100 * shared shingles >= ``percent`` * all
     their shingles. ``component_id`` is the smallest id reachable over links and
-    ``kept`` marks the document that has it. A NULL or wordless text has no
-    shingles and no link, so it is its own component. Repeated rows are exact
-    copies of each other. A NULL id is never a component's smallest id; a
-    component of such rows alone has a NULL ``component_id`` and keeps its rows.
-    Other columns of ``docs`` play no part.
+    ``kept`` marks the document that has it; of several with that id, the one
+    with the least ``row_key``. A NULL or wordless text has no shingles and no
+    link, so it is its own component. Rows that repeat both id and text are one
+    document and marked alike. A NULL id is never a component's smallest id; a
+    component of such rows alone has a NULL ``component_id``. Other columns of
+    ``docs`` play no part.
     """
     spark = docs.sparkSession
     small_batches(spark)
@@ -150,8 +151,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows.mapInArrow(_signatures(width), "id long, row_key long, n_shingles long, set_id long, entries array<long>") \
         .write.parquet(f"{folder}/signatures")
     signatures = spark.read.parquet(f"{folder}/signatures")
+    # Documents in the order in which they are kept, those without an id last.
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key")
     classes = (signatures.where("n_shingles > 0").groupBy("set_id")
-               .agg(F.min("id").alias("least_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
+               .agg(F.min(order).alias("least"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
                     F.first("entries").alias("entries")))
 
     # A cluster is cut into blocks of bounded size, and each two blocks meet in one task.
@@ -169,20 +172,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
              .applyInArrow(_link_block(width, percent), "a long, b long"))
     linked = connected_components(links)
 
-    named = classes.select(F.col("set_id").alias("node"), "least_id").join(linked, "node")
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = named.join(least, "component").select(F.col("node").alias("set_id"), "component_id")
-    alone = classes.join(linked, classes.set_id == linked.node, "left_anti").select("set_id", F.col("least_id").alias("component_id"))
-    own = F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id"))
+    named = classes.select(F.col("set_id").alias("node"), "least").join(linked, "node")
+    least = named.groupBy("component").agg(F.min("least").alias("first"))
+    groups = named.join(least, "component").select(F.col("node").alias("set_id"), "first")
+    alone = classes.join(linked, classes.set_id == linked.node, "left_anti").select("set_id", F.col("least").alias("first"))
+    own = F.when(F.col("n_shingles") == 0, order).otherwise(F.col("first"))
     return (signatures.select("id", "n_shingles", "set_id", "row_key").join(groups.unionByName(alone), "set_id", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", own.alias("component_id"), F.col("id").eqNullSafe(own).alias("kept"), "row_key"))
+            .select(F.col("id").alias(id_col), "n_shingles", own["id"].alias("component_id"),
+                    (F.col("row_key") == own["row_key"]).alias("kept"), "row_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+    """``docs`` with exactly one row of each group of near-duplicates, one with the smallest id.
 
-    Rows that repeat both an id and its text are one document, kept or dropped together.
+    Rows that repeat both an id and its text are one document, of which one row stays.
     """
     kept = near_duplicates(docs, id_col, text_col, **options).where("kept").select("row_key")
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"), _row_key(id_col, text_col).alias("row_key"))
-    return rows.join(kept, "row_key", "left_semi").select("row.*")
+    # Repeated rows are dropped before the join, so that many of them do not meet in one task.
+    return rows.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi").select("row.*")

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import STAGES
 from routestats.llm.components import connected_components
 from routestats.llm.decontamination import benchmark_passages, remove_benchmark_passages
 from routestats.llm.language_model import score_documents
@@ -91,10 +92,22 @@ def test_near_duplicates_are_the_components_of_a_full_comparison(table, prose):
     expected = [(rows[i][0], len(sets[i]), least[group[i]]) for i in range(len(rows))]
     got = near_duplicates(table(rows)).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
-    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(table(rows)).collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 12]
+    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(table(rows)).collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12]
     assert near_duplicates(table([])).count() == 0
 
 
+def test_one_of_several_repeated_rows_keeps_its_text(spark, prose, tmp_path):
+    texts = [prose(120) for _ in range(4)]
+    near = f"{texts[3]} more"
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 3 + [(2, texts[2]), (3, texts[2]), (4, texts[3]), (4, near), (5, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = sorted(map(tuple, docs.collect()), key=repr)
+    assert left in [sorted([(1, texts[0]), (None, texts[1]), (2, texts[2]), (4, last), (5, "")], key=repr) for last in (texts[3], near)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
