@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from routestats.llm.decontamination import remove_benchmark_passages
 from routestats.llm.near_duplicates import drop_near_duplicates
 from routestats.llm.packing import pack_documents
-from routestats.llm.repeated_text import remove_repeated_text
+from routestats.llm.repeated_text import PASSAGE_WORDS, remove_repeated_text
 from routestats.llm.tables import as_documents, stored
 from routestats.llm.tokens import read_tokenizer
 from routestats.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
@@ -38,8 +38,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the long byte strings that occur more than once among them."""
-    return _recounted(as_documents(remove_repeated_text(docs), docs.columns))
+    """All documents, without the passages of more than 50 words that occur more than once among them."""
+    return _recounted(as_documents(remove_repeated_text(docs, window=PASSAGE_WORDS, by_words=True), docs.columns))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -57,11 +57,11 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class RangeHash:
-    """Hashes of byte ranges of one buffer; equal bytes give equal hashes wherever they lie."""
+    """Hashes of ranges of one buffer; equal bytes give equal hashes wherever they lie. A buffer of 64-bit hashes is taken as it is."""
 
     def __init__(self, data: np.ndarray, values: np.ndarray = BYTE_VALUES):
         self._sums = np.zeros(len(data) + 1, U64)
-        np.cumsum(values[data] * _powers(_BASE, len(data))[:len(data)], out=self._sums[1:])
+        np.cumsum((data if data.dtype == U64 else values[data]) * _powers(_BASE, len(data))[:len(data)], out=self._sums[1:])
         self._undo = _powers(_BASE_INVERSE, len(data) + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

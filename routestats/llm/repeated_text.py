@@ -15,6 +15,9 @@ exactly the repeated 400-byte windows.
   these share, and then into single windows.
 
 Texts are bytes here, since a repeated window may begin inside a character.
+
+Passages are found in the same way with words in place of bytes: a text is then
+the sequence of its words' hashes, and a window is a number of words.
 """
 
 from __future__ import annotations
@@ -30,11 +33,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from routestats.llm.hashing import U64, RangeHash, mix, slabs, text_buffer
+from routestats.llm.hashing import U64, WHITE_SPACE, RangeHash, mix, separator_table, slabs, text_buffer, word_bounds
 from routestats.llm.tables import as_rows, stored
 from routestats.session import new_work_dir
 
 WINDOW_BYTES = 400
+#: The shortest passage that counts as repeated when texts are compared by words.
+PASSAGE_WORDS = 51
 GROUPED_WINDOWS = 16
 SLAB_BYTES = 1 << 20
 _POSITION_BITS = 30
@@ -43,6 +48,47 @@ GROUP_COLUMNS = f"{RUN_COLUMNS}, begin long"
 CONTEXT_COLUMNS = "row_key long, begin long, first long, last long, at long, piece long, bytes binary"
 
 
+_SPACES = separator_table(WHITE_SPACE)
+#: Bytes that may stand around a word without being part of it: all ASCII characters but digits and letters.
+_AROUND = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: First bytes of the characters of Chinese and Japanese, which are written without spaces.
+_UNSPACED = np.isin(np.arange(256), range(0xE3, 0xEA))
+
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word, and per row the index of its first word; a character of an unspaced script is a word."""
+    starts, ends, _ = word_bounds(data, offsets, _SPACES)
+    single = np.flatnonzero(_UNSPACED[data])
+    if len(single):
+        # Such a character has three bytes, and what follows it begins a word too.
+        after = np.minimum(single + 3, len(data))
+        begins = np.unique(np.r_[starts, single, after[~np.isin(after, ends)]])
+        ends = np.minimum(ends[np.searchsorted(starts, begins, side="right") - 1], np.r_[begins[1:], len(data)])
+        starts = begins
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of words without the punctuation around them; a word of punctuation alone is taken whole."""
+    at = np.arange(len(data))
+    begins = np.minimum.accumulate(np.where(_AROUND[data], len(data), at)[::-1])[::-1][starts]
+    stops = np.maximum.accumulate(np.where(_AROUND[data], 0, at + 1))[ends - 1]
+    bare = (begins < ends) & (stops > starts)
+    return RangeHash(data)(np.where(bare, begins, starts), np.where(bare, stops, ends))
+
+
+def _symbols(texts: pa.Array, by_words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """What windows consist of, and the row offsets in it: the bytes of the texts, or the hashes of their words."""
+    data, offsets = text_buffer(texts)
+    if not by_words:
+        return data, offsets
+    starts, ends, first = _words(data, offsets)
+    cuts = [*np.unique(np.searchsorted(starts, np.arange(0, len(data), SLAB_BYTES))), len(starts)]
+    hashes = [_word_hashes(data[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a])
+              for a, b in zip(cuts, cuts[1:]) if a < b]
+    return np.concatenate([np.zeros(0, U64), *hashes]), first
+
+
 def _sliding_argmin(values: np.ndarray, width: int) -> np.ndarray:
     """Position of the least value in each window of ``width`` values; of equal ones the leftmost."""
     keyed = (values >> U64(_POSITION_BITS) << U64(_POSITION_BITS)) | np.arange(len(values), dtype=U64)
@@ -73,10 +119,10 @@ def _runs_of(data: np.ndarray, offsets: np.ndarray, window: int) -> dict[str, np
             "piece": pieces[owner], "span": mix(hashes(first, last + window) + mix(shape))}
 
 
-def _runs(window: int):
+def _runs(window: int, by_words: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, 1, SLAB_BYTES):
-            data, offsets = text_buffer(slab.column(1))
+            data, offsets = _symbols(slab.column(1), by_words)
             # A very long text is read in overlapping parts, so that memory stays bounded.
             for begin in range(0, max(1, len(data) if len(slab) == 1 else 1), SLAB_BYTES):
                 part = data[begin:begin + SLAB_BYTES + window - 1] if len(slab) == 1 else data
@@ -99,11 +145,11 @@ def _repeated(items: DataFrame, folder: str) -> DataFrame:
     return items.join(stored(groups, folder), "key")
 
 
-def _contexts(window: int):
-    """The bytes that each listed run covers, from ``begin`` on."""
+def _contexts(window: int, by_words: bool):
+    """The bytes, or hashes of words, that each listed run covers, from ``begin`` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, 1, SLAB_BYTES):
-            data, offsets = text_buffer(slab.column(1))
+            data, offsets = _symbols(slab.column(1), by_words)
             runs = slab.column(2)
             row = np.repeat(np.arange(len(slab)), pc.list_value_length(runs).to_numpy())
             first, last, at, piece = (runs.flatten().field(i).to_numpy() for i in range(4))
@@ -115,7 +161,7 @@ def _contexts(window: int):
     return run
 
 
-def _split(window: int, size: int):
+def _split(window: int, size: int, by_words: bool):
     """Cut runs into groups of ``size`` windows; ``key`` covers the bytes that all of them share, ``span`` all their bytes.
 
     Groups are counted from the run's piece, so that equal windows of different
@@ -126,6 +172,8 @@ def _split(window: int, size: int):
         for batch in batches:
             row_key, begin, first, last, at, piece = (batch.column(i).to_numpy() for i in range(6))
             data, offsets = text_buffer(batch.column(6))
+            if by_words:
+                data, offsets = data.view(U64), offsets // U64().itemsize
             low, high = (at - last) // size, (at - first) // size
             n = high - low + 1
             of = np.repeat(np.arange(len(batch)), n)
@@ -146,18 +194,23 @@ def _split(window: int, size: int):
     return run
 
 
-def _removal(window: int):
+def _removal(window: int, by_words: bool):
     names = ["row", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, 1, SLAB_BYTES):
             data, offsets = text_buffer(slab.column(1))
+            if by_words:
+                starts, ends, first = _words(data, offsets)
             kept, removed, spans = [], [], []
             for i, ranges in enumerate(slab.column(2)):
                 own = data[offsets[i]:offsets[i + 1]]
                 if ranges.is_valid:
                     firsts, lasts = (ranges.values.field(k).to_numpy() for k in (0, 1))
-                    edges = np.bincount(firsts, minlength=len(own) + 1) - np.bincount(lasts + window, minlength=len(own) + 1)
+                    stops = lasts + window
+                    if by_words:
+                        firsts, stops = starts[first[i] + firsts] - offsets[i], ends[first[i] + stops - 1] - offsets[i]
+                    edges = np.bincount(firsts, minlength=len(own) + 1) - np.bincount(stops, minlength=len(own) + 1)
                     covered = np.cumsum(edges[:-1]) > 0
                     kept.append(own[~covered].tobytes())
                     removed.append(int(covered.sum()))
@@ -175,7 +228,7 @@ def _removal(window: int):
     return run
 
 
-def remove_repeated_text(docs: DataFrame, text_col: str = "text", window: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeated_text(docs: DataFrame, text_col: str = "text", window: int = WINDOW_BYTES, by_words: bool = False) -> DataFrame:
     """Per document: ``row`` (its other columns), the remaining ``text``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``.
 
     Every byte goes that lies in a string of ``window`` bytes which also starts
@@ -185,11 +238,14 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", window: int =
     that remain; ``text`` drops characters of which only a part remains. A NULL
     text counts as empty, repeated rows are copies of each other, and an empty
     table gives an empty one.
+
+    With ``by_words`` a window is a number of words instead. Words lie between
+    white space and are equal whatever punctuation and white space is around them.
     """
     folder = new_work_dir(docs.sparkSession, "repeated-text")
     rows = as_rows(docs, text_col).withColumn("row_key", F.xxhash64("row", "text"))
     texts = rows.select("row_key", "text")
-    runs = texts.mapInArrow(_runs(window), RUN_COLUMNS)
+    runs = texts.mapInArrow(_runs(window, by_words), RUN_COLUMNS)
     found = stored(_repeated(runs, f"{folder}/pieces"), f"{folder}/runs")
 
     mixed = found.where("mixed")
@@ -198,12 +254,12 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", window: int =
     copies = mixed.join(variants.where("n > 1"), ["key", "span"], "left_semi")
     edges = (variants.select("one.*", "key").groupBy("row_key")
              .agg(F.collect_list(F.struct("first", "last", "at", "key")).alias("runs")))
-    contexts = stored(texts.join(edges, "row_key").mapInArrow(_contexts(window), CONTEXT_COLUMNS), f"{folder}/contexts")
-    groups = stored(_repeated(contexts.mapInArrow(_split(window, GROUPED_WINDOWS), GROUP_COLUMNS), f"{folder}/shared"), f"{folder}/groups")
+    contexts = stored(texts.join(edges, "row_key").mapInArrow(_contexts(window, by_words), CONTEXT_COLUMNS), f"{folder}/contexts")
+    groups = stored(_repeated(contexts.mapInArrow(_split(window, GROUPED_WINDOWS, by_words), GROUP_COLUMNS), f"{folder}/shared"), f"{folder}/groups")
     ends = groups.where("mixed").select("row_key", "at", "begin", "first", "last").join(
         contexts.select("row_key", "at", "begin", "piece", "bytes"), ["row_key", "at", "begin"])
     windows = _repeated(ends.select("row_key", "begin", "first", "last", "at", "piece", "bytes")
-                        .mapInArrow(_split(window, 1), GROUP_COLUMNS), f"{folder}/windows")
+                        .mapInArrow(_split(window, 1, by_words), GROUP_COLUMNS), f"{folder}/windows")
 
     whole = [found.where("not mixed"), copies, groups.where("not mixed"), windows]
     ranges = reduce(DataFrame.unionByName, [w.select("row_key", "first", "last") for w in whole])
@@ -211,4 +267,4 @@ def remove_repeated_text(docs: DataFrame, text_col: str = "text", window: int =
     schema = StructType([StructField("row", rows.schema["row"].dataType), StructField("text", StringType()),
                          *[StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")],
                          StructField("kept_sha256", StringType())])
-    return rows.join(ranges, "row_key", "left").select("row", "text", "ranges").mapInArrow(_removal(window), schema)
+    return rows.join(ranges, "row_key", "left").select("row", "text", "ranges").mapInArrow(_removal(window, by_words), schema)

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, without_repeated_text
 from routestats.llm.components import connected_components
 from routestats.llm.decontamination import benchmark_passages, remove_benchmark_passages
 from routestats.llm.language_model import score_documents
@@ -78,6 +78,18 @@ def test_repeated_windows_of_very_long_texts(table):
     assert {r.doc_id: (r.text == letters[r.doc_id], r.n_removed, r.n_spans) for r in got} == {0: (True, 500, 1), 1: (True, 500, 1)}
 
 
+def test_repeated_passages_of_51_words_are_removed(spark, prose):
+    words = [f"w{i}" for i in range(51)]
+    passage, short = " ".join(words), " ".join(f"s{i}" for i in range(50))
+    unspaced = "".join(chr(0x4E00 + 7 * i) for i in range(60))
+    a, b, c, d = (prose(n) for n in (70, 300, 20, 90))
+    rows = [(1, f"{a} {passage}. {b}"), (2, f"{c}\n({passage}, {d}"), (3, f"{a[:50]} {short} {c}"), (4, f"{short} {d[:60]}"),
+            (5, f"x{unspaced}y"), (6, f"{unspaced} z"), (7, None), (8, "\n".join(words[:50])), (9, " - ".join("abc"))]
+    got = dict(without_repeated_text(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect())
+    expected = {**dict(rows), 1: f"{a}  {b}", 2: f"{c}\n {d}", 5: "xy", 6: " z", 7: ""}
+    assert got == expected
+
+
 def test_near_duplicates_are_the_components_of_a_full_comparison(table, prose):
     rows = _odd_rows(prose)
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for _, t in rows]
