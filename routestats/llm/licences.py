@@ -64,10 +64,18 @@ KNOWN_LICENCES = [
 ]
 
 
+#: What begins a holder's name after "copyright" or "(c)": a capital, but not of a word with which licence texts go on there.
+_HOLDER = (r"(?!(?i:act|and|disclaimers?|holders?|interests?|laws?|licen[cs]es?|notices?|or|owners?|ownership|permissions?|"
+           r"statements?|treaty|you)\b)[\p{Lu}\p{Lo}]")
+#: A line that states a copyright. Wrapped licence texts have other lines that begin with the same word, or with an item (c).
+_COPYRIGHT_LINE = (r"^[\s/*#;-]*+(?:©|(?i:copyright\s*+(?:\(c\)|©))|(?i:all rights reserved)\W*$|"
+                   r"(?i:(?:\(c\)\s*+)?+copyright\b|\(c\))[\s:,]*+(?:(?i:by)\s++)?+(?:[<\[{]|\d{4}|" + _HOLDER + "))")
+
+
 def plain(line: Column) -> Column:
     """A line's letters and digits, folded, with one space for all else; nothing if it is a copyright line."""
     words = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-    return F.when(line.rlike(r"(?i)^[\s/*#;-]*+(?:copyright\b|\(c\)|©|all rights reserved\W*$)"), F.lit("")).otherwise(words)
+    return F.when(line.rlike(_COPYRIGHT_LINE), F.lit("")).otherwise(words)
 
 
 def respelt(words: Column) -> Column:

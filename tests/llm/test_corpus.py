@@ -6,6 +6,7 @@ import collections
 import math
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from corpus_pipeline import STAGES, without_repeated_text
 from routestats.llm.components import connected_components
 from routestats.llm.decontamination import benchmark_passages, remove_benchmark_passages
 from routestats.llm.language_model import score_documents
-from routestats.llm.licences import licence_digests, scan_licences
+from routestats.llm.licences import KNOWN_LICENCES, licence_digests, scan_licences
 from routestats.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from routestats.llm.packing import pack_documents
 from routestats.llm.phrase_index import PhraseIndex
@@ -212,3 +213,19 @@ def test_licences_in_any_layout(spark, table):
     docs = table([(1, text), (2, "Words.\n  released under the MIT licence.\nMore."), (3, None), (4, "!"), (5, "other")])
     found = {(r.doc_id, r.licence, r.whole_text, r.n_lines) for r in scan_licences(docs, known).collect()}
     assert found == {(1, "Demo-1.0", True, 0), (2, "MIT", False, 1)}
+
+
+def test_licences_wrapped_at_any_width(spark, table):
+    known = {text: spdx for spdx, text in KNOWN_LICENCES if len(text) > 500}
+    docs, expected = [], {}
+    for text, spdx in known.items():
+        # Copyright lines stand on their own; all other text is wrapped anew.
+        parts = re.split(r"(?m)^(\s*Copyright (?:\(C\)|\(c\)|\[).*)$", text)
+        layouts = ["\n".join(p if i % 2 else textwrap.fill(p, width, break_long_words=False) for i, p in enumerate(parts))
+                   for width in (40, 72, 79, 120)]
+        layouts += [text, "\n".join(p if i % 2 else re.sub(r"(?i)\s(copyright|\(c\))", r"\n\1", p) for i, p in enumerate(parts))]
+        for layout in layouts:
+            expected[len(docs)] = spdx
+            docs.append((len(docs), f"Copyright 2020 Somebody\n(c) Some Body, Inc.\ncopyright by Others\n\n{layout}"))
+    found = scan_licences(table(docs), licence_digests(spark)).where("whole_text").collect()
+    assert {r.doc_id: r.licence for r in found} == expected
