@@ -10,7 +10,10 @@ short licence notices stand.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +48,25 @@ agreed to in writing, software distributed under the License is distributed on a
 ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    """(SPDX identifier, text) of the licences in ``licence_texts``, in the forms in which they are handed on."""
+    for file in files("routestats.llm").joinpath("licence_texts").iterdir():
+        spdx, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        yield spdx, text
+        # The terms without the advice on how to apply them.
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        yield from ((spdx, terms), (spdx, terms + end))
+        # The terms without the title, or the remarks of the publisher, that a ruler sets apart.
+        yield spdx, max(re.split(r"\n=+\n", text), key=len)
+        if spdx.startswith("BSD"):
+            for form in (text, re.sub(r"(?m)^\s*\d\. ", "", text), re.sub(r"(?m)^\s*\* ", "1. ", text, count=1).replace("* ", "2. ")):
+                yield from ((spdx, form), (spdx, f"BSD {spdx[4]}-Clause License\n{form}"), (spdx, f"The BSD {spdx[4]}-Clause License\n{form}"))
+
+
 #: Licence texts and the notices that stand for them, by SPDX identifier.
 KNOWN_LICENCES = [
+    *_full_texts(),
     ("MIT", _MIT), ("MIT", "MIT License " + _MIT), ("MIT", "The MIT License (MIT) " + _MIT), ("ISC", _ISC), ("ISC", "ISC License " + _ISC),
     ("Apache-2.0", _APACHE_NOTICE),
     *[(spdx, form.format(name)) for spdx, name in [

@@ -219,8 +219,8 @@ def test_licences_wrapped_at_any_width(spark, table):
     known = {text: spdx for spdx, text in KNOWN_LICENCES if len(text) > 500}
     docs, expected = [], {}
     for text, spdx in known.items():
-        # Copyright lines stand on their own; all other text is wrapped anew.
-        parts = re.split(r"(?m)^(\s*Copyright (?:\(C\)|\(c\)|\[).*)$", text)
+        # Lines that state a copyright stay as they are; all other text is wrapped anew.
+        parts = re.split(r"(?m)^(.*Copyright (?:\(C\)|\(c\)|\[).*)$", text)
         layouts = ["\n".join(p if i % 2 else textwrap.fill(p, width, break_long_words=False) for i, p in enumerate(parts))
                    for width in (40, 72, 79, 120)]
         layouts += [text, "\n".join(p if i % 2 else re.sub(r"(?i)\s(copyright|\(c\))", r"\n\1", p) for i, p in enumerate(parts))]
@@ -229,3 +229,5 @@ def test_licences_wrapped_at_any_width(spark, table):
             docs.append((len(docs), f"Copyright 2020 Somebody\n(c) Some Body, Inc.\ncopyright by Others\n\n{layout}"))
     found = scan_licences(table(docs), licence_digests(spark)).where("whole_text").collect()
     assert {r.doc_id: r.licence for r in found} == expected
+    assert set(expected.values()) == {"MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only",
+                                      "LGPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"}
