@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routestats.llm.collocations import collocations
 from routestats.llm.decontamination import benchmark_passages
 from routestats.llm.language_model import score_documents
 from routestats.llm.licences import licence_digests, scan_licences
@@ -88,3 +89,8 @@ def licences(spark: SparkSession, folder: str) -> DataFrame:
 def context_totals(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents and tokens fit each context limit."""
     return context_limits(length_histogram(_documents(spark, folder), read_tokenizer()))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of two to four words of each language."""
+    return collocations(spark.read.parquet(table_path(folder, "documents")).select("lang", "text"))
