@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from routestats.llm.collocations import collocations
 from routestats.llm.decontamination import benchmark_passages
+from routestats.llm.jaccard_join import similar_texts
 from routestats.llm.language_model import score_documents
 from routestats.llm.licences import licence_digests, scan_licences
 from routestats.llm.main_text import extract_main_text
@@ -94,3 +95,8 @@ def context_totals(spark: SparkSession, folder: str) -> DataFrame:
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 best collocations of two to four words of each language."""
     return collocations(spark.read.parquet(table_path(folder, "documents")).select("lang", "text"))
+
+
+def similar_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that each document is similar to, directly or through others, at 80 % of shared shingles."""
+    return similar_texts(_documents(spark, folder))
