@@ -7,9 +7,10 @@ the frequency of the prefix with one more word. The totals of prefixes, the
 frequencies of what remains behind a cut, and the most frequent longer phrase
 around a phrase are all read from that one table.
 
-Words and prefixes travel as 64-bit hashes in sorted, compressed arrays. The
-hash of a phrase is its prefix' hash times a factor plus the next word's hash,
-so a stripe's prefix need not be sent beside the phrase.
+Stripes travel as sorted, compressed arrays of phrase hashes. The hash of a
+phrase is its prefix' hash, rotated, XOR the next word's hash. So neither prefix
+nor next word is sent: 24 bits of the next word's hash are, which find the few
+words it can be, and the right one leads to a known prefix.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routestats.llm.hashing import FOLDED_BYTE_VALUES, U64, RangeHash, separator_table, slabs, text_buffer, word_bounds
@@ -40,14 +41,14 @@ SLAB_BYTES = 1 << 20
 #: How many words of text have their stripes built together, and how much text gives the stripes that one task merges.
 BLOCK_WORDS = 3_000_000
 RANGE_BYTES = 12 << 20
-_FACTOR = 0xD1342543DE82EF95
-_INVERSE = pow(_FACTOR, -1, 2**64)
+_ROTATION = 21
+_TAG_BITS = 24
 _PIECE_ENDS = separator_table(b".,;:!?\n\x0b\x0c\r")
 _SEPARATORS = separator_table(b" \t") | _PIECE_ENDS
 
 _WORD = "lang string, word string, phrase long, hash long, n long"
-_PART = "part int, entries long, phrases binary, nexts binary, counts binary"
-_STRIPE = "phrase long, prefix long, next long, n long"
+_PART = "part int, entries long, phrases binary, tags binary, counts binary"
+_STRIPE = "phrase long, tag long, n long"
 
 
 def _language_hash(lang: str) -> np.uint64:
@@ -55,6 +56,17 @@ def _language_hash(lang: str) -> np.uint64:
     return RangeHash(data)(np.array([0]), np.array([len(data)]))[0]
 
 
+def _longer(prefixes: np.ndarray, nexts: np.ndarray) -> np.ndarray:
+    """Hashes of phrases with one more word."""
+    return (prefixes << U64(_ROTATION) | prefixes >> U64(64 - _ROTATION)) ^ nexts
+
+
+def _prefix(phrase: Column, last: Column) -> Column:
+    """The hash of a phrase without its last word."""
+    rotated = phrase.bitwiseXOR(last)
+    return F.shiftrightunsigned(rotated, _ROTATION).bitwiseOR(F.shiftleft(rotated, 64 - _ROTATION))
+
+
 def _packed(values: np.ndarray) -> bytes:
     """An array compressed with the first, second and further bytes of its values together."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
@@ -87,7 +99,7 @@ def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each few texts by language: the stripe of the empty prefix."""
     for slab in slabs(batches, 1, 8 * SLAB_BYTES):
         words, langs, _, (data, starts, ends, names, lang) = _words_of(slab.column(0), slab.column(1))
-        phrases = langs * U64(_FACTOR) + words
+        phrases = _longer(langs, words)
         found, at, counts = np.unique(phrases, return_index=True, return_counts=True)
         lengths = (ends - starts)[at]
         spelled = pa.LargeStringArray.from_buffers(
@@ -104,22 +116,22 @@ def _stripes(n_parts: int):
         words, langs, begins = (np.concatenate(x) for x in zip(*parts))
         parts.clear()
         piece = np.cumsum(begins, dtype=np.int32)
-        phrases = langs * U64(_FACTOR) + words
+        phrases = _longer(langs, words)
         del langs, begins
         for length in range(2, LONGEST + 1):
-            phrases = phrases[:len(words) - length + 1] * U64(_FACTOR) + words[length - 1:]
+            phrases = _longer(phrases[:len(words) - length + 1], words[length - 1:])
             within = np.flatnonzero(piece[length - 1:] == piece[:len(phrases)])
             found, at, counts = np.unique(phrases[within], return_index=True, return_counts=True)
-            nexts = words[within[at] + length - 1]
+            tags = (words[within[at] + length - 1] & U64((1 << _TAG_BITS) - 1)).astype(np.uint32)
             bounds = np.concatenate([[0], np.searchsorted(found, edges), [len(found)]])
             own = [(part, slice(a, b)) for part, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             yield pa.record_batch([
                 pa.array([part for part, _ in own], pa.int32()), pa.array([at.stop - at.start for _, at in own], pa.int64()),
                 # Sorted hashes lie close together, so their distances are short numbers.
                 pa.array([_packed(np.diff(found[at], prepend=U64(0))) for _, at in own], pa.binary()),
-                pa.array([pa.compress(nexts[at].tobytes(), codec="zstd", asbytes=True) for _, at in own], pa.binary()),
+                pa.array([_packed(tags[at]) for _, at in own], pa.binary()),
                 pa.array([_packed(counts[at].astype(np.uint32)) for _, at in own], pa.binary()),
-            ], names=["part", "entries", "phrases", "nexts", "counts"])
+            ], names=["part", "entries", "phrases", "tags", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, n_words = [], 0
@@ -138,27 +150,27 @@ def _stripes(n_parts: int):
 def _merge(least: int):
     """Merge the stripes of one range and keep the phrases that occur at least ``least`` times."""
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, nexts, counts = [], [], []
+        columns: tuple[list[np.ndarray], ...] = ([], [], [])
         for batch in parts:
-            for n, phrase, following, count in zip(*(batch.column(name).to_pylist() for name in ("entries", "phrases", "nexts", "counts"))):
-                phrases.append(np.cumsum(_unpacked(phrase, n, U64), dtype=U64))
-                nexts.append(np.frombuffer(pa.decompress(following, 8 * n, codec="zstd"), U64))
-                counts.append(_unpacked(count, n, np.uint32))
-        phrase, following, count = (np.concatenate(x) for x in (phrases, nexts, counts))
-        del phrases, nexts, counts
+            for n, *packed in zip(*(batch.column(name).to_pylist() for name in ("entries", "phrases", "tags", "counts"))):
+                for column, values, kind in zip(columns, packed, (U64, np.uint32, np.uint32)):
+                    column.append(_unpacked(values, n, kind))
+                columns[0][-1] = np.cumsum(columns[0][-1], dtype=U64)
+        phrase, tag, count = map(np.concatenate, columns)
+        for column in columns:
+            column.clear()
         order = np.argsort(phrase, kind="stable")
         phrase = phrase[order]
         begins = np.flatnonzero(np.r_[True, phrase[1:] != phrase[:-1]])
         total = np.add.reduceat(count[order], begins, dtype=np.int64)
         begins, total = begins[total >= least], total[total >= least]
-        phrase, following = phrase[begins], following[order[begins]]
-        prefix = (phrase - following) * U64(_INVERSE)
-        yield pa.record_batch([*(pa.array(x.view(np.int64)) for x in (phrase, prefix, following)), pa.array(total)], names=["phrase", "prefix", "next", "n"])
+        yield pa.record_batch([pa.array(phrase[begins].view(np.int64)), pa.array(tag[order[begins]].astype(np.int64)), pa.array(total)],
+                              names=["phrase", "tag", "n"])
 
     return run
 
 
-def _phrase(words, first=1, length=None):
+def _phrase(words: Column, first: int | Column = 1, length: int | Column | None = None) -> Column:
     """Words of an array, from the ``first`` on, with a space between them."""
     return F.array_join(F.slice(words, first, F.size(words) if length is None else length), " ")
 
@@ -175,12 +187,13 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     words = vocabulary.where(F.col("n") >= least)
     level = words.select("lang", "phrase", F.array("word").alias("words"), "n")
     levels = [level]
-    nexts = words.select("lang", F.col("hash").alias("next"), "word")
+    tag = F.col("hash").bitwiseAND(F.lit((1 << _TAG_BITS) - 1))
+    spelled = stored(merged.join(words.select("lang", "word", "hash", tag.alias("tag")), "tag")
+                     .select("lang", "phrase", _prefix(F.col("phrase"), F.col("hash")).alias("prefix"), "word", "n"), f"{folder}/spelled")
     for length in range(2, LONGEST + 1):
         # A frequent phrase has a frequent prefix, which was spelled in the step before.
-        level = (merged.join(level.select("lang", "words", F.col("phrase").alias("prefix")), "prefix").join(nexts, ["lang", "next"])
-                 .select("lang", "phrase", F.concat("words", F.array("word")).alias("words"), "n"))
-        level = stored(level, f"{folder}/phrases-{length}")
+        level = stored(spelled.join(level.select("lang", "words", F.col("phrase").alias("prefix")), ["lang", "prefix"])
+                       .select("lang", "phrase", F.concat("words", F.array("word")).alias("words"), "n"), f"{folder}/phrases-{length}")
         levels.append(level)
     phrases = reduce(DataFrame.unionByName, levels).select("lang", "words", _phrase(F.col("words")).alias("phrase"), "n")
     return phrases, vocabulary.groupBy("lang").agg(F.sum("n").alias("n"))
