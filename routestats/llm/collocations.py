@@ -39,7 +39,7 @@ NO_LANGUAGE = "und"
 
 SLAB_BYTES = 1 << 20
 #: How many words of text have their stripes built together, and how much text gives the stripes that one task merges.
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 1_200_000
 RANGE_BYTES = 12 << 20
 _ROTATION = 21
 _TAG_BITS = 24
@@ -97,7 +97,7 @@ def _words_of(langs: pa.Array, texts: pa.Array):
 
 def _vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each few texts by language: the stripe of the empty prefix."""
-    for slab in slabs(batches, 1, 8 * SLAB_BYTES):
+    for slab in slabs(batches, 1, 2 * SLAB_BYTES):
         words, langs, _, (data, starts, ends, names, lang) = _words_of(slab.column(0), slab.column(1))
         phrases = _longer(langs, words)
         found, at, counts = np.unique(phrases, return_index=True, return_counts=True)
