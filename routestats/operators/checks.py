@@ -64,19 +64,23 @@ def assert_publishable(violations: DataFrame) -> None:
         raise PublishBlocked(f"stored tables break constraints: {detail}")
 
 
-def _classify(swaps: DataFrame, tokens: TokenList) -> DataFrame:
-    """Add ``_excluded``: a token is NULL or exactly equals a listed token."""
+def classify(swaps: DataFrame, tokens: TokenList) -> DataFrame:
+    """Add ``_excluded``, a token is NULL or exactly equals a listed token, and ``_kept``, what ``exclude_tokens`` keeps.
+
+    The two are opposites, but that an empty list keeps records with a NULL token.
+    """
     values, table = _token_values(tokens)
     any_null = F.col("inputToken").isNull() | F.col("outputToken").isNull()
     if table is None:
         listed = (F.col("inputToken").isin(values) | F.col("outputToken").isin(values)) if values else F.lit(False)
-        return swaps.withColumn("_excluded", any_null | listed)
+        excluded = F.coalesce(any_null | listed, F.lit(True))
+        return swaps.withColumn("_excluded", excluded).withColumn("_kept", ~excluded if values else F.lit(True))
     listed = broadcast_if_bounded(table.where(F.col("token").isNotNull()).distinct())
     flagged = swaps.join(
         listed.select(F.col("token").alias("inputToken"), F.lit(True).alias("_in_listed")), "inputToken", "left"
     ).join(listed.select(F.col("token").alias("outputToken"), F.lit(True).alias("_out_listed")), "outputToken", "left")
     hit = F.col("_in_listed").isNotNull() | F.col("_out_listed").isNotNull()
-    return flagged.withColumn("_excluded", any_null | hit)
+    return flagged.withColumn("_excluded", any_null | hit).withColumn("_kept", ~F.col("_excluded"))
 
 
 def validate_swaps(swaps: DataFrame, tokens: TokenList) -> DataFrame:
@@ -85,7 +89,7 @@ def validate_swaps(swaps: DataFrame, tokens: TokenList) -> DataFrame:
     Each row is put in the first class that fits. ``legs`` counts the legs the
     well-formed rows yield, computed per row without unnesting.
     """
-    classed = _classify(swaps, tokens).select(
+    classed = classify(swaps, tokens).select(
         "chain", "date", "request", "_excluded", J.parse_document("request").alias("doc")
     )
     null_request = F.col("request").isNull()
@@ -114,7 +118,7 @@ def validate_parsed(swaps: DataFrame, docs: DataFrame, tokens: TokenList) -> Dat
     not parsed a second time: NULL and excluded records are counted from plain
     columns, the rest from the parsed documents.
     """
-    plain = _classify(swaps, tokens).groupBy("chain", "date").agg(
+    plain = classify(swaps, tokens).groupBy("chain", "date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("request").isNull()).alias("null_request"),
         F.count_if(F.col("request").isNotNull() & F.col("_excluded")).alias("excluded"),

@@ -63,6 +63,29 @@ def entry_count(doc: Column) -> Column:
     return _count_entries(doc, J.is_object)
 
 
+LEG_ARRAY = "array<struct<plan_index:int,router_index:int,dex_name:string,weight:int>>"
+
+
+def leg_array(doc: Column, text: Column | str) -> Column:
+    """All legs of a parsed document as one array (``LEG_ARRAY``), in order of their position; NULL for a NULL document.
+
+    With its legs in one value a record stays one row, so record counts and
+    rollups can come from a single pass over the payloads.
+    """
+    def of_router(plan_index: Column, router: Column, router_index: Column) -> Column:
+        named = F.filter(J.dex_entries(router), lambda e: J.is_object(e) & J.raw_dex(e).isNotNull())
+        return F.transform(named, lambda e: F.struct(
+            plan_index.cast("int").alias("plan_index"), router_index.cast("int").alias("router_index"),
+            J.clean_dex_name(J.raw_dex(e)).alias("dex_name"), J.weight_to_int(J.raw_weight(e)).alias("weight")))
+
+    def joined(parts: Column) -> Column:
+        return F.flatten(F.filter(parts, lambda part: part.isNotNull()))
+
+    plans = F.transform(J.indexed_route_plans(doc, text), lambda p: joined(
+        F.transform(J.sub_routers(p["plan"]), lambda router, i: of_router(p["plan_index"], router, i))))
+    return F.when(doc.isNotNull(), F.coalesce(joined(plans), F.array().cast(LEG_ARRAY)))
+
+
 def explode_route_plans(kept: DataFrame) -> DataFrame:
     """One row per route plan, with its 0-based position and number of sub-routers."""
     with_doc = kept.select(*_keys(), "request", J.parse_document("request").alias("doc"))

@@ -1,46 +1,78 @@
-"""Incremental refresh: recompute the chain-days whose files landed since the last run.
-
-The file listing says when each data file landed (``modified_at``). Files newer
-than the stored checkpoint mark their (chain, date) as touched; those whole
-days are rolled up again from all their records and replace the stored days,
-which absorbs late files without any watermark. The newest ``modified_at`` seen
-becomes the next checkpoint, kept in a small table next to the stored tables so
-a restarted job resumes where the last successful one ended: files at or before
-the checkpoint are never read twice, later ones are never missed.
+"""Incremental refresh: recompute the chain-days that received files since the last run.
+
+The file listing says which data files there are. A ledger next to the stored
+tables keeps the path of every file that a load has read, so a file is new if
+its path is, whatever its time stamp says: a file copied in late with an old
+time, or listed later with the time of an earlier one, is loaded once. The
+chain-days of new files are rolled up again from all their records and replace
+the stored days, which absorbs late files without any watermark. Paths join the
+ledger after the tables are written, so a run that stops midway is completed by
+the next one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routestats.operators import filters, rollups, routes
-from routestats.operators.sizing import broadcast_if_bounded
-from routestats.plans.load import LoadInputs
-from routestats.plans.warehouse import Warehouse, chain_day_keys, stamp
-from routestats.schemas import DAILY, HOURLY, SWAP_RECORD, conform
+from routestats.operators import filters
+from routestats.plans.load import LoadInputs, compute_days, load_chain_days, publish_days
+from routestats.plans.warehouse import Warehouse, chain_day_keys
+from routestats.schemas import SWAP_RECORD
+from routestats.session import new_work_dir
 from routestats.streaming import feeds
 
-# Small tables next to the stored ones: the listing checkpoint, and the arrivals stream's sink and progress.
+# Small tables next to the stored ones: the files read, the listing checkpoint, and the arrivals stream's sink and progress.
+LEDGER_TABLE = "_files_read"
 STATE_TABLE = "_refresh_checkpoint"
 ARRIVALS_TABLE = "_arrivals"
 ARRIVALS_STATE = "_arrivals_refreshed"
 
 
-def touched_days(swap_files: DataFrame, since: dt.datetime | None) -> DataFrame:
-    """(chain_id, date) of every listed file that landed after ``since`` (all files when None)."""
-    newer = swap_files if since is None else swap_files.where(F.col("modified_at") > F.lit(since))
-    return newer.select(F.col("chain").alias("chain_id"), "date").distinct()
+def files_read(wh: Warehouse) -> DataFrame | None:
+    """The paths of all files that loads have read, or None before the first."""
+    try:
+        return wh.spark.read.schema("file_path string").parquet(wh.path(LEDGER_TABLE))
+    except AnalysisException:
+        return None
+
+
+def unread_files(wh: Warehouse, swap_files: DataFrame) -> DataFrame:
+    """Listed files whose path is not in the ledger."""
+    known = files_read(wh)
+    return swap_files if known is None else swap_files.join(known, "file_path", "left_anti")
+
 
+def _remember(files: DataFrame, wh: Warehouse) -> None:
+    files.select("file_path").distinct().write.mode("append").parquet(wh.path(LEDGER_TABLE))
 
-def refresh_legs(inputs: LoadInputs, keys: DataFrame) -> DataFrame:
-    """Legs of every record of the given chain-days (a semi-join, so only those days are read)."""
-    day_swaps = inputs.swaps.join(keys.withColumnRenamed("chain_id", "chain"), ["chain", "date"], "left_semi")
-    return routes.route_legs(filters.exclude_tokens(filters.has_request(day_swaps), inputs.excluded_tokens))
+
+def data_files(swap_files: DataFrame) -> DataFrame:
+    """Parquet files of the listing, without markers and hidden files."""
+    name = F.element_at(F.split("file_path", "/"), -1)
+    return swap_files.where(name.endswith(".parquet") & ~F.substring(name, 1, 1).isin(".", "_"))
+
+
+def load_unread_files(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, swap_files: DataFrame,
+                      clock: dt.datetime | None = None) -> DataFrame:
+    """Load every chain-day that holds an unread data file, whole; return one row for each.
+
+    A row has ``chain_id``, ``date``, ``new_files``, the data files read for the
+    first time, and ``records_processed``, the hourly and daily rows of the day.
+    A chain-day whose load failed keeps its files unread.
+    """
+    folder = new_work_dir(spark, "unread-files")
+    listed = filters.keep_chains(data_files(swap_files), list(inputs.chains))
+    unread_files(wh, listed).select(F.col("chain").alias("chain_id"), "date", "file_path").write.parquet(folder)
+    files = spark.read.parquet(folder)
+    log = load_chain_days(spark, wh, inputs, files.select("chain_id", "date"), clock)
+    done = log.where("status = 'success'").select("chain_id", F.col("run_date").alias("date"), "records_processed")
+    loaded = files.join(done, ["chain_id", "date"])
+    _remember(loaded, wh)
+    return loaded.groupBy("chain_id", "date").agg(F.count_distinct("file_path").alias("new_files"), F.first("records_processed").alias("records_processed"))
 
 
 def refresh_days(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, keys: DataFrame,
@@ -49,20 +81,13 @@ def refresh_days(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, keys: D
 
     Returns the new daily rows of those days (none for a day that no longer has legs).
     """
-    keys = broadcast_if_bounded(filters.keep_chains(keys.select("chain_id", "date").distinct(), list(inputs.chains),
-                                                    column="chain_id"))
-    legs = hourly = daily = refresh_legs(inputs, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        hourly = conform(stamp(rollups.usage_hourly(legs), "created_at", clock), HOURLY).persist()
-        daily = conform(stamp(rollups.usage_daily(legs), "created_at", clock), DAILY).persist()
-        touched, present = chain_day_keys(keys), chain_day_keys(daily)
-        wh.replace_chain_days("dex_usage_hourly", hourly, touched, present)
-        wh.replace_chain_days("dex_usage_daily", daily, touched, present)
-    finally:
-        for df in (legs, hourly, daily):
-            df.unpersist()
+    touched = chain_day_keys(filters.keep_chains(keys.select("chain_id", "date"), list(inputs.chains), column="chain_id"))
+    done = publish_days(wh, compute_days(spark, inputs, touched), clock)
+    for table in ("dex_usage_hourly", "dex_usage_daily"):
+        wh.clear_chain_days(table, set(touched) - set(done))
     wh.rebuild_totals(F.lit(clock).cast("timestamp") if clock else F.current_timestamp())
-    return wh.read("dex_usage_daily").join(keys, ["chain_id", "date"], "left_semi").drop("created_at")
+    listed = spark.createDataFrame(touched, "chain_id string, date date")
+    return wh.read("dex_usage_daily").join(listed, ["chain_id", "date"], "left_semi").drop("created_at")
 
 
 def refresh_from_arrivals(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, swaps_root: str,
@@ -103,16 +128,21 @@ def write_checkpoint(spark: SparkSession, wh: Warehouse, value: dt.datetime, tab
 
 def incremental_refresh(spark: SparkSession, wh: Warehouse, inputs: LoadInputs, swap_files: DataFrame,
                         checkpoint: dt.datetime | None = None, clock: dt.datetime | None = None) -> DataFrame:
-    """Refresh touched days in the stored tables; return the new daily rows of those days.
+    """Refresh the days of new files in the stored tables; return the new daily rows of those days.
 
-    ``checkpoint`` overrides the stored one (for a first run). The next
-    checkpoint is the newest ``modified_at`` among the files considered, and is
-    only recorded after the tables are written.
+    New are the files that no earlier refresh has seen. ``checkpoint`` is for a
+    first run over tables that were loaded before: files that landed up to then
+    count as seen. The newest ``modified_at`` of the listing is recorded as the
+    next checkpoint, for reports; the ledger of files decides.
     """
-    since = checkpoint if checkpoint is not None else read_checkpoint(spark, wh)
-    newer = swap_files if since is None else swap_files.where(F.col("modified_at") > F.lit(since))
-    newest = newer.agg(F.max("modified_at")).first()[0]
-    out = refresh_days(spark, wh, inputs, touched_days(swap_files, since), clock)
+    folder = new_work_dir(spark, "refresh")
+    listed = swap_files if checkpoint is None else swap_files.where(F.col("modified_at") > F.lit(checkpoint))
+    unread_files(wh, listed).select(F.col("chain").alias("chain_id"), "date", "file_path", "modified_at").write.parquet(folder)
+    files = spark.read.parquet(folder)
+    out = refresh_days(spark, wh, inputs, files, clock)
+    older = swap_files.where(F.col("modified_at") <= F.lit(checkpoint)).select("file_path") if checkpoint is not None else files.select("file_path").limit(0)
+    _remember(unread_files(wh, files.select("file_path").unionByName(older)), wh)
+    newest = files.agg(F.max("modified_at")).first()[0]
     if newest is not None:
         write_checkpoint(spark, wh, newest)
     return out

@@ -18,6 +18,7 @@ totals, log, and a failed load is recovered by re-running it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,12 +26,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from routestats.operators import rollups
+from routestats.operators.filters import keep_chains
 from routestats.operators.frames import union_all
 from routestats.schemas import RUN_LOG, STORED_TABLES, TOTAL, conform
 
 
 # Data-quality counts recorded by each load, next to the stored tables.
 CHECKS_TABLE = "_load_checks"
+# Declared, as are all tables in folders, so that a chain named 056 is not read back as a number.
+LOAD_CHECKS = ("chain string, date date, rows long, null_request long, excluded long, malformed long, no_legs long, legs long, "
+               "checked_at timestamp")
 
 
 class Warehouse:
@@ -105,21 +110,28 @@ class Warehouse:
         ).partitionBy("chain_id", "date").parquet(self.path(name))
         if present is None:
             present = chain_day_keys(rows)
-        emptied = set(chain_day_keys(touched)) - set(present)
-        data_schema = StructType([f for f in schema.fields if f.name not in ("chain_id", "date")])
+        self.clear_chain_days(name, set(chain_day_keys(touched)) - set(present))
+
+    def clear_chain_days(self, name: str, keys: Iterable[tuple[str, dt.date]]) -> None:
+        """Leave no rows in the given chain-days."""
+        data_schema = StructType([f for f in self.schema(name).fields if f.name not in ("chain_id", "date")])
         empty = self.spark.createDataFrame([], data_schema)
-        for chain_id, date in sorted(emptied):
+        for chain_id, date in sorted(keys):
             folder = f"{self.path(name)}/chain_id={partition_text(chain_id)}/date={date.isoformat()}"
             empty.write.mode("overwrite").parquet(folder)
 
-    def rebuild_totals(self, run_time: Column) -> None:
-        """Rebuild all-time totals from the daily table (reads daily, writes totals)."""
-        totals = rollups.cumulative_from_daily(self.read("dex_usage_daily")).withColumn(
-            "last_updated", run_time.cast("timestamp")
-        )
+    def rebuild_totals(self, run_time: Column, chains: Iterable[str] | None = None) -> None:
+        """Rebuild all-time totals from the daily table, of all chains or of the given ones alone."""
+        daily = keep_chains(self.read("dex_usage_daily"), chains, column="chain_id")
+        totals = rollups.cumulative_from_daily(daily).withColumn("last_updated", run_time.cast("timestamp"))
         clustered(conform(totals, TOTAL), ("chain_id",)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "static"
+            "partitionOverwriteMode", "static" if chains is None else "dynamic"
         ).partitionBy("chain_id").parquet(self.path("dex_usage_total"))
+        if chains is not None:
+            left = {row.chain_id for row in daily.select("chain_id").distinct().collect()}
+            empty = self.spark.createDataFrame([], StructType([f for f in TOTAL.fields if f.name != "chain_id"]))
+            for chain_id in sorted(set(chains) - left):
+                empty.write.mode("overwrite").parquet(f"{self.path('dex_usage_total')}/chain_id={partition_text(chain_id)}")
 
     def append_log(self, rows: DataFrame) -> None:
         conform(rows, RUN_LOG).write.mode("append").parquet(self.path("etl_run_log"))
@@ -130,7 +142,7 @@ class Warehouse:
             "partitionOverwriteMode", "dynamic").partitionBy("chain", "date").parquet(self.path(CHECKS_TABLE))
 
     def read_checks(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(CHECKS_TABLE))
+        return self.spark.read.schema(LOAD_CHECKS).parquet(self.path(CHECKS_TABLE))
 
 
 # Characters that partition folder names write as %XX (besides control characters), as Hive-style writers do.

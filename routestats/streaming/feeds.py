@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from routestats.operators import filters, rollups, routes
 from routestats.operators.filters import keep_flagged
@@ -108,7 +108,14 @@ def late_line_flags(lines: DataFrame, grace_hours: int = 25) -> DataFrame:
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     """Committed output of a file sink (uncommitted files of a failed batch are ignored)."""
-    return spark.read.parquet(path)
+    return read_chain_folders(spark, path)
+
+
+def read_chain_folders(spark: SparkSession, path: str) -> DataFrame:
+    """A table in folders by chain, whose ids stay text even where they look like numbers."""
+    found = spark.read.parquet(path).schema
+    kinds = {"chain": StringType(), "chain_id": StringType(), "date": DateType()}
+    return spark.read.schema(StructType([StructField(f.name, kinds.get(f.name, f.dataType)) for f in found])).parquet(path)
 
 
 def refresh_from_legs_sink(spark: SparkSession, legs_path: str, table_path: str, grain: str) -> DataFrame:
@@ -138,4 +145,4 @@ def refresh_from_legs_sink(spark: SparkSession, legs_path: str, table_path: str,
         "chain_id", "date"
     ).parquet(table_path)
     newest.write.mode("append").parquet(progress)
-    return spark.read.parquet(table_path)
+    return read_chain_folders(spark, table_path)
