@@ -37,7 +37,7 @@ SIMILARITY_PERCENT = 80
 COUNTER_BITS = 22
 #: Parts of the table of counters that are summed on their own.
 COUNTER_PARTS = 32
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 512 << 10
 
 _SET = "id long, row_key long, n_shingles long, set_id long, group_id long, prefix array<long>, n_indexed int"
 

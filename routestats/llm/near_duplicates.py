@@ -32,7 +32,7 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 ENTRIES = 20
 ROWS_PER_ENTRY = 3
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 512 << 10
 BLOCK_CLASSES = 1000
 BLOCK_SHINGLES = 1_000_000
 

@@ -41,7 +41,7 @@ WINDOW_BYTES = 400
 #: The shortest passage that counts as repeated when texts are compared by words.
 PASSAGE_WORDS = 51
 GROUPED_WINDOWS = 16
-SLAB_BYTES = 1 << 20
+SLAB_BYTES = 512 << 10
 _POSITION_BITS = 30
 RUN_COLUMNS = "row_key long, first long, last long, at long, key long, span long"
 GROUP_COLUMNS = f"{RUN_COLUMNS}, begin long"
