@@ -8,6 +8,7 @@ loop over characters.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -79,6 +80,14 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Python workers wait for later tasks and would hold it meanwhile."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slabs(batches: Iterator[pa.RecordBatch], column: int, slab_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut record batches into runs of rows whose texts hold about ``slab_bytes``, to bound memory."""
     for batch in batches:
@@ -88,6 +97,7 @@ def slabs(batches: Iterator[pa.RecordBatch], column: int, slab_bytes: int) -> It
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + slab_bytes, side="right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    release_memory()
 
 
 def separator_table(separators: bytes) -> np.ndarray:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routestats.llm.components import connected_components
-from routestats.llm.hashing import U64, mix, slabs, stream
+from routestats.llm.hashing import U64, mix, release_memory, slabs, stream
 from routestats.llm.shingles import shingle_sets
 from routestats.llm.tables import small_batches
 from routestats.session import new_work_dir
@@ -106,6 +106,7 @@ def _link_block(width: int, percent: int):
         texts = table.column("text").combine_chunks()
         texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).take(pa.array(first))
         pairs = list(_linked(shingle_sets(texts, width), percent)) if len(ids) > 1 else []
+        release_memory()
         return pa.table({"a": pa.array([int(ids[i]) for i, _ in pairs], pa.int64()),
                          "b": pa.array([int(ids[j]) for _, j in pairs], pa.int64())})
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from routestats.llm.decontamination import SEPARATORS
-from routestats.llm.hashing import FOLDED_BYTE_VALUES, U64, RangeHash, mix, separator_table, slabs, text_buffer, word_bounds
+from routestats.llm.hashing import FOLDED_BYTE_VALUES, U64, RangeHash, mix, release_memory, separator_table, slabs, text_buffer, word_bounds
 from routestats.llm.tables import as_rows
 
 #: At most so many labelled rows are learnt from, the first in the order of a hash of their id.
@@ -84,6 +84,8 @@ def _train(rows: pd.DataFrame) -> pd.DataFrame:
             z[at] += slope - (np.sqrt(n[at] + slope * slope) - np.sqrt(n[at])) / ALPHA * w
             n[at] += slope * slope
     w = weights(np.arange(len(names) + 1))
+    del features, known, documents, local, texts, parts, rows
+    release_memory()
     return pd.DataFrame({"feature": np.append(names, -1), "weight": w})[w != 0]
 
 
