@@ -30,7 +30,7 @@ from routestats.llm.tokens import word_encoder
 MAX_TOKENS = 4096
 END_ID = 2
 POOL = 512
-SLAB_BYTES = 4 << 20
+SLAB_BYTES = 1 << 20
 
 
 class Packer:
@@ -135,10 +135,11 @@ def _pieces(definition: str, end_id: int, limits: tuple[int, int, int]):
         for slab in slabs(batches, 1, SLAB_BYTES):
             ids, offsets = encode(slab.column(1))
             prompts, prompt_offsets = encode(slab.column(2))
+            rows = slab.column(0).take(pa.array(range(len(slab))))  # a copy, since a part of the batch would hold all its texts
             for i in range(len(slab)):
                 prompt = prompts[prompt_offsets[i]:prompt_offsets[i + 1]]
                 own = np.concatenate([prompt, ids[offsets[i]:offsets[i + 1]], [end_id]]).astype("<u4")
-                held[seen] = slab.column(0).slice(i, 1), own
+                held[seen] = rows.slice(i, 1), own
                 packer.add(seen, len(own), len(prompt))
                 seen += 1
                 if len(packer.examples()) >= POOL:

@@ -19,7 +19,7 @@ from routestats.llm.hashing import FOLD, text_buffer
 
 
 #: Pieces remembered between batches; the memory is dropped and begun anew beyond it.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 #: Words encoded in one call, with a space between them.
 JOINED_WORDS = 1000
 
