@@ -11,7 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routestats.functions.share import round_percentage
 from routestats.functions.timefmt import parse_block_time, time_bucket
+from routestats.operators import routes
 from routestats.operators.rollups import with_share
 
 WEEK = 7
@@ -89,3 +91,24 @@ def dex_usage_by_pair(legs: DataFrame) -> DataFrame:
     counts = legs.groupBy(*pair, "dex_name").agg(
         F.count(F.lit(1)).alias("usage_count"), F.countDistinct("orderId").alias("unique_orders"))
     return with_share(counts, pair)
+
+
+def top_token_pairs(kept: DataFrame, top: int = 15) -> DataFrame:
+    """The most routed token pairs of each chain by number of legs, ties by input and then output token.
+
+    All pairs are counted, however many there are; a count is one row per pair
+    after partial sums. Orders are only told apart for the pairs that are kept.
+    """
+    doc = F.col("doc")
+    swaps = routes.parsed(kept, ("inputToken", "outputToken")).select(
+        "chain_id", "inputToken", "outputToken", "orderId", routes.leg_count(doc).alias("legs"))
+    pair = ["chain_id", "inputToken", "outputToken"]
+    counts = swaps.groupBy(*pair).agg(F.sum("legs").alias("usage_count")).where("usage_count > 0")
+    order = Window.partitionBy("chain_id").orderBy(F.desc("usage_count"), "inputToken", "outputToken")
+    best = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    whole = counts.groupBy("chain_id").agg(F.sum("usage_count").alias("chain_total"))
+    best = best.join(whole, "chain_id").withColumn("percentage", round_percentage("usage_count", "chain_total"))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"b.{c}")) for c in pair]
+    orders = (swaps.where("legs > 0").alias("s").join(best.alias("b"), same, "inner").groupBy("b.chain_id", "b.rank")
+              .agg(F.count_distinct("s.orderId").alias("unique_orders")))
+    return best.join(orders, ["chain_id", "rank"]).select("chain_id", "rank", "inputToken", "outputToken", "usage_count", "unique_orders", "percentage")
