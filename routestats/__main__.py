@@ -5,7 +5,9 @@ Commands:
 * ``init``      create the stored tables under ``--warehouse`` where absent;
 * ``daily``     load ``--date`` (default: yesterday, UTC) for every enabled chain;
 * ``backfill``  load ``--begin`` .. ``--end``, or the last ``--days`` days, in one pass, and write the report if ``--out`` is given;
-* ``refresh``   recompute the days touched by files listed after the stored checkpoint;
+* ``catchup``   load every day before ``--date`` (default: today, UTC) that has swaps but no successful latest run;
+* ``repair``    list stored days that no longer match their swaps, and load them again;
+* ``refresh``   recompute the days of listed files that no earlier refresh has seen;
 * ``arrivals``  recompute the days of swap files that arrived since the last run (file stream);
 * ``report``    check the stored tables and write the dashboard data sets for ``--chain``, or for every chain;
 * ``export``    write the stored rollups to ``--out``: the daily table as CSV (``--format csv``) or
@@ -34,7 +36,7 @@ from routestats.sources.tables import SourceTables, read_swap_records
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="routestats", description=__doc__.split("\n")[0])
-    p.add_argument("command", choices=["init", "daily", "backfill", "refresh", "arrivals", "report", "export"])
+    p.add_argument("command", choices=["init", "daily", "backfill", "catchup", "repair", "refresh", "arrivals", "report", "export"])
     p.add_argument("--warehouse", required=True, help="folder of the stored tables")
     p.add_argument("--swaps", help="swap records: a table or a chain=/date=/hour= folder root")
     p.add_argument("--config", help="folder with chain_config.parquet and excluded_tokens.parquet")
@@ -90,6 +92,10 @@ def main(argv: list[str] | None = None) -> int:
         load.backfill(spark, wh, _inputs(spark, args), begin, end).show()
         if args.out:
             _publish(wh, args)
+    elif args.command == "catchup":
+        load.catch_up(spark, wh, _inputs(spark, args), args.date or dt.datetime.now(dt.timezone.utc).date()).show()
+    elif args.command == "repair":
+        load.repair_stale_days(spark, wh, _inputs(spark, args)).show()
     elif args.command == "refresh":
         files = SourceTables(spark, args.config).swap_files()
         incremental.incremental_refresh(spark, wh, _inputs(spark, args), files).groupBy("chain_id", "date").count().show()
