@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from routestats.jobs.swaps import SPAN_BEGIN, SPAN_END, kept_swaps, legs_of
-from routestats.operators import activity, checks, filters, quality, summaries
+from routestats.operators import activity, checks, filters, order_days, quality, summaries
 from routestats.plans.parsed import read_parsed, store_parsed
 from routestats.session import new_work_dir
 from routestats.sources.tables import SourceTables
@@ -45,3 +45,19 @@ def store_parsed_swaps(spark: SparkSession, root: str) -> DataFrame:
 def top_token_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The 15 most routed token pairs of each chain."""
     return activity.top_token_pairs(kept_swaps(SourceTables(spark, root)))
+
+
+def _stored_orders(spark: SparkSession, root: str) -> DataFrame:
+    folder = new_work_dir(spark, "order-days")
+    order_days.store_order_days(legs_of(SourceTables(spark, root)), folder)
+    return order_days.read_order_days(spark, folder)
+
+
+def exact_totals_history(spark: SparkSession, root: str) -> DataFrame:
+    """All-time totals with exact distinct orders as they stood after each day, from the stored orders of every day."""
+    return order_days.totals_history(_stored_orders(spark, root))
+
+
+def merge_dex_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The daily rollup with all spellings of a DEX under the most used one."""
+    return order_days.usage_by_common_name(_stored_orders(spark, root))

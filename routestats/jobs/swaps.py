@@ -105,7 +105,10 @@ def records_processed(spark: SparkSession, root: str) -> DataFrame:
 
 def densify_series(spark: SparkSession, root: str) -> DataFrame:
     """The hourly rollup zero-filled: each chain-day's hours crossed with that day's DEX names."""
-    return views.densify_hourly(rollups.usage_hourly(legs_of(SourceTables(spark, root))))
+    # The grid reads the rollup three times, so that it is stored first and payloads are parsed once.
+    folder = new_work_dir(spark, "hourly-usage")
+    rollups.usage_hourly(legs_of(SourceTables(spark, root))).write.parquet(folder)
+    return views.densify_hourly(spark.read.parquet(folder))
 
 
 def audit_timestamps(spark: SparkSession, root: str, clock: str = "2026-02-15 09:00:00") -> DataFrame:

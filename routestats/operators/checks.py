@@ -210,10 +210,9 @@ def source_availability(swaps: DataFrame, chains: DataFrame, begin: dt.date, end
 
 def dex_name_variants(legs: DataFrame) -> DataFrame:
     """Names that differ only by case, surrounding white space or Unicode form, within a chain."""
-    names = legs.groupBy("chain_id", "dex_name").agg(F.count(F.lit(1)).alias("legs"))
-    folded = names.withColumn("folded", fold_name(F.col("dex_name")))
-    groups = folded.groupBy("chain_id", "folded").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2)
-    return folded.join(groups, ["chain_id", "folded"], "left_semi").select("chain_id", "folded", "dex_name", "legs")
+    names = legs.groupBy("chain_id", "dex_name").agg(F.count(F.lit(1)).alias("legs")).withColumn("folded", fold_name("dex_name"))
+    counted = names.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("chain_id", "folded")))
+    return counted.where(F.col("_n") >= 2).select("chain_id", "folded", "dex_name", "legs")
 
 
 def _sides(fine: DataFrame, coarse: DataFrame, keys: list[str]) -> DataFrame:
