@@ -28,6 +28,8 @@ from routestats.llm.tables import as_rows
 from routestats.llm.tokens import word_encoder
 
 MAX_TOKENS = 4096
+#: So many documents share a sequence at most, which keeps sequences from being made of scraps.
+MAX_SEGMENTS = 16
 END_ID = 2
 POOL = 512
 SLAB_BYTES = 1 << 20
@@ -57,29 +59,44 @@ class Packer:
         pool = self._pool
         demands = np.array([(n, 1, n - free) for _, _, n, free in pool], np.int64).reshape(-1, 3)
         live = np.ones(len(pool), bool)
+
+        def shorten(pick: int, size: int, piece: tuple[int, int, int, int]) -> None:
+            example, start, length, free = piece
+            pool[pick] = example, start + size, length - size, max(0, free - size)
+            demands[pick] = length - size, 1, length - size - pool[pick][3]
+            live[pick] = size < length
+
         while live.sum() > keep and demands[live, 0].sum() >= self._limits[0]:
-            left, offset = self._limits.copy(), 0
+            left, placed = self._limits.copy(), []
             while left[0] > 0:
                 fits = live & (demands <= left).all(axis=1)
-                if fits.any():
+                if fits.any() and (left[1] > 1 or not placed):
                     score = demands @ (left / self._limits.astype(float) ** 2)
                     pick = int(np.argmax(np.where(fits, score, -1.0)))
                     size = pool[pick][2]
                 else:
-                    # Nothing fits whole: the longest piece is cut to fill the sequence.
+                    # Nothing fits whole, or this is the last piece allowed: the longest is cut to fill the sequence.
                     pick = int(np.argmax(np.where(live, demands[:, 0], -1))) if live.any() else -1
                     size = self._head(left, pool[pick]) if pick >= 0 else 0
                     if size <= 0:
                         break
-                example, start, length, free = pool[pick]
+                placed.append((pick, size, pool[pick]))
+                left -= (size, 1, max(0, size - pool[pick][3]))
+                shorten(pick, size, pool[pick])
+            # A sequence that another limit ends early is cut back to a power of two, which needs no padding.
+            length = sum(size for _, size, _ in placed)
+            surplus = length - (1 << (length.bit_length() - 1)) if left[0] > 0 else 0
+            while surplus:
+                pick, size, piece = placed.pop()
+                kept = max(0, size - surplus)
+                surplus -= size - kept
+                shorten(pick, kept, piece)
+                if kept:
+                    placed.append((pick, kept, piece))
+            offset = 0
+            for _, size, (example, start, _, _) in placed:
                 yield example, start, size, self._next, offset
-                left -= (size, 1, max(0, size - free))
                 offset += size
-                if size == length:
-                    live[pick] = False
-                else:
-                    pool[pick] = (example, start + size, length - size, max(0, free - size))
-                    demands[pick] = (length - size, 1, length - size - pool[pick][3])
             self._next += 1
         self._pool = [p for p, open_ in zip(pool, live) if open_]
 
@@ -151,14 +168,15 @@ def _pieces(definition: str, end_id: int, limits: tuple[int, int, int]):
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, text_col: str = "text", prompt_col: str | None = None,
-                   max_tokens: int = MAX_TOKENS, max_segments: int | None = None, max_loss: int | None = None,
+                   max_tokens: int = MAX_TOKENS, max_segments: int = MAX_SEGMENTS, max_loss: int | None = None,
                    end_id: int = END_ID) -> DataFrame:
     """Per piece: ``row`` (the document's other columns), ``start``, ``length``, ``ids``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset``.
 
     A document's ids are those of its prompt, if there is one, then those of its
     text, then ``end_id``. The prompt bears no loss. No sequence has more than
     ``max_tokens`` tokens, ``max_segments`` pieces or ``max_loss`` tokens that
-    bear loss; the last two are not limited unless given. A NULL or empty text
+    bear loss; the last is not limited unless given. Every sequence is full or as
+    long as a power of two, so none needs padding. A NULL or empty text
     has the end id alone, repeated rows are packed each, and an empty table
     gives an empty one. ``tokenizer`` is a tokenizer's definition.
     """
@@ -167,5 +185,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, text_col: str = "text", prom
     fields = [*((c, LongType()) for c in ("start", "length")), ("ids", ArrayType(IntegerType())),
               *((c, LongType()) for c in ("ids_crc32", "doc_tokens", "sequence_id", "offset"))]
     schema = StructType([StructField("row", rows.schema["row"].dataType), *[StructField(c, kind) for c, kind in fields]])
-    limits = (max_tokens, max_segments or max_tokens, max_loss or max_tokens)
+    limits = (max_tokens, max_segments, max_loss or max_tokens)
     return rows.select("row", "text", prompt.alias("prompt")).mapInArrow(_pieces(tokenizer, end_id, limits), schema)

@@ -173,6 +173,10 @@ def test_packing_keeps_all_limits(spark, prose):
     docs = spark.createDataFrame(rows, "id long, question string, text string").coalesce(1)
     pieces = pack_documents(docs, read_tokenizer(), prompt_col="question", max_tokens=128, max_segments=5, max_loss=60).collect()
     assert max(collections.Counter(p.sequence_id for p in pieces).values()) <= 5
+    lengths = collections.Counter()
+    for p in pieces:
+        lengths[p.sequence_id] += p.length
+    assert all(n & (n - 1) == 0 for n in lengths.values())
     assert sum(p.length for p in pieces) == sum({p.row.id: p.doc_tokens for p in pieces}.values())
 
 
