@@ -1,9 +1,10 @@
-"""A small reader of HTML: elements with their place in the source, and the text blocks between them."""
+"""A small reader of HTML that takes time in proportion to a page's length, however broken the page is."""
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -23,21 +24,20 @@ ENDED_BY = {
 }
 #: The end of an open element is not looked for beyond these.
 _LIMITS = frozenset("table ul ol dl select article section div body html".split())
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    rf"|<(?P<raw>{'|'.join(RAW.split())})\b(?P<rawattrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.I | re.S)
+#: Elements that a start tag can end.
+_ENDS = {tag: frozenset(k for k, tags in ENDED_BY.items() if tag in tags) for tag in frozenset().union(*ENDED_BY.values())}
+_MARKUP = re.compile(rf"<(?:(?P<comment>!--)|(?P<other>[!?])|(?P<raw>{'|'.join(RAW.split())})\b|(?P<end>/?)(?P<tag>[a-z][^\s/>]*))", re.I)
+_RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW.split()}
+_TO_END_OF_TAG = re.compile(r"""(?:[^>"']+|"[^"]*"|'[^']*')*+>""")
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
 @dataclass
 class Element:
-    """An element, its parts in order (text or elements), and where its source begins and ends."""
+    """An element and its parts in order, text or elements."""
 
     tag: str
     attributes: str = ""
-    begin: int = 0
-    end: int = 0
     parts: list[str | Element] = field(default_factory=list)
 
     def attribute(self, name: str) -> str | None:
@@ -46,73 +46,70 @@ class Element:
             return None
         return next((html.unescape(a or b or c) for key, a, b, c in _ATTRIBUTE.findall(self.attributes) if key.lower() == name), None)
 
-    def elements(self) -> Iterator[Element]:
-        """The elements right below this one."""
-        return (part for part in self.parts if isinstance(part, Element))
+
+def _markup(source: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """(begin, end, tag, whether it is an end tag, attributes) of all markup; the tag is empty for what holds no text of the page.
+
+    Every character is looked at a bounded number of times: once a quote in a
+    tag is never closed, tags end at their next ``>``, and a tag without one is text.
+    """
+    at, quotes = 0, True
+    while found := _MARKUP.search(source, at):
+        begin, inside = found.span()
+        if found["comment"] or found["other"]:
+            end = source.find("-->" if found["comment"] else ">", inside)
+            at = len(source) if end < 0 else end + (3 if found["comment"] else 1)
+            yield begin, at, "", False, ""
+            continue
+        whole = _TO_END_OF_TAG.match(source, inside) if quotes else None
+        at = whole.end() if whole else source.find(">", inside) + 1
+        quotes = whole is not None
+        if not at:
+            return
+        if found["raw"]:
+            close = _RAW_ENDS[found["raw"].lower()].search(source, at)
+            at = close.end() if close else len(source)
+            yield begin, at, "", False, ""
+        else:
+            yield begin, at, found["tag"].lower(), bool(found["end"]), source[inside:at - 1]
 
 
 def parse(source: str) -> Element:
     """The tree of a page. Missing and surplus end tags are tolerated; scripts, styles and comments are left out."""
-    root = Element("html", end=len(source))
+    root = Element("html")
     stack, at = [root], 0
-    for found in _MARKUP.finditer(source):
-        if found.start() > at:
-            stack[-1].parts.append(source[at:found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
+    n_open: Counter[str] = Counter()
+    ending: list[int] = []  # places of the open elements that a start tag can end, or that keep it from ending others
+
+    def close(place: int) -> None:
+        n_open.subtract(element.tag for element in stack[place:])
+        del stack[place:]
+        while ending and ending[-1] >= place:
+            ending.pop()
+
+    for begin, end, tag, is_end, attributes in _markup(source):
+        if begin > at:
+            stack[-1].parts.append(source[at:begin])
+        at = end
         if not tag:
             continue
-        if found["end"]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            for closed in stack[place:] if place else ():
-                closed.end = found.end()
-            del stack[place or len(stack):]
+        if is_end:
+            if n_open[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
-        for i in range(len(stack) - 1, 0, -1):
-            if tag in ENDED_BY.get(stack[i].tag, ()):
-                for closed in stack[i:]:
-                    closed.end = found.start()
-                del stack[i:]
+        for i in reversed(ending) if tag in _ENDS else ():
+            if stack[i].tag in _ENDS[tag]:
+                close(i)
                 break
             if stack[i].tag in _LIMITS:
                 break
-        element = Element(tag, found["attrs"], found.start(), found.end())
+        element = Element(tag, attributes)
         stack[-1].parts.append(element)
-        if tag not in VOID and not found["attrs"].endswith("/"):
+        if tag not in VOID and not attributes.endswith("/"):
+            if tag in ENDED_BY or tag in _LIMITS:
+                ending.append(len(stack))
             stack.append(element)
+            n_open[tag] += 1
     if at < len(source):
         stack[-1].parts.append(source[at:])
-    for unclosed in stack:
-        unclosed.end = len(source)
     return root
-
-
-def text_blocks(element: Element, is_left_out) -> list[str]:
-    """The blocks of text below an element in page order, without the elements that ``is_left_out`` names."""
-    blocks, pieces = [], []
-
-    def close() -> None:
-        text = " ".join(html.unescape("".join(pieces)).split())
-        if text:
-            blocks.append(text)
-        pieces.clear()
-
-    # An explicit stack, since pages may be nested deeper than Python's own stack allows.
-    todo: list = [element]
-    while todo:
-        part = todo.pop()
-        if part is close:
-            close()
-        elif isinstance(part, str):
-            pieces.append(part)
-        elif part.tag == "br":
-            pieces.append(" ")
-        elif not is_left_out(part):
-            if part.tag in BLOCKS:
-                close()
-                todo.append(close)
-            todo.extend(reversed(part.parts))
-        elif part.tag in BLOCKS:
-            close()
-    close()
-    return blocks
