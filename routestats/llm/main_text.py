@@ -1,6 +1,6 @@
 """The main text of web pages, found by removing the template of each site.
 
-A page is read once into blocks of text. Every element that could be part of a
+A page is read into blocks of text. Every element that could be part of a
 template is hashed with all text in it. Spark counts on how many different pages
 of a host each hash stands, and elements that recur are deleted there. Prose
 inside an article is never taken for a template, so a paragraph that several
@@ -170,8 +170,9 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     folder = new_work_dir(pages.sparkSession, "main-text")
     rows = as_rows(pages, html_col, host=F.lower(F.regexp_extract(F.col(url_col), r"^(?:[^:/?#]+:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)))
     schema = StructType([rows.schema["row"], rows.schema["host"], *StructType.fromDDL(_PAGE)])
-    parsed = stored(rows.select("row", "text", "host").mapInArrow(_pages, schema), f"{folder}/pages")
-    elements = parsed.where("host <> ''").select("host", "page", F.inline("elements"))
+    parsed = rows.select("row", "text", "host").mapInArrow(_pages, schema)
+    # Only the elements are stored: reading the pages again costs less than keeping all their text.
+    elements = stored(parsed.where("host <> ''").select("host", "page", F.inline("elements")), f"{folder}/elements")
     recurring = elements.groupBy("host", "element").agg(F.count_distinct("page").alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
     recurring = stored(recurring.select("host", "element"), f"{folder}/recurring")
     templates = (elements.join(broadcast_if_bounded(recurring), ["host", "element"]).groupBy("host", "page")
