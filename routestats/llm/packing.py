@@ -46,6 +46,9 @@ class Packer:
     def add(self, example: int, length: int, without_loss: int) -> None:
         self._pool.append((example, 0, length, min(without_loss, length)))
 
+    def __len__(self) -> int:
+        return len(self._pool)
+
     def examples(self) -> list[int]:
         """The examples that still have a piece to place."""
         return [example for example, *_ in self._pool]
@@ -159,7 +162,7 @@ def _pieces(definition: str, end_id: int, limits: tuple[int, int, int]):
                 held[seen] = rows.slice(i, 1), own
                 packer.add(seen, len(own), len(prompt))
                 seen += 1
-                if len(packer.examples()) >= POOL:
+                if len(packer) >= POOL:
                     yield from placed(packer.pack(keep=POOL // 2))
                     held = {e: held[e] for e in packer.examples()}
         yield from placed(packer.finish())
