@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from routestats.llm.components import connected_components
 from routestats.llm.hashing import U64, mix, slabs
-from routestats.llm.shingles import shingle_sets
+from routestats.llm.shingles import SLAB_BYTES, full_sets, shingle_sets, similar_pairs
 from routestats.llm.tables import small_batches, stored
 from routestats.operators.sizing import broadcast_if_bounded
 from routestats.session import new_work_dir
@@ -37,7 +37,6 @@ SIMILARITY_PERCENT = 80
 COUNTER_BITS = 22
 #: Parts of the table of counters that are summed on their own.
 COUNTER_PARTS = 32
-SLAB_BYTES = 512 << 10
 
 _SET = "id long, row_key long, n_shingles long, set_id long, group_id long, prefix array<long>, n_indexed int"
 
@@ -105,25 +104,6 @@ def _prefixes(width: int, percent: int, rarity: np.ndarray):
     return run
 
 
-def _full_sets(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slabs(batches, 1, SLAB_BYTES):
-            sets = shingle_sets(slab.column(1), width)
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            yield pa.record_batch([slab.column(0), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))],
-                                  names=["set_id", "shingles"])
-
-    return run
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose full sets are similar."""
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
-
-
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Per document: its id, ``n_shingles`` and ``component_id``, the smallest id that it reaches over links.
@@ -164,8 +144,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     wanted = stars.select(F.col("a").alias("set_id")).unionByName(stars.select(F.col("b").alias("set_id"))).distinct()
     wanted = classes.join(wanted, "set_id").select("set_id", "row_key")
     sets = stored(texts.join(broadcast_if_bounded(wanted), "row_key").dropDuplicates(["set_id"]).select("set_id", "text")
-                  .mapInArrow(_full_sets(width), "set_id long, shingles array<long>"), f"{folder}/sets")
-    links = stored(_confirmed(stars, sets, percent), f"{folder}/links")
+                  .mapInArrow(full_sets(width), "set_id long, shingles array<long>"), f"{folder}/sets")
+    links = stored(similar_pairs(stars, sets, percent), f"{folder}/links")
 
     known = connected_components(links)
     placed = stored(classes.join(known.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -186,7 +166,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first, second = (placed.select(F.col("group_id").alias(group), F.col("set_id").alias(name), F.col("component").alias(f"{name}_component"))
                      for group, name in (("one", "a"), ("two", "b")))
     left = pairs.join(first, "one").join(second, "two").where("a_component <> b_component and (one <> two or a < b)").select("a", "b")
-    components = connected_components(links.unionByName(_confirmed(left, sets, percent)))
+    components = connected_components(links.unionByName(similar_pairs(left, sets, percent)))
 
     named = classes.select("set_id", "least").join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
     named = named.select("set_id", "least", F.coalesce("component", "set_id").alias("component"))

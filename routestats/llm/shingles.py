@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from routestats.llm.hashing import (
-    FOLDED_BYTE_VALUES, U64, WHITE_SPACE, RangeHash, mix, separator_table, stream, text_buffer, word_bounds,
+    FOLDED_BYTE_VALUES, U64, WHITE_SPACE, RangeHash, mix, separator_table, slabs, stream, text_buffer, word_bounds,
 )
 
+SLAB_BYTES = 512 << 10
 _SEPARATORS = separator_table(WHITE_SPACE)
 
 
@@ -36,3 +41,23 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
         else:
             out.append(words[:0])
     return out
+
+
+def full_sets(width: int):
+    """For ``mapInArrow`` over (set_id, text): the whole shingle set of each text, as (set_id, shingles)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs(batches, 1, SLAB_BYTES):
+            sets = shingle_sets(slab.column(1), width)
+            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+            yield pa.record_batch([slab.column(0), pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(sets).view(np.int64)))],
+                                  names=["set_id", "shingles"])
+
+    return run
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes whose full sets are similar."""
+    common = F.size(F.array_intersect("x", "y"))
+    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+            .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))

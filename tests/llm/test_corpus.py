@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, without_repeated_text
+from routestats.llm import near_duplicates as near_duplicates_module
 from routestats.llm.components import connected_components
 from routestats.llm.decontamination import benchmark_passages, remove_benchmark_passages
 from routestats.llm.language_model import score_documents
@@ -109,6 +110,37 @@ def test_near_duplicates_are_the_components_of_a_full_comparison(table, prose):
     assert near_duplicates(table([])).count() == 0
 
 
+def test_near_duplicates_among_shared_boilerplate(table, prose, monkeypatch):
+    """Families of copies with more and more words changed, and unrelated texts, all with the same made-up boilerplate."""
+    rng, boilerplate, texts = random.Random(5), prose(40), []
+    for _ in range(6):
+        base = prose(160).split()
+        for changed in (0, 1, 2, 3, 4, 5, 6, 9):
+            words = list(base)
+            for at in rng.sample(range(160), changed):
+                words[at] = prose(1) + "x"
+            texts.append(f"{boilerplate} {' '.join(words)}")
+    texts += [f"{boilerplate} {prose(70)}" for _ in range(250)]
+    words = [t.lower().split() for t in texts]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in words]
+    group = list(range(len(sets)))
+    for i in range(48):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                group = [group[j] if g == group[i] else g for g in group]
+    least = {g: group.index(g) for g in group}
+    compared, original = [], near_duplicates_module.similar_pairs
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return original(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "similar_pairs", counted)
+    got = near_duplicates(table(list(enumerate(texts)))).select("doc_id", "component_id").collect()
+    assert dict(map(tuple, got)) == {i: least[g] for i, g in enumerate(group)}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_one_of_several_repeated_rows_keeps_its_text(spark, prose, tmp_path):
     texts = [prose(120) for _ in range(4)]
     near = f"{texts[3]} more"
