@@ -3,20 +3,19 @@
 Texts with the same shingle set form one class, and only classes are compared.
 Two small collections of hashed MinHash rows stand in for many tables: a table
 key pairs one entry of the first collection with one of the second, so 34 + 34
-entries serve 1,156 tables.
+entries serve 1,156 tables. Entries that no other class has are dropped before
+pairs are formed, which leaves unrelated texts without a single key.
 
 Text that many documents share, such as a site's boilerplate, gives unrelated
 ones the same few entries. Similar sets have more entries in common than that,
-so each class leaves out its three most frequent entries of each collection: of
-four that two classes share, the rarest stays in both. With that, two texts of
-a similarity of 0.75 have no key in common with a probability of 5 in 100,000,
-and still meet where a third text connects them.
+so each class forms no keys from its three most frequent entries of each
+collection: of four that two classes share, both keep the rarest.
 
-In a group of many near-copies most pairs would say nothing new. Therefore each
-class is first compared with one leader, the class with the most frequent
-entries among those it meets. Table keys are then formed only from entries whose
-classes are not all connected yet, and only pairs that share a key and are not
-connected are compared. Nothing is capped.
+Classes that share a key, directly or through others, form a candidate
+cluster. Every pair of a cluster is compared on its full sets, block by block,
+so nothing is capped and a large cluster is spread over many tasks. At a
+similarity of 0.75 two texts share no key with a probability of 5 in 100,000,
+and still meet where a third text connects them.
 """
 
 from __future__ import annotations
@@ -29,10 +28,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routestats.llm.components import connected_components
-from routestats.llm.hashing import U64, mix, slabs, stream
-from routestats.llm.shingles import SLAB_BYTES, full_sets, shingle_sets, similar_pairs
-from routestats.llm.tables import small_batches, stored
-from routestats.operators.sizing import broadcast_if_bounded
+from routestats.llm.hashing import U64, mix, release_memory, slabs, stream
+from routestats.llm.shingles import shingle_sets
+from routestats.llm.tables import small_batches
 from routestats.session import new_work_dir
 
 SHINGLE_WORDS = 5
@@ -41,6 +39,9 @@ ENTRIES = 34
 ROWS_PER_ENTRY = 3
 #: The most frequent entries of a class in each collection, which form no keys.
 FREQUENT_ENTRIES = 3
+SLAB_BYTES = 512 << 10
+BLOCK_CLASSES = 1000
+BLOCK_SHINGLES = 1_000_000
 
 
 def _entries(sets: list[np.ndarray]) -> np.ndarray:
@@ -79,44 +80,60 @@ def _signatures(width: int):
     return run
 
 
-def _shared_entries(classes: DataFrame) -> DataFrame:
-    """(set_id, n_shingles, side, entry, weight): entries that other classes have too, but for the most frequent of each class.
+def _linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Index pairs that connect all sets linked at ``percent``: every pair is compared, a forest is returned."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    ids = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    begins = np.cumsum([0] + [len(s) for s in sets])
+    ids = np.concatenate([ids[begins[i]:begins[i + 1]] for i in order])
+    begins = np.concatenate([[0], np.cumsum(sizes)])
+    group = np.arange(len(sets))
+    marked = np.zeros(ids.max() + 1, bool)
+    for i in range(len(sets) - 1):
+        # Sets are in order of size; beyond the last candidate they are too large to reach the similarity.
+        last = int(np.searchsorted(sizes, sizes[i] * 100 // percent, side="right"))
+        if last <= i + 1:
+            continue
+        own = ids[begins[i]:begins[i + 1]]
+        marked[own] = True
+        common = np.add.reduceat(marked[ids[begins[i + 1]:begins[last]]], begins[i + 1:last] - begins[i + 1], dtype=np.int64)
+        marked[own] = False
+        near = np.flatnonzero(100 * common >= percent * (sizes[i] + sizes[i + 1:last] - common)) + i + 1
+        groups, at = np.unique(group[near], return_index=True)
+        for other, j in zip(groups, near[at]):
+            if other != group[i]:
+                yield int(order[i]), int(order[j])
+        group[np.isin(group, groups)] = group[i]
+
+
+def _link_block(width: int, percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        ids, first = np.unique(table.column("set_id").to_numpy(), return_index=True)
+        texts = table.column("text").combine_chunks()
+        texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).take(pa.array(first))
+        pairs = list(_linked(shingle_sets(texts, width), percent)) if len(ids) > 1 else []
+        release_memory()
+        return pa.table({"a": pa.array([int(ids[i]) for i, _ in pairs], pa.int64()),
+                         "b": pa.array([int(ids[j]) for _, j in pairs], pa.int64())})
 
-    ``weight`` tells how many classes have the entries of this one.
-    """
-    entries = classes.select("set_id", "n_shingles", F.posexplode("entries").alias("at", "entry"))
-    counts = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
-    # Both collections are of fixed size, so these lists are short.
-    lists = (entries.join(counts, "entry").groupBy("set_id", "n_shingles", (F.col("at") >= ENTRIES).cast("int").alias("side"))
-             .agg(F.sum("n").alias("weight"), F.sort_array(F.collect_list(F.struct("n", "entry")), asc=False).alias("found")))
-    return lists.select("set_id", "n_shingles", "side", "weight",
-                        F.explode(F.slice("found", FREQUENT_ENTRIES + 1, ENTRIES)["entry"]).alias("entry"))
-
-
-def _leaders(shared: DataFrame) -> DataFrame:
-    """(a, b): each class with the weightiest class that it shares an entry with."""
-    leading = shared.groupBy("entry").agg(F.max(F.struct("weight", "set_id")).alias("leader"))
-    return (shared.join(leading, "entry").groupBy("set_id").agg(F.max("leader")["set_id"].alias("b"))
-            .where("set_id <> b").select(F.col("set_id").alias("a"), "b"))
-
-
-def _open_pairs(shared: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """(a, b): classes that share a table key, could be similar by their sizes, and are not connected by ``links``."""
-    known = connected_components(links).withColumnRenamed("node", "set_id")
-    placed = shared.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    spread = F.min("component") < F.max("component")
-    open_entries = placed.groupBy("entry").agg(spread.alias("open")).where("open").select("entry")
-    placed = placed.join(open_entries, "entry")
-    right = placed.where("side = 1").select("set_id", F.col("entry").alias("second"))
-    keys = placed.where("side = 0").join(right, "set_id").select(
-        "set_id", "n_shingles", "component", F.xxhash64("entry", "second").alias("table_key"))
-    open_keys = keys.groupBy("table_key").agg(spread.alias("open")).where("open").select("table_key")
-    keys = keys.join(open_keys, "table_key")
-    one, two = (keys.select("table_key", *[F.col(c).alias(f"{side}_{c}") for c in ("set_id", "n_shingles", "component")]) for side in "ab")
-    return one.join(two, "table_key").where(
-        (F.col("a_component") < F.col("b_component"))
-        & (100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles"))
-    ).select(F.col("a_set_id").alias("a"), F.col("b_set_id").alias("b")).distinct()
+    return run
+
+
+def _candidate_clusters(classes: DataFrame) -> DataFrame:
+    """(node, component) of classes that share a table key with another class."""
+    entries = classes.select("set_id", F.posexplode("entries").alias("at", "entry"))
+    shared = entries.groupBy("entry").agg(F.count("*").alias("n")).where("n > 1")
+    counted = F.struct("n", "entry")
+    # All classes see the same counts, so that they leave out the same ones of the entries they share.
+    left, right = (F.slice(F.sort_array(F.collect_list(F.when(side, counted)), asc=False), FREQUENT_ENTRIES + 1, ENTRIES)["entry"]
+                   for side in (F.col("at") < ENTRIES, F.col("at") >= ENTRIES))
+    kept = entries.join(shared, "entry").groupBy("set_id").agg(left.alias("left"), right.alias("right"))
+    keys = (kept.select("set_id", "right", F.explode("left").alias("one")).select("set_id", "one", F.explode("right").alias("two"))
+            .select("set_id", F.xxhash64("one", "two").alias("table_key")))
+    leaders = keys.groupBy("table_key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("top")).where("leader < top")
+    edges = keys.join(leaders, "table_key").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    return connected_components(edges)
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -150,12 +167,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .agg(F.min(order).alias("least"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
                     F.first("entries").alias("entries")))
 
-    shared = stored(_shared_entries(classes), f"{folder}/shared")
-    wanted = classes.join(shared.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "row_key")
-    sets = stored(rows.select("row_key", "text").join(broadcast_if_bounded(wanted), "row_key").dropDuplicates(["set_id"])
-                  .select("set_id", "text").mapInArrow(full_sets(width), "set_id long, shingles array<long>"), f"{folder}/sets")
-    links = stored(similar_pairs(_leaders(shared), sets, percent), f"{folder}/links")
-    linked = connected_components(links.unionByName(similar_pairs(_open_pairs(shared, links, percent), sets, percent)))
+    # A cluster is cut into blocks of bounded size, and each two blocks meet in one task.
+    clusters = _candidate_clusters(classes).join(
+        classes.select(F.col("set_id").alias("node"), "row_key", "n_shingles"), "node")
+    blocks = clusters.groupBy("component").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_CLASSES, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("n_blocks"))
+    members = (clusters.join(blocks, "component")
+               .withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
+               .withColumn("other", F.explode(F.expr(
+                   "filter(sequence(0, n_blocks - 1), x -> x != block or n_blocks = 1)")))
+               .select("row_key", F.col("node").alias("set_id"), "component",
+                       F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    links = (rows.select("row_key", "text").join(members, "row_key").groupBy("component", "low", "high")
+             .applyInArrow(_link_block(width, percent), "a long, b long"))
+    linked = connected_components(links)
 
     named = classes.select(F.col("set_id").alias("node"), "least").join(linked, "node")
     least = named.groupBy("component").agg(F.min("least").alias("first"))

@@ -129,16 +129,17 @@ def test_near_duplicates_among_shared_boilerplate(table, prose, monkeypatch):
             if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: group.index(g) for g in group}
-    compared, original = [], near_duplicates_module.similar_pairs
+    compared, original = [], near_duplicates_module._candidate_clusters
 
-    def counted(pairs, *rest):
-        compared.append(pairs.count())
-        return original(pairs, *rest)
+    def counted(classes):
+        clusters = original(classes)
+        compared.append(clusters.count())
+        return clusters
 
-    monkeypatch.setattr(near_duplicates_module, "similar_pairs", counted)
+    monkeypatch.setattr(near_duplicates_module, "_candidate_clusters", counted)
     got = near_duplicates(table(list(enumerate(texts)))).select("doc_id", "component_id").collect()
     assert dict(map(tuple, got)) == {i: least[g] for i, g in enumerate(group)}
-    assert sum(compared) < 2 * len(texts)
+    assert compared[0] <= 60  # 48 texts have copies, and 250 only share the boilerplate
 
 
 def test_one_of_several_repeated_rows_keeps_its_text(spark, prose, tmp_path):
