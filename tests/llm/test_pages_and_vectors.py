@@ -62,3 +62,18 @@ def test_search_equals_a_full_comparison(spark):
         expected |= {(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert set(map(tuple, top_inner_products(table, F.col("vec_id") % 10 == 0).collect())) == expected
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_search_with_an_outlier_names_no_vector_twice(spark):
+    # One far larger vector makes every cell wide, so that bounds say little and many vectors are read.
+    for size in (1e3, 1e9):
+        vectors = np.random.default_rng(2).normal(size=(600, 8))
+        vectors[7] = size
+        table = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        whole = np.floor(256 * vectors).astype(np.int64)
+        expected = []
+        for q in range(0, 600, 50):
+            scores = whole @ whole[q]
+            best = [i for i in np.lexsort((np.arange(600), -scores)) if i != q][:5]
+            expected += [(q, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)]
+        assert sorted(map(tuple, top_inner_products(table, F.col("vec_id") % 50 == 0).collect())) == expected
