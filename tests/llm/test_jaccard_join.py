@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import random
 import re
 
 from routestats.llm.jaccard_join import similar_texts
+from routestats.session import checkpoint_root
 
 FOLD = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 
@@ -54,3 +57,18 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
 
 def test_no_documents(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_intermediate_tables_take_less_room_than_the_texts(spark):
+    draw = random.Random(3)
+    texts = []
+    for _ in range(100):
+        words = [str(draw.randrange(1000)) for _ in range(2000)]
+        texts += [" ".join(words), " ".join([*words[:-20], *"abcdefghij"])]
+    root = checkpoint_root(spark).removeprefix("file:") + "/routestats"
+    known = set(glob.glob(f"{root}/similar-texts-*"))
+    rows = similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - i % 2 for i in range(200)}
+    (folder,) = set(glob.glob(f"{root}/similar-texts-*")) - known
+    written = sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+    assert 0 < written < sum(map(len, texts))
