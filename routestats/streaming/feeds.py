@@ -90,7 +90,13 @@ def deduplicated_lines(lines: DataFrame, spread: int = DEDUP_SPREAD) -> DataFram
 
 
 def accepted_line_records(lines: DataFrame) -> DataFrame:
-    return keep_flagged(parse_lines(lines).select(*RECORD_COLUMNS, "accepted"), "accepted")
+    """Accepted lines as records, those of one chain and hour together.
+
+    De-duplication leaves records spread by their digests. A sink with folders by
+    hour would otherwise get a file for nearly every record.
+    """
+    records = keep_flagged(parse_lines(lines).select(*RECORD_COLUMNS, "accepted"), "accepted")
+    return records.repartition("chain", "date", "hour")
 
 
 def rejected_line_records(lines: DataFrame) -> DataFrame:

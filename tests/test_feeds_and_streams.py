@@ -173,3 +173,11 @@ def test_a_line_delivered_many_times_is_kept_once(spark, tmp_path):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.orderId for r in rows) == sorted(["hot"] + [f"o{i}" for i in range(20)])
     assert plan[0]["numRowsTotal"] <= 21 + feeds.DEDUP_SPREAD
+
+
+def test_the_records_of_an_hour_are_stored_together(spark, tmp_path):
+    # Feed lines made up for the test.
+    texts = [_line(chain="bsc", date="2024-01-01", hour=i % 2, orderId=str(i)) for i in range(200)]
+    _lines(spark, texts).write.parquet(str(tmp_path / "swap_lines.parquet"))
+    assert streams.stream_swap_lines_dedup(spark, str(tmp_path), str(tmp_path / "work")).count() == 200
+    assert len(list((tmp_path / "work" / "records").rglob("*.parquet"))) == 2
