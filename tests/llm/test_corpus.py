@@ -234,6 +234,27 @@ def test_toxic_words_are_learnt(spark, table, prose):
     assert train_toxicity(table(rows), labels.limit(0)).scores(pa.array(["zonk"]))[0] < 1e-9
 
 
+def test_toxic_words_are_known_by_their_beginning(spark, table, prose):
+    # Made-up words: every toxic text has one that stands in no other text, but all of them begin alike.
+    rows = [(i, f"{prose(30)} {'zonkel' if i % 4 == 0 else ''}{prose(1)}{i} {prose(20)}") for i in range(400)]
+    model = train_toxicity(table(rows), spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)], "doc_id long, toxic int"))
+    scored = {r.row.doc_id: r.score for r in score_toxicity(table(rows), model).collect()}
+    assert all((scored[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
+
+
+def test_large_groups_of_near_copies_have_few_links(spark, table, prose, monkeypatch):
+    base, rng, links = prose(200).split(), random.Random(5), []
+    copies = [(i, " ".join("changed" if rng.random() < 0.02 else word for word in base)) for i in range(300)]
+
+    def counted(edges):
+        links.append(edges.distinct().count())
+        return connected_components(edges)
+
+    monkeypatch.setattr("routestats.llm.near_duplicates.connected_components", counted)
+    assert near_duplicates(table(copies)).where("component_id = 0").count() > 250
+    assert max(links) < 3 * len(copies)
+
+
 def test_licences_in_any_layout(spark, table):
     text = "Copyright (c) 2020 Somebody\n\nPERMISSION to use, copy,\n modify and share"
     known = licence_digests(spark, [("Demo-1.0", "Permission to use copy modify and share."), ("MIT", "Released under the MIT License")])
