@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import collections
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 import textwrap
 
 import numpy as np
@@ -255,6 +258,17 @@ def test_large_groups_of_near_copies_have_few_links(spark, table, prose, monkeyp
     assert max(links) < 3 * len(copies)
 
 
+def test_encoding_starts_no_threads():
+    code = """if True:
+        import os, pyarrow as pa
+        from routestats.llm.tokens import read_tokenizer, word_encoder
+        before = len(os.listdir("/proc/self/task"))
+        word_encoder(read_tokenizer())(pa.array([" ".join(f"word{i}, {i}" for i in range(9000))]))
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    environment = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    assert subprocess.run([sys.executable, "-c", code], env=environment, capture_output=True, text=True, check=True).stdout.strip() == "0"
+
+
 def test_licences_in_any_layout(spark, table):
     text = "Copyright (c) 2020 Somebody\n\nPERMISSION to use, copy,\n modify and share"
     known = licence_digests(spark, [("Demo-1.0", "Permission to use copy modify and share."), ("MIT", "Released under the MIT License")])
